@@ -14,3 +14,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs defined in this package are shipped to executors by value, so executors need no
+# installed copy of the package (the driver's copy is the only one required).
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
