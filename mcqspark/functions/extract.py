@@ -34,7 +34,9 @@ PROFILE_DEFAULTS = {
 
 Rule = tuple[str, Column]
 
-NULL_STR = F.lit(None).cast("string")
+
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _first(rules: list[Rule]) -> Column:
@@ -48,7 +50,7 @@ def _first(rules: list[Rule]) -> Column:
 
 def _by_letter(test: Callable[[str], Column]) -> Column:
     """Try A, then B, C and D, returning the first letter whose test holds."""
-    out = NULL_STR
+    out = _null_str()
     for letter in reversed(LETTERS):
         out = F.when(test(letter), F.lit(letter)).otherwise(out)
     return out
@@ -192,7 +194,7 @@ def cascade_rules(response) -> list[Rule]:
     for name, letter, pattern in CASCADE_NUMBER_RULES:
         rules.append((name, F.when(up.rlike(pattern), F.lit(letter))))
     rules.append(("ANY_LETTER_MATCH", _by_letter(lambda L: up.contains(L))))
-    hint = NULL_STR
+    hint = _null_str()
     for word, letter in reversed(CASCADE_POSITION_HINTS):
         hint = F.when(up.contains(word), F.lit(letter)).otherwise(hint)
     rules.append(("POSITION_HINT", hint))
@@ -222,7 +224,7 @@ def extract_letter(response, profile: str) -> Column:
     got = _first(rules)
     if profile == "cascade":
         blank = strip_ws(empty_if_null(response)) == ""
-        none = F.struct(NULL_STR.alias("letter"), F.lit("NO_OPTION_FOUND").alias("rule"))
-        empty = F.struct(NULL_STR.alias("letter"), F.lit("EMPTY_RESPONSE").alias("rule"))
+        none = F.struct(_null_str().alias("letter"), F.lit("NO_OPTION_FOUND").alias("rule"))
+        empty = F.struct(_null_str().alias("letter"), F.lit("EMPTY_RESPONSE").alias("rule"))
         got = F.when(blank, empty).otherwise(F.coalesce(got, none))
     return got

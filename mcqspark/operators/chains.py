@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from mcqspark.functions import chains as ch
 from mcqspark.functions.letters import repaired_letter
@@ -48,7 +49,7 @@ def _chain_reason(text: str) -> str | None:
     return None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def chain_problem(texts: pd.Series) -> pd.Series:
     """Why a chain is invalid: 'not_xml', 'missing_tag', 'bad_output', or null when valid.
 

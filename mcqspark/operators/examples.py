@@ -209,3 +209,32 @@ def to_option_records(df: DataFrame, default_topic: str = "General", default_dif
     return df.select("*", option_list().alias("options")).withColumns({
         "topic": F.coalesce("topic", F.lit(default_topic)),
         "difficulty": F.coalesce("difficulty", F.lit(default_difficulty))})
+
+
+def full_reasoning_examples(sec: Column, answer: Column, user: Column) -> Column:
+    """Two reasoning examples per chain (array of struct(variant, user, target)).
+
+    The first lists the non-empty think, reasoning and reflection sections under bold headings,
+    then the answer, separated by blank lines. The second gives the think section, or the first
+    200 characters of reasoning and '...' when think is empty, then the answer.
+    """
+    think, reasoning, reflection = (F.coalesce(sec[s], F.lit("")) for s in ("think", "reasoning", "reflection"))
+    first = F.concat_ws(
+        "\n\n",
+        F.when(think != "", F.concat(F.lit("**Think**\n"), think)),
+        F.when(reasoning != "", F.concat(F.lit("**Reasoning**\n"), reasoning)),
+        F.when(reflection != "", F.concat(F.lit("**Reflection**\n"), reflection)),
+        F.concat(F.lit("**Answer**: "), answer))
+    lead = F.when(think != "", think).otherwise(F.concat(F.substring(reasoning, 1, 200), F.lit("...")))
+    second = F.concat_ws("\n\n", lead, F.concat(F.lit("Answer: "), answer))
+    return F.array(F.struct(F.lit("reasoning_full").alias("variant"), user.alias("user"), first.alias("target")),
+                   F.struct(F.lit("reasoning_short").alias("variant"), user.alias("user"), second.alias("target")))
+
+
+def dialogue_steps(sec: Column, answer: Column, templates: Mapping[int, str] | None = None) -> Column:
+    """Three dialogue examples per chain: question -> think, options -> reasoning, both -> answer."""
+    templates = STEP_TEMPLATES if templates is None else templates
+    targets = {1: F.coalesce(sec["think"], F.lit("")), 2: F.coalesce(sec["reasoning"], F.lit("")),
+               3: F.concat(F.lit("Answer: "), answer)}
+    return F.array(*[F.struct(F.lit(f"step_{i}").alias("variant"), prompt(templates[i]).alias("user"),
+                              targets[i].alias("target")) for i in (1, 2, 3)])

@@ -68,11 +68,15 @@ def shuffle_rows(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED,
 
 
 def split_random(df: DataFrame, key: str = "row_id", test_size: float = 0.1, seed=DEFAULT_SEED,
-                 out: str = "split") -> DataFrame:
-    """'test' for exactly ``ceil(N * test_size)`` rows chosen by seeded hash, 'train' otherwise."""
+                 out: str = "split", min_rows: int = 0) -> DataFrame:
+    """'test' for exactly ``ceil(N * test_size)`` rows chosen by seeded hash, 'train' otherwise.
+
+    Tables of ``min_rows`` rows or fewer are not split (all 'train').
+    """
     ranked = hash_rank(df, key, seed)
     n_test = F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(test_size).cast("decimal(20,10)"))
-    return (ranked.withColumn(out, F.when(F.col("_rank") <= n_test, "test").otherwise("train"))
+    is_test = (F.col("_rank") <= n_test) & (F.col("_n") > min_rows)
+    return (ranked.withColumn(out, F.when(is_test, "test").otherwise("train"))
                   .drop("_rank", "_n"))
 
 

@@ -8,13 +8,17 @@ a line break, doubles inner quotes, and keeps leading and trailing white space.
 from __future__ import annotations
 
 import glob
+import json
 import os
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType, StructType
 
+from mcqspark.functions.text import empty_if_null, strip_ws
 from mcqspark.session import is_local_path, local_path
 
 # Text values a pandas CSV reader turns into missing values by default; we read them as null.
@@ -125,3 +129,41 @@ def write_details(df: DataFrame, path: str, bom: bool = True, only_unparsed: boo
     """Per-question audit table as CSV, optionally only the rows without a predicted letter."""
     out = df.filter(F.col(predicted_col).isNull()) if only_unparsed else df
     write_bank_csv(out, path, header=True, bom=bom, single_file=True)
+
+
+REQUIRED_RECORD_KEYS = ("question", "options", "answer")
+RECORD_LETTERS = {"A", "B", "C", "D"}
+
+
+def _record_problem(line: str) -> str | None:
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(obj, dict):
+        return "bad_json"
+    if any(k not in obj for k in REQUIRED_RECORD_KEYS):
+        return "missing_field"
+    ans = obj["answer"]
+    if not isinstance(ans, str) or ans not in RECORD_LETTERS:
+        return "bad_answer"
+    return None
+
+
+@pandas_udf(StringType())
+def record_problem(lines: pd.Series) -> pd.Series:
+    """Arrow-batched strict JSON check of option-record lines (see ``audit_json_lines``)."""
+    return lines.map(lambda s: None if s is None else _record_problem(s))
+
+
+def audit_json_lines(df: DataFrame, col: str = "line") -> DataFrame:
+    """Label each option-record line: 'empty', 'bad_json', 'missing_field', 'bad_answer' or null.
+
+    Blank lines are caught natively. Strict "exactly one JSON object" parsing, which rejects
+    trailing content after the object, runs in an Arrow-batched pandas UDF around the standard
+    JSON parser, because Spark's JSON functions accept a valid prefix and ignore what follows.
+    """
+    blank = strip_ws(empty_if_null(col)) == ""
+    problem = record_problem(F.col(col))
+    return (df.withColumn("reason", F.when(blank, F.lit("empty")).otherwise(problem))
+              .withColumn("ok", F.col("reason").isNull()))
