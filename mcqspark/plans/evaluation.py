@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mcqspark.operators import evaluate as ev
 from mcqspark.operators.common import safe_ratio
+from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL, WS_CLASS, strip_sql
 from mcqspark.sources.tables import read_table
 
 
@@ -130,3 +131,201 @@ def eval_log_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Per training run: evaluations, first and last accuracy, lowest loss, final distribution."""
     (log,) = _tables(spark, folder, "eval_log")
     return ev.eval_log_trends(log)
+
+
+VALIDATE_MODEL_RUN_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+runs AS (SELECT DISTINCT run_id FROM replies),
+per AS (SELECT c.run_id, count(*) FILTER (WHERE predicted IS NOT NULL) AS n_predicted,
+               count(*) FILTER (WHERE predicted = k.answer) AS n_correct
+        FROM chosen c JOIN answer_key k USING (item_id) GROUP BY c.run_id)
+SELECT r.run_id, (SELECT count(*) FROM answer_key) AS n_labelled,
+       coalesce(n_predicted, 0) AS n_predicted, coalesce(n_correct, 0) AS n_correct,
+       coalesce(coalesce(n_correct, 0) / nullif((SELECT count(*) FROM answer_key), 0), 0) AS accuracy_all,
+       coalesce(coalesce(n_correct, 0) / nullif(n_predicted, 0), 0) AS accuracy_answered
+FROM runs r LEFT JOIN per USING (run_id)
+"""
+
+ACCURACY_BY_TOPIC_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+runs AS (SELECT DISTINCT run_id FROM replies),
+lab AS (SELECT k.item_id, k.answer AS expected, t.topic FROM answer_key k JOIN test_items t USING (item_id)),
+grid AS (SELECT r.run_id, l.* FROM runs r CROSS JOIN lab l)
+SELECT g.run_id, g.topic, count(*) AS n,
+       count(*) FILTER (WHERE c.predicted IS NULL) AS n_unparsed,
+       count(*) FILTER (WHERE c.predicted = g.expected) AS n_correct,
+       count(*) FILTER (WHERE c.predicted = g.expected) / count(*) AS accuracy
+FROM grid g LEFT JOIN chosen c ON c.run_id = g.run_id AND c.item_id = g.item_id
+GROUP BY g.run_id, g.topic
+"""
+
+COMPARE_RUNS_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+runs AS (SELECT DISTINCT run_id FROM replies),
+lab AS (SELECT k.item_id, k.answer AS expected, t.subset FROM answer_key k JOIN test_items t USING (item_id)),
+grid AS (SELECT r.run_id, l.* FROM runs r CROSS JOIN lab l),
+acc AS (
+  SELECT g.run_id,
+         (count(*) FILTER (WHERE g.subset = 'public' AND c.predicted = g.expected))
+           / nullif(count(*) FILTER (WHERE g.subset = 'public'), 0) AS public_acc,
+         (count(*) FILTER (WHERE g.subset = 'private' AND c.predicted = g.expected))
+           / nullif(count(*) FILTER (WHERE g.subset = 'private'), 0) AS private_acc
+  FROM grid g LEFT JOIN chosen c ON c.run_id = g.run_id AND c.item_id = g.item_id
+  GROUP BY g.run_id)
+SELECT run_id, public_acc, private_acc, public_acc - private_acc AS gap,
+       CAST(dense_rank() OVER (ORDER BY private_acc DESC NULLS LAST) AS INTEGER) AS rank
+FROM acc
+"""
+
+SLICE_ACCURACY_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+runs AS (SELECT DISTINCT run_id FROM replies),
+lab AS (SELECT k.item_id, k.answer AS expected, t.topic, t.difficulty, t.qtype
+        FROM answer_key k JOIN test_items t USING (item_id)),
+grid AS (SELECT r.run_id, l.*, c.predicted
+         FROM runs r CROSS JOIN lab l
+         LEFT JOIN chosen c ON c.run_id = r.run_id AND c.item_id = l.item_id),
+stacked AS (
+  SELECT run_id, 'topic' AS dimension, topic AS value, expected, predicted FROM grid
+  UNION ALL SELECT run_id, 'difficulty', difficulty, expected, predicted FROM grid
+  UNION ALL SELECT run_id, 'qtype', qtype, expected, predicted FROM grid
+  UNION ALL SELECT run_id, 'all', 'all', expected, predicted FROM grid)
+SELECT run_id, dimension, value, count(*) AS n,
+       count(*) / (SELECT count(*) FROM lab) AS share,
+       count(*) FILTER (WHERE predicted = expected) / count(*) AS accuracy
+FROM stacked GROUP BY run_id, dimension, value
+"""
+
+ANSWER_DISTRIBUTION_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'none']) AS letter),
+runs AS (SELECT DISTINCT run_id FROM chosen),
+counted AS (SELECT run_id, coalesce(predicted, 'none') AS letter, count(*) AS n FROM chosen GROUP BY ALL),
+tot AS (SELECT run_id, count(*) AS t FROM chosen GROUP BY run_id)
+SELECT r.run_id, l.letter, coalesce(c.n, 0) AS n, coalesce(c.n, 0) / tot.t AS share
+FROM runs r CROSS JOIN letters l
+LEFT JOIN counted c ON c.run_id = r.run_id AND c.letter = l.letter
+JOIN tot ON tot.run_id = r.run_id
+"""
+
+CONFUSION_CELLS_SQL = f"""
+{CHOSEN_REPLIES_SQL},
+runs AS (SELECT DISTINCT run_id FROM replies),
+cells AS (
+  SELECT r.run_id, k.answer AS expected, coalesce(c.predicted, 'none') AS predicted, count(*) AS n
+  FROM runs r CROSS JOIN answer_key k
+  LEFT JOIN chosen c ON c.run_id = r.run_id AND c.item_id = k.item_id
+  GROUP BY ALL)"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {CONFUSION_CELLS_SQL}
+SELECT run_id, expected, predicted, n,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY n DESC, expected, predicted) AS INTEGER) AS rank
+FROM cells
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {CONFUSION_CELLS_SQL},
+letters AS (SELECT unnest(['A', 'B', 'C', 'D']) AS label),
+per AS (
+  SELECT r.run_id, l.label,
+         coalesce(sum(n) FILTER (WHERE expected = l.label AND predicted = l.label), 0) AS tp,
+         coalesce(sum(n) FILTER (WHERE predicted = l.label), 0) AS pn,
+         coalesce(sum(n) FILTER (WHERE expected = l.label), 0) AS support
+  FROM runs r CROSS JOIN letters l LEFT JOIN cells c ON c.run_id = r.run_id
+  GROUP BY r.run_id, l.label),
+prf AS (
+  SELECT run_id, label, support,
+         coalesce(tp / nullif(pn, 0), 0) AS precision, coalesce(tp / nullif(support, 0), 0) AS recall
+  FROM per),
+prf1 AS (SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM prf)
+SELECT run_id, label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM prf1
+UNION ALL
+SELECT run_id, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM prf1 GROUP BY run_id
+UNION ALL
+SELECT run_id, 'weighted avg',
+       coalesce(sum(precision * support) / nullif(sum(support), 0), 0),
+       coalesce(sum(recall * support) / nullif(sum(support), 0), 0),
+       coalesce(sum(f1 * support) / nullif(sum(support), 0), 0), CAST(sum(support) AS BIGINT)
+FROM prf1 GROUP BY run_id
+"""
+
+ERROR_EXAMPLES_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+runs AS (SELECT DISTINCT run_id FROM replies),
+lab AS (SELECT k.item_id, k.answer AS expected, t.question FROM answer_key k JOIN test_items t USING (item_id)),
+errs AS (
+  SELECT r.run_id, l.item_id, l.expected, c.predicted, l.question, c.response,
+         row_number() OVER (PARTITION BY r.run_id ORDER BY l.item_id) AS k
+  FROM runs r CROSS JOIN lab l
+  LEFT JOIN chosen c ON c.run_id = r.run_id AND c.item_id = l.item_id
+  WHERE c.predicted IS NULL OR c.predicted <> l.expected)
+SELECT run_id, CAST(k AS INTEGER) AS k, item_id, expected, predicted,
+       substr(question, 1, 100) AS question, substr(response, 1, 100) AS response
+FROM errs WHERE k <= 5
+"""
+
+EXTRACTION_REPORT_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+t AS (SELECT run_id, {strip_sql("coalesce(response, '')")} AS t FROM chosen),
+ruled AS (
+  SELECT run_id,
+    CASE WHEN substr(t, 1, 1) IN ('A', 'B', 'C', 'D') THEN 'leading'
+         WHEN regexp_matches(t, '答案[：:]{WS_CLASS}*[ABCD]') THEN 'answer_marker'
+         WHEN regexp_matches(t, '選擇{WS_CLASS}*[ABCD]') THEN 'choose'
+         WHEN regexp_matches(t, '[ABCD]') THEN 'last_capital'
+         WHEN t = '' THEN 'empty' ELSE 'no_letter' END AS rule
+  FROM t),
+counts AS (SELECT run_id, rule, count(*) AS n FROM ruled GROUP BY ALL)
+SELECT run_id, rule, n, n / sum(n) OVER (PARTITION BY run_id) AS share,
+       CASE WHEN rule IN ('empty', 'no_letter')
+            THEN n / sum(CASE WHEN rule IN ('empty', 'no_letter') THEN n END) OVER (PARTITION BY run_id) END
+         AS share_of_unparsed
+FROM counts
+"""
+
+ENSEMBLE_VOTE_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+votes AS (SELECT item_id, predicted, count(*) AS v FROM chosen WHERE predicted IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY v DESC, predicted) AS rn,
+                  sum(v) OVER (PARTITION BY item_id) AS n_votes FROM votes)
+SELECT item_id, predicted AS answer, CAST(n_votes AS BIGINT) AS n_votes, v / n_votes AS agreement
+FROM ranked WHERE rn = 1
+"""
+
+ERROR_COOCCURRENCE_SQL = f"""
+WITH t AS (SELECT DISTINCT reply_id, lower({strip_sql("tag")}) AS tag FROM review_tags),
+n AS (SELECT count(DISTINCT reply_id) AS r FROM t),
+singles AS (SELECT tag AS tag_a, CAST(NULL AS VARCHAR) AS tag_b, count(*) AS n_replies FROM t GROUP BY tag),
+pairs AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_replies
+          FROM t a JOIN t b ON a.reply_id = b.reply_id AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, n_replies, n_replies / (SELECT r FROM n) AS share
+FROM (SELECT * FROM singles UNION ALL SELECT * FROM pairs)
+"""
+
+RUN_PROGRESS_SQL = """
+WITH units AS (
+  SELECT run_id, item_id, sample_no, min(finished_at) FILTER (WHERE error IS NULL) AS done_at
+  FROM replies GROUP BY ALL),
+totals AS (SELECT run_id, count(*) AS total FROM units GROUP BY run_id),
+starts AS (SELECT run_id, min(started_at) AS s FROM replies GROUP BY run_id),
+hourly AS (SELECT run_id, date_trunc('hour', done_at) AS hour, count(*) AS n_done
+           FROM units WHERE done_at IS NOT NULL GROUP BY ALL),
+cum AS (SELECT h.*, sum(n_done) OVER (PARTITION BY run_id ORDER BY hour) AS cum_done FROM hourly h),
+calc AS (
+  SELECT c.run_id, c.hour, c.n_done, CAST(c.cum_done AS BIGINT) AS cum_done, t.total,
+         100.0 * c.cum_done / t.total AS pct,
+         c.cum_done / greatest(0.001, epoch_us(c.hour + INTERVAL 1 HOUR) / 1e6 - epoch_us(s.s) / 1e6) AS rate
+  FROM cum c JOIN totals t USING (run_id) JOIN starts s USING (run_id))
+SELECT run_id, hour, n_done, cum_done, total, pct, rate, (total - cum_done) / rate AS eta_seconds FROM calc
+"""
+
+BEST_CHECKPOINTS_SQL = """
+WITH per AS (SELECT run_id, step, max(accuracy) AS accuracy FROM eval_log WHERE accuracy IS NOT NULL GROUP BY ALL),
+marked AS (
+  SELECT *, accuracy > greatest(coalesce(max(accuracy) OVER (PARTITION BY run_id ORDER BY step
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS is_new_best,
+         row_number() OVER (PARTITION BY run_id ORDER BY accuracy DESC, step) = 1 AS is_best
+  FROM per)
+SELECT run_id, step, accuracy, is_new_best, is_best FROM marked
+"""
