@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mcqspark.functions.text import strip_ws
 from mcqspark.operators import clean
 from mcqspark.operators.common import null_safe_join, safe_ratio
+from mcqspark.plans.oracle_sql import strip_sql
 from mcqspark.session import scratch_dir
 from mcqspark.sources.tables import read_table
 
@@ -138,3 +139,110 @@ def quality_gate(spark: SparkSession, folder: str, threshold: float = 0.8) -> Da
              .agg(safe_ratio(F.count_if(F.col("status") == "approved"),
                              F.count_if(F.col("status") != "unscored"), None).alias("topic_pass_rate")))
     return null_safe_join(tagged, rates, ["topic"], "left").select("row_id", "topic", "status", "topic_pass_rate")
+
+
+_OPTIONS_SQL = "option_a, option_b, option_c, option_d"
+_REPAIRED_SQL = ("CASE WHEN contains(upper(answer), 'A') THEN 'A' WHEN contains(upper(answer), 'B') THEN 'B' "
+                 "WHEN contains(upper(answer), 'C') THEN 'C' WHEN contains(upper(answer), 'D') THEN 'D' END")
+_ALL_NULL_SQL = ("question IS NULL AND option_a IS NULL AND option_b IS NULL AND option_c IS NULL "
+                 "AND option_d IS NULL AND answer IS NULL AND reasoning IS NULL")
+_ANY_NULL_SQL = ("question IS NULL OR option_a IS NULL OR option_b IS NULL OR option_c IS NULL "
+                 "OR option_d IS NULL OR answer IS NULL")
+_SHORT_SQL = ("length(question) < 3 OR length(option_a) < 3 OR length(option_b) < 3 OR length(option_c) < 3 "
+              "OR length(option_d) < 3")
+
+RESOLVE_BANK_COLUMNS_SQL = f"SELECT row_id, question, {_OPTIONS_SQL}, answer, reasoning FROM mcq_bank"
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT row_id, question, answer FROM mcq_bank
+WHERE NOT ({_ALL_NULL_SQL}) AND question IS NOT NULL AND answer IS NOT NULL
+"""
+
+FILL_AND_STRIP_TEXT_SQL = "SELECT item_id, " + ", ".join(
+    f"{strip_sql(f'coalesce({c}, {chr(39)}{chr(39)})')} AS {c}"
+    for c in ["question", "option_a", "option_b", "option_c", "option_d"]) + " FROM test_items"
+
+REPAIR_ANSWER_LABELS_SQL = f"""
+SELECT row_id, answer AS raw_answer, {_REPAIRED_SQL} AS answer,
+       (CAST(contains(upper(answer), 'A') AS INT) + CAST(contains(upper(answer), 'B') AS INT)
+        + CAST(contains(upper(answer), 'C') AS INT) + CAST(contains(upper(answer), 'D') AS INT)) > 1 AS ambiguous
+FROM mcq_bank WHERE ({_REPAIRED_SQL}) IS NOT NULL
+"""
+
+KEEP_VALID_ANSWERS_SQL = "SELECT row_id, answer FROM mcq_bank WHERE answer IN ('A', 'B', 'C', 'D')"
+
+DROP_SHORT_TEXT_SQL = "SELECT row_id, " + ", ".join(
+    f"{strip_sql(c)} AS {c}" for c in ["question", "option_a", "option_b", "option_c", "option_d"]) + f"""
+FROM mcq_bank WHERE NOT ({_ANY_NULL_SQL.replace(' OR answer IS NULL', '')}) AND NOT ({_SHORT_SQL})
+"""
+
+DEDUP_EXACT_ROWS_SQL = """
+SELECT min(row_id) AS row_id, count(*) AS copies FROM mcq_bank
+GROUP BY source_file, line_no, question, option_a, option_b, option_c, option_d, answer, reasoning,
+         topic, difficulty, qtype, lang, quality, created_at
+"""
+
+DEDUP_QUESTIONS_FIRST_SQL = """
+SELECT question, min(row_id) AS row_id, arg_min(answer, row_id) AS answer, count(*) AS n_rows,
+       count(DISTINCT answer) AS n_answers
+FROM mcq_bank WHERE question IS NOT NULL GROUP BY question
+"""
+
+_STAGES_SQL = f"""
+tagged AS (
+  SELECT *, CASE WHEN {_ALL_NULL_SQL} THEN 'drop_all_null' WHEN {_ANY_NULL_SQL} THEN 'drop_missing'
+                 WHEN ({_REPAIRED_SQL}) IS NULL THEN 'repair_answer' WHEN {_SHORT_SQL} THEN 'short_text' END AS reason
+  FROM mcq_bank),
+passed AS (
+  SELECT row_id, source_file, line_no, {strip_sql("question")} AS question, {strip_sql("option_a")} AS option_a,
+         {strip_sql("option_b")} AS option_b, {strip_sql("option_c")} AS option_c, {strip_sql("option_d")} AS option_d,
+         {_REPAIRED_SQL} AS answer, reasoning, topic, difficulty, qtype, lang
+  FROM tagged WHERE reason IS NULL),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY question, option_a, option_b, option_c, option_d,
+                                               answer, reasoning ORDER BY row_id) AS rn FROM passed)
+  WHERE rn = 1)"""
+
+CLEANING_REPORT_SQL = f"""
+WITH {_STAGES_SQL},
+c AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE reason = 'drop_all_null') AS r1,
+             count(*) FILTER (WHERE reason = 'drop_missing') AS r2,
+             count(*) FILTER (WHERE reason = 'repair_answer') AS r3,
+             count(*) FILTER (WHERE reason = 'short_text') AS r4,
+             (SELECT count(*) FROM kept) AS k
+      FROM tagged)
+SELECT step, CAST(rows_removed AS BIGINT) AS rows_removed, CAST(rows_after AS BIGINT) AS rows_after,
+       rows_after / n AS retention
+FROM c, LATERAL (VALUES
+  ('input', 0, n), ('drop_all_null', r1, n - r1), ('drop_missing', r2, n - r1 - r2),
+  ('repair_answer', r3, n - r1 - r2 - r3), ('short_text', r4, n - r1 - r2 - r3 - r4),
+  ('duplicate', n - r1 - r2 - r3 - r4 - k, k), ('output', 0, k)) v(step, rows_removed, rows_after)
+"""
+
+CLEANED_BANK_SQL = f"""
+WITH {_STAGES_SQL}
+SELECT row_id, source_file, line_no, question, option_a, option_b, option_c, option_d, answer, reasoning,
+       topic, difficulty, qtype, lang FROM kept
+"""
+
+_BANK_COLUMNS = ["row_id", "source_file", "line_no", "question", "option_a", "option_b", "option_c", "option_d",
+                 "answer", "reasoning", "topic", "difficulty", "qtype", "lang", "quality", "created_at",
+                 "ingested_at"]
+_NUMERIC = {"row_id", "line_no", "quality", "created_at", "ingested_at"}
+
+PROFILE_BANK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + ("CAST(0 AS BIGINT)" if c in _NUMERIC else f"count(*) FILTER (WHERE {c} = '')") + " AS n_empty, "
+    + f"count(*) FILTER (WHERE reasoning IS NOT NULL AND {strip_sql('reasoning')} <> '') AS n_with_reasoning "
+    + "FROM mcq_bank" for c in _BANK_COLUMNS)
+
+QUALITY_GATE_SQL = """
+WITH t AS (SELECT row_id, topic,
+                  CASE WHEN quality IS NULL THEN 'unscored' WHEN quality >= 0.8 THEN 'approved' ELSE 'retry' END AS status
+           FROM mcq_bank),
+r AS (SELECT topic, count(*) FILTER (WHERE status = 'approved') / nullif(count(*) FILTER (WHERE status <> 'unscored'), 0)
+               AS topic_pass_rate
+      FROM t GROUP BY topic)
+SELECT t.row_id, t.topic, t.status, r.topic_pass_rate FROM t JOIN r ON t.topic IS NOT DISTINCT FROM r.topic
+"""

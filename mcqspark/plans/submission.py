@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mcqspark.functions.extract import PROFILE_DEFAULTS
 from mcqspark.operators import evaluate as ev
 from mcqspark.operators import submission as sub
+from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL
 from mcqspark.session import scratch_dir
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
@@ -158,3 +159,98 @@ def write_details_audit(spark: SparkSession, folder: str, run_id: str | None = N
     out = ev.details(replies, labelled, run_id)
     files.write_details(out, scratch_dir(spark, "details_audit"), bom=True)
     return out
+
+
+_RUN_OF_REPLIES = "(SELECT min(run_id) FROM replies)"
+_RUN_OF_CHECKPOINTS = "(SELECT min(run_id) FROM checkpoints)"
+
+VALIDATION_SUBMISSION_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+ids AS (SELECT item_id FROM test_items UNION SELECT item_id FROM replies WHERE run_id = {_RUN_OF_REPLIES})
+SELECT i.item_id, coalesce(c.predicted, 'A') AS answer
+FROM ids i LEFT JOIN chosen c ON c.item_id = i.item_id AND c.run_id = {_RUN_OF_REPLIES}
+"""
+
+WRITE_SUBMISSION_CSV_SQL = f"""
+WITH v AS ({VALIDATION_SUBMISSION_SQL})
+SELECT row_number() OVER (ORDER BY item_id) AS row_no, item_id AS id, answer FROM v
+"""
+
+_CHECKPOINT_PREDICTIONS_SQL = f"""
+preds AS (
+  SELECT item_id, answer FROM (
+    SELECT CAST(regexp_replace(item_ref, '\\.0$', '') AS BIGINT) AS item_id, answer,
+           row_number() OVER (PARTITION BY CAST(regexp_replace(item_ref, '\\.0$', '') AS BIGINT)
+                              ORDER BY saved_at DESC, ckpt_row DESC) AS rn
+    FROM checkpoints
+    WHERE run_id = {_RUN_OF_CHECKPOINTS} AND regexp_matches(item_ref, '^[+-]?[0-9]+(\\.0)?$'))
+  WHERE rn = 1)"""
+
+COMPLETE_SUBMISSION_SQL = f"""
+WITH {_CHECKPOINT_PREDICTIONS_SQL},
+ids AS (SELECT DISTINCT item_id FROM test_items)
+SELECT coalesce(i.item_id, p.item_id) AS item_id, coalesce(p.answer, 'X') AS answer, p.answer IS NULL AS filled
+FROM ids i FULL OUTER JOIN preds p ON i.item_id = p.item_id
+"""
+
+DEFAULT_INVALID_ANSWERS_SQL = """
+SELECT ckpt_row, CASE WHEN answer IN ('A', 'B', 'C', 'D') THEN answer ELSE 'A' END AS answer,
+       NOT coalesce(answer IN ('A', 'B', 'C', 'D'), false) AS repaired
+FROM checkpoints
+"""
+
+CONSTANT_BASELINE_SQL = "SELECT item_id, 'A' AS answer FROM test_items"
+
+VALIDATE_SUBMISSION_SQL = """
+WITH s AS (
+  SELECT run_id, item_ref AS id, answer,
+         row_number() OVER (PARTITION BY run_id ORDER BY saved_at, ckpt_row) AS position,
+         CASE WHEN regexp_matches(item_ref, '^[+-]?[0-9]+$') THEN TRY_CAST(item_ref AS BIGINT) END AS int_id
+  FROM checkpoints),
+f AS (SELECT run_id, bool_and(int_id IS NOT NULL) AS all_int FROM s GROUP BY run_id),
+b AS (
+  SELECT s.run_id, count(*) FILTER (WHERE CASE WHEN f.all_int THEN s.int_id < p.int_id ELSE s.id < p.id END) AS breaks
+  FROM s JOIN s p ON p.run_id = s.run_id AND p.position = s.position - 1 JOIN f ON f.run_id = s.run_id
+  GROUP BY s.run_id),
+a AS (
+  SELECT run_id, count(*) AS n_rows,
+         count(*) FILTER (WHERE answer IS NULL OR answer NOT IN ('A', 'B', 'C', 'D')) AS n_bad_answer,
+         count(*) - count(DISTINCT (id, answer)) AS n_duplicate_rows,
+         count(*) - count(DISTINCT id) AS n_duplicate_ids,
+         bool_and(int_id IS NOT NULL) AND count(DISTINCT int_id) = count(*) AND min(int_id) = 1
+           AND max(int_id) = count(*) AND count(DISTINCT id) = count(*) AS ids_dense
+  FROM s GROUP BY run_id)
+SELECT a.run_id, n_rows, n_bad_answer, CAST(coalesce(breaks, 0) AS BIGINT) AS n_order_breaks,
+       n_duplicate_rows, n_duplicate_ids, ids_dense,
+       n_bad_answer = 0 AND coalesce(breaks, 0) = 0 AND n_duplicate_rows = 0 AND n_duplicate_ids = 0
+         AND ids_dense AS valid
+FROM a LEFT JOIN b USING (run_id)
+"""
+
+RESUME_PENDING_ITEMS_SQL = f"""
+SELECT item_id, question, option_a, option_b, option_c, option_d FROM test_items t
+WHERE NOT EXISTS (SELECT 1 FROM checkpoints c WHERE c.run_id = {_RUN_OF_CHECKPOINTS}
+                  AND c.item_ref = CAST(t.item_id AS VARCHAR))
+"""
+
+MERGE_CHECKPOINT_RESULTS_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+old AS (
+  SELECT item_ref, answer, 'checkpoint' AS origin FROM (
+    SELECT item_ref, answer, row_number() OVER (PARTITION BY item_ref ORDER BY saved_at DESC, ckpt_row DESC) AS rn
+    FROM checkpoints WHERE run_id = {_RUN_OF_CHECKPOINTS}) WHERE rn = 1),
+pending AS ({RESUME_PENDING_ITEMS_SQL}),
+new AS (
+  SELECT CAST(p.item_id AS VARCHAR) AS item_ref, coalesce(c.predicted, 'X') AS answer, 'new' AS origin
+  FROM pending p LEFT JOIN chosen c ON c.item_id = p.item_id AND c.run_id = {_RUN_OF_CHECKPOINTS})
+SELECT * FROM old UNION ALL SELECT * FROM new
+"""
+
+WRITE_DETAILS_AUDIT_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL}
+SELECT k.item_id, t.question, k.answer AS expected, c.predicted,
+       coalesce(c.predicted = k.answer, false) AS correct,
+       CASE WHEN length(c.response) > 200 THEN substr(c.response, 1, 200) || '...' ELSE c.response END AS response
+FROM answer_key k JOIN test_items t USING (item_id)
+LEFT JOIN chosen c ON c.item_id = k.item_id AND c.run_id = {_RUN_OF_REPLIES}
+"""
