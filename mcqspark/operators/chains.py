@@ -76,7 +76,7 @@ def section_coverage(df: DataFrame, col: str = "reasoning", answer: str = "answe
     agree = F.coalesce(repaired_letter(answer) == strip_ws("final_answer"), F.lit(False))
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for s in ch.SECTIONS:
-        filled = F.col(s) != ""
+        filled = F.coalesce(F.col(s) != "", F.lit(False))
         aggs += [F.count_if(filled).alias(f"f_{s}"),
                  F.count_if(filled & agree).alias(f"af_{s}"),
                  F.count_if(~filled & agree).alias(f"ae_{s}")]

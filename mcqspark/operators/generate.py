@@ -24,9 +24,11 @@ ITEM_SCHEMA = "array<struct<" + ",".join(f"`{f}`:string" for f in ITEM_FIELDS) +
 def question_list(body: Column) -> Column:
     """The generator's question list as an array of items, or null when absent or unparseable."""
     content = F.get_json_object(body, "$.choices[0].message.content")
-    nested = F.get_json_object(content, "$.questions")
+    nested = F.when(F.try_parse_json(content).isNotNull(), F.get_json_object(content, "$.questions"))
     top = F.get_json_object(body, "$.questions")
-    return F.from_json(F.coalesce(nested, top), ITEM_SCHEMA)
+    parsed = F.from_json(F.coalesce(nested, top), ITEM_SCHEMA)
+    # get_json_object reads a valid prefix of a truncated body; require the whole body to parse.
+    return F.when(F.try_parse_json(body).isNotNull(), parsed)
 
 
 def item_valid(item: Column) -> Column:

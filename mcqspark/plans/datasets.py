@@ -10,6 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from mcqspark.functions import chains as ch
 from mcqspark.functions.letters import is_letter
 from mcqspark.operators import clean, examples as ex, sample, tokens
+from mcqspark.plans.bank import CLEANED_BANK_SQL
+from mcqspark.plans.oracle_sql import WS_CLASS, hash_sql, options_block_sql, prompt_sql, strip_sql
 from mcqspark.session import scratch_dir
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
@@ -191,3 +193,99 @@ def audit_jsonl_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every option-record JSON line checked, with the reason each bad one fails."""
     lines = read_table(spark, folder, "option_lines")
     return files.audit_json_lines(lines).select("line_id", "file_name", "line_no", "ok", "reason")
+
+
+_NA = ", ".join(f"'{w}'" for w in files.NA_WORDS)
+
+
+def _na_null(col: str) -> str:
+    return f"CASE WHEN {col} = '' OR {col} IN ({_NA}) THEN NULL ELSE {col} END AS {col}"
+
+
+_TEXT_COLUMNS = {"source_file", "question", "option_a", "option_b", "option_c", "option_d", "answer", "reasoning",
+                 "topic", "difficulty", "qtype", "lang"}
+_ALL_COLUMNS = ["row_id", "source_file", "line_no", "question", "option_a", "option_b", "option_c", "option_d",
+                "answer", "reasoning", "topic", "difficulty", "qtype", "lang", "quality", "created_at", "ingested_at"]
+
+BANK_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
+    _na_null(c) if c in _TEXT_COLUMNS else c for c in _ALL_COLUMNS) + " FROM mcq_bank"
+
+BANK_TSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
+    _na_null(c) if c in _TEXT_COLUMNS else c for c in BANK_TSV_COLUMNS) + " FROM mcq_bank"
+
+_CHAT_ROWS_SQL = f"""
+chat AS (
+  SELECT row_id,
+         '<|im_start|>system' || chr(10) || '{ex.DEFAULT_SYSTEM}' || '<|im_end|>' || chr(10)
+         || '<|im_start|>user' || chr(10) || question || chr(10) || {options_block_sql()} || '<|im_end|>' || chr(10)
+         || '<|im_start|>assistant' || chr(10) AS prompt_text,
+         answer || '<|im_end|>' AS target_text,
+         CASE WHEN row_number() OVER (ORDER BY {hash_sql("42", "row_id")}, row_id)
+                   <= ceil(CAST(count(*) OVER () AS DECIMAL(20, 0)) * CAST(0.05 AS DECIMAL(20, 10)))
+              THEN 'test' ELSE 'train' END AS split
+  FROM ({CLEANED_BANK_SQL}))"""
+
+BUILD_CHAT_SFT_SET_SQL = f"WITH {_CHAT_ROWS_SQL} SELECT row_id, split, prompt_text, target_text FROM chat"
+
+WRITE_EXAMPLES_JSONL_SQL = BUILD_CHAT_SFT_SET_SQL
+
+
+def _codepoints(text: str, n: int) -> str:
+    return f"list_transform(string_split({text}, ''), lambda c: CAST(unicode(c) AS INTEGER))[1:{n}]"
+
+
+_TOKENS_SQL = f"""
+toks AS (
+  SELECT row_id, {_codepoints("prompt_text", 512)} AS p, {_codepoints("target_text", 48)} AS t FROM chat),
+ex AS (
+  SELECT row_id, list_concat(p, t) AS input_ids,
+         list_transform(list_concat(p, t), lambda x: CAST(1 AS INTEGER)) AS attention_mask,
+         list_concat(list_transform(p, lambda x: CAST(-100 AS INTEGER)), t) AS labels
+  FROM toks)"""
+
+TOKENIZE_EXAMPLES_SQL = f"WITH {_CHAT_ROWS_SQL}, {_TOKENS_SQL} SELECT * FROM ex"
+
+LENGTH_BATCHES_SQL = f"""
+WITH {_CHAT_ROWS_SQL}, {_TOKENS_SQL},
+r AS (SELECT *, (row_number() OVER (ORDER BY len(input_ids), {hash_sql("42", "row_id")}, row_id) - 1) // 8 AS batch_no
+      FROM ex),
+b AS (SELECT *, CAST(ceil(max(len(input_ids)) OVER (PARTITION BY batch_no) / 8) * 8 AS INTEGER) AS padded_len FROM r)
+SELECT row_id, CAST(batch_no AS BIGINT) AS batch_no, padded_len,
+       list_concat(input_ids, list_transform(range(padded_len - len(input_ids)), lambda x: CAST(0 AS INTEGER))) AS input_ids,
+       list_concat(attention_mask, list_transform(range(padded_len - len(input_ids)), lambda x: CAST(0 AS INTEGER)))
+         AS attention_mask,
+       list_concat(labels, list_transform(range(padded_len - len(input_ids)), lambda x: CAST(-100 AS INTEGER))) AS labels
+FROM b
+"""
+
+_PAIRS_SQL = f"""
+src AS (SELECT * FROM mcq_bank WHERE question IS NOT NULL AND answer IN ('A', 'B', 'C', 'D')),
+picked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (ORDER BY {hash_sql("42", "row_id")}, row_id) AS rk,
+                        count(*) OVER () AS n FROM src)
+  WHERE rk <= greatest(1, floor(n * 0.5))),
+pairs AS (
+  SELECT row_id, {prompt_sql()} AS prompt,
+         answer || chr(10) || 'Reasoning: ' ||
+           substr({strip_sql(f"regexp_replace(regexp_replace(coalesce(reasoning, ''), '<[^>]+>', '', 'g'), '{WS_CLASS}+', ' ', 'g')")}, 1, 300)
+           || '...' AS chosen,
+         list_filter(['A', 'B', 'C', 'D'], lambda x: x <> answer)[1] || chr(10) || 'Reasoning: '
+           || '{ex.DEFAULT_REJECT_REASON}' AS rejected
+  FROM picked),
+split AS (
+  SELECT *, CASE WHEN count(*) OVER () > 10
+                      AND row_number() OVER (ORDER BY {hash_sql("42", "row_id")}, row_id)
+                          <= ceil(CAST(count(*) OVER () AS DECIMAL(20, 0)) * CAST(0.1 AS DECIMAL(20, 10)))
+                 THEN 'test' ELSE 'train' END AS split
+  FROM pairs)"""
+
+BUILD_GRPO_PAIR_SET_SQL = f"WITH {_PAIRS_SQL} SELECT row_id, split, prompt, chosen, rejected FROM split"
+
+TOKENIZE_PAIRS_SQL = f"""
+WITH {_PAIRS_SQL}
+SELECT row_id, prompt, chosen, rejected,
+       {_codepoints("prompt", 512)} AS prompt_ids, list_transform({_codepoints("prompt", 512)}, lambda x: CAST(1 AS INTEGER)) AS prompt_mask,
+       {_codepoints("chosen", 512)} AS chosen_ids, list_transform({_codepoints("chosen", 512)}, lambda x: CAST(1 AS INTEGER)) AS chosen_mask,
+       {_codepoints("rejected", 512)} AS rejected_ids, list_transform({_codepoints("rejected", 512)}, lambda x: CAST(1 AS INTEGER)) AS rejected_mask
+FROM split
+"""

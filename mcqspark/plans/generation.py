@@ -39,3 +39,42 @@ def generation_grid(spark: SparkSession, folder: str) -> DataFrame:
     dims = calls.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in ("topic", "difficulty", "qtype")],
                      F.max("cycle").alias("cycles")).collect()[0]
     return gen.generation_grid(spark, dims["topic"], dims["difficulty"], dims["qtype"], int(dims["cycles"]) + 1)
+
+
+_ITEM_TYPE = "{" + ", ".join(f'"{f}": "VARCHAR"' for f in gen.ITEM_FIELDS) + "}"
+
+_ITEMS_SQL = f"""
+calls AS (
+  SELECT *,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.choices[0].message.content') END AS content
+  FROM gen_replies),
+lists AS (
+  SELECT *, coalesce(CASE WHEN json_valid(content) THEN json_extract(content, '$.questions') END,
+                     CASE WHEN json_valid(body) THEN json_extract(body, '$.questions') END) AS qs
+  FROM calls),
+items AS (
+  SELECT call_id, topic, difficulty, qtype, CAST(i - 1 AS INTEGER) AS item_no,
+         json_transform(json_extract(qs, '$[' || (i - 1) || ']'), '{_ITEM_TYPE}') AS it
+  FROM lists, range(1, CAST(coalesce(json_array_length(qs), 0) AS BIGINT) + 1) r(i)
+  WHERE json_type(qs) = 'ARRAY')"""
+
+_VALID_SQL = " AND ".join(f"coalesce(it.\"{f}\", '') <> ''" for f in gen.ITEM_FIELDS) + \
+    " AND it.\"正確答案\" IN ('A', 'B', 'C', 'D')"
+
+GENERATE_QUESTION_BANK_SQL = f"""
+WITH {_ITEMS_SQL}
+SELECT call_id, item_no, {", ".join(f'it."{f}" AS {o}' for f, o in zip(gen.ITEM_FIELDS, gen.OUTPUT_FIELDS))},
+       topic, difficulty, qtype
+FROM items WHERE {_VALID_SQL}
+"""
+
+GENERATION_BATCH_REPORT_SQL = f"""
+WITH {_ITEMS_SQL},
+agg AS (SELECT call_id, count(*) AS raw_count, count(*) FILTER (WHERE {_VALID_SQL}) AS valid_count,
+               {", ".join(f"count(*) FILTER (WHERE it.\"正確答案\" = '{L}') AS n_{L.lower()}" for L in "ABCD")}
+        FROM items GROUP BY call_id)
+SELECT g.call_id, CAST(coalesce(raw_count, 0) AS INTEGER) AS raw_count,
+       CAST(coalesce(valid_count, 0) AS INTEGER) AS valid_count,
+       {", ".join(f"CAST(coalesce(round(CAST(100 * n_{L} AS DECIMAL(20, 6)) / raw_count, 0), 0) AS INTEGER) AS pct_{L}" for L in "abcd")}
+FROM gen_replies g LEFT JOIN agg USING (call_id)
+"""

@@ -9,6 +9,7 @@ from mcqspark.functions.hashing import seeded_hash
 from mcqspark.functions.letters import is_letter
 from mcqspark.functions.text import empty_if_null, strip_ws
 from mcqspark.operators import sample
+from mcqspark.plans.oracle_sql import hash_sql, strip_sql
 from mcqspark.sources.tables import read_table
 
 
@@ -18,7 +19,8 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_answer_classes(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Every answer letter downsampled to the size of the smallest letter present."""
-    return sample.balance_classes(_labelled(spark, folder).select("row_id", "answer"), seed=seed)
+    out = sample.balance_classes(_labelled(spark, folder).select("row_id", "answer"), seed=seed)
+    return out.select("row_id", "answer")
 
 
 def sample_exact_rows(spark: SparkSession, folder: str, n: int | None = 15000,
@@ -65,3 +67,57 @@ def mix_sources(spark: SparkSession, folder: str, weights: dict[str, float] | No
             .when(strip_ws(empty_if_null("reasoning")) != "", "reasoning").otherwise("direct"))
     pooled = b.select("row_id", src.alias("source"))
     return sample.mix_sources(pooled, "source", weights, "row_id", seed).select("row_id", "source")
+
+
+_H = hash_sql("42", "row_id")
+_LABELLED = "FROM mcq_bank WHERE answer IN ('A', 'B', 'C', 'D')"
+
+BALANCE_ANSWER_CLASSES_SQL = f"""
+WITH r AS (SELECT row_id, answer, row_number() OVER (PARTITION BY answer ORDER BY {_H}, row_id) AS rk,
+                  count(*) OVER (PARTITION BY answer) AS n {_LABELLED})
+SELECT row_id, answer FROM r WHERE rk <= (SELECT min(n) FROM r)
+"""
+
+SAMPLE_EXACT_ROWS_SQL = f"""
+SELECT row_id, question FROM (SELECT row_id, question, row_number() OVER (ORDER BY {_H}, row_id) AS rk FROM mcq_bank)
+WHERE rk <= 15000
+"""
+
+SHUFFLE_ROWS_SQL = f"SELECT row_id, row_number() OVER (ORDER BY {_H}, row_id) AS position FROM mcq_bank"
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT row_id, CASE WHEN row_number() OVER (ORDER BY {_H}, row_id)
+                         <= ceil(CAST(count(*) OVER () AS DECIMAL(20, 0)) * CAST(0.1 AS DECIMAL(20, 10)))
+                    THEN 'test' ELSE 'train' END AS split
+FROM mcq_bank
+"""
+
+SPLIT_STRATIFIED_SQL = f"""
+WITH c AS (SELECT answer, count(*) AS n {_LABELLED} GROUP BY answer),
+q0 AS (SELECT answer, n, CAST(n AS DECIMAL(20, 0)) * CAST(0.1 AS DECIMAL(20, 10)) AS exact FROM c),
+q1 AS (SELECT *, floor(exact) AS base, exact - floor(exact) AS rem FROM q0),
+q2 AS (SELECT *, ceil(CAST(sum(n) OVER () AS DECIMAL(20, 0)) * CAST(0.1 AS DECIMAL(20, 10))) - sum(base) OVER () AS lft,
+              row_number() OVER (ORDER BY rem DESC, answer) AS ord, min(n) OVER () AS mn FROM q1),
+q AS (SELECT answer, base + CASE WHEN ord <= lft THEN 1 ELSE 0 END AS quota, mn FROM q2),
+r AS (SELECT row_id, answer, row_number() OVER (PARTITION BY answer ORDER BY {_H}, row_id) AS rk,
+             row_number() OVER (ORDER BY {_H}, row_id) AS grk, count(*) OVER () AS total {_LABELLED})
+SELECT r.row_id, r.answer,
+       CASE WHEN q.mn < 2 THEN CASE WHEN grk <= ceil(CAST(total AS DECIMAL(20, 0)) * CAST(0.1 AS DECIMAL(20, 10)))
+                                    THEN 'test' ELSE 'train' END
+            WHEN rk <= quota THEN 'test' ELSE 'train' END AS split
+FROM r JOIN q USING (answer)
+"""
+
+MIX_SOURCES_SQL = f"""
+WITH s AS (
+  SELECT row_id, CASE WHEN {hash_sql("held_out", "row_id")} % 10 = 0 THEN 'held_out'
+                      WHEN {strip_sql("coalesce(reasoning, '')")} <> '' THEN 'reasoning' ELSE 'direct' END AS source
+  FROM mcq_bank),
+w AS (SELECT * FROM (VALUES ('reasoning', CAST(0.7 AS DECIMAL(12, 9))), ('direct', CAST(0.2 AS DECIMAL(12, 9))),
+                            ('held_out', CAST(0.1 AS DECIMAL(12, 9)))) v(source, w)),
+p AS (SELECT w.source, w.w, coalesce(c.n, 0) AS n FROM w LEFT JOIN (SELECT source, count(*) AS n FROM s GROUP BY source) c USING (source)),
+m AS (SELECT min(ceil(CAST(n + 1 AS DECIMAL(20, 0)) / w) - 1) AS m FROM p),
+q AS (SELECT source, floor(CAST(m AS DECIMAL(20, 0)) * w) AS quota FROM p, m),
+r AS (SELECT row_id, source, row_number() OVER (PARTITION BY source ORDER BY {_H}, row_id) AS rk FROM s)
+SELECT row_id, source FROM r JOIN q USING (source) WHERE rk <= quota
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mcqspark.plans.generation import GENERATE_QUESTION_BANK_SQL
+from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL
 from mcqspark.session import scratch_dir
 from mcqspark.sources.tables import table_path
 from mcqspark.streaming import ingest, replies as rep
@@ -54,3 +56,10 @@ def stream_extract_answers(spark: SparkSession, folder: str, table: str | None =
     q = rep.start_upsert(table_stream(spark, folder, "replies"), table, checkpoint)
     q.awaitTermination()
     return rep.current_view(spark, table)
+
+
+STREAM_INGEST_GENERATED_SQL = GENERATE_QUESTION_BANK_SQL
+
+STREAM_ANSWER_COUNTS_SQL = f"SELECT answer, count(*) AS n FROM ({GENERATE_QUESTION_BANK_SQL}) GROUP BY answer"
+
+STREAM_EXTRACT_ANSWERS_SQL = f"WITH {CHOSEN_REPLIES_SQL} SELECT run_id, item_id, reply_id, predicted FROM chosen"

@@ -24,6 +24,8 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, float):
         if math.isnan(v):
             return None
