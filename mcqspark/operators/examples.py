@@ -147,8 +147,9 @@ def plain_prompt(system: Column | None, user: Column) -> Column:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """Fold each conversation into ChatML prompt text ending at its last assistant reply.
 
-    Exact repeated rows count once; turns are ordered by turn, then role, then text. Later turns
-    after the last reply are ignored; a conversation with no reply gives no row.
+    Exact repeated rows count once; turns are ordered by turn, then role, then text, with nulls
+    first (a turn without a position is taken as the opening one). Turns after the last reply are
+    ignored; a conversation with no reply gives no row.
     """
     rows = turns.select("conv_id", "turn", "role", "text").distinct()
     conv = rows.groupBy("conv_id").agg(
