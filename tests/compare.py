@@ -9,8 +9,6 @@ import os
 import duckdb
 import pandas as pd
 
-DOUBLE_DIGITS = 9
-
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
@@ -29,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, DOUBLE_DIGITS) + 0.0
+        return v + 0.0
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -44,12 +42,28 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, dict)) and not hasattr(v, "tolist")
                                        and pd.isna(v)) else v) for v in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
 
 
 def diff(spark_df, folder: str, sql: str, limit: int = 5) -> str | None:
@@ -59,7 +73,7 @@ def diff(spark_df, folder: str, sql: str, limit: int = 5) -> str | None:
     if list(got.columns) != list(want.columns):
         return f"columns differ: {list(got.columns)} vs {list(want.columns)}"
     a, b = rows_of(got), rows_of(want)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
