@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from mcqspark.plans.generation import GENERATE_QUESTION_BANK_SQL
 from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL
 from mcqspark.session import scratch_dir
-from mcqspark.sources.tables import table_path
 from mcqspark.streaming import ingest, replies as rep
 
 
+def table_files(folder: str, name: str) -> str:
+    """Glob of a table's files in ``folder``: ``name.parquet`` or ``name_<part>.parquet``."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    schema = spark.read.parquet(table_files(folder, name)).schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
@@ -33,7 +37,7 @@ def stream_ingest_generated(spark: SparkSession, folder: str, sink: str | None =
     q = ingest.start_ingest(table_stream(spark, folder, "gen_replies"), sink, checkpoint)
     q.awaitTermination()
     return spark.read.schema(ingest.generated_stream(
-        spark.read.parquet(table_path(folder, "gen_replies"))).schema).parquet(sink)
+        spark.read.parquet(table_files(folder, "gen_replies"))).schema).parquet(sink)
 
 
 def stream_answer_counts(spark: SparkSession, folder: str, sink: str | None = None,
