@@ -18,8 +18,11 @@ from mcqspark.operators.common import safe_ratio
 
 def parse_chains(df: DataFrame, col: str = "reasoning", lenient: bool = False) -> DataFrame:
     """Add the six section columns parsed from ``col`` (strict tags, or lenient forms)."""
-    parsed = ch.lenient_sections(col) if lenient else ch.strict_sections(col)
-    return df.withColumn("_sec", parsed).withColumns(
+    if lenient:
+        withsec = ch.with_lenient_sections(df, col, "_sec")
+    else:
+        withsec = df.withColumn("_sec", ch.strict_sections(col))
+    return withsec.withColumns(
         {s: F.col(f"_sec.{s}") for s in ch.SECTIONS}).drop("_sec")
 
 

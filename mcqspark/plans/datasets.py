@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from mcqspark.functions import chains as ch
 from mcqspark.functions.letters import is_letter
 from mcqspark.operators import clean, examples as ex, sample, tokens
+from mcqspark.operators.common import keep_first
 from mcqspark.plans.bank import CLEANED_BANK_SQL
 from mcqspark.plans.oracle_sql import WS_CLASS, hash_sql, options_block_sql, prompt_sql, strip_sql
 from mcqspark.session import scratch_dir
@@ -123,15 +124,20 @@ def reasoning_sft_rows(bank: DataFrame, mode: str = "mixed", cap: int = 15000, s
     """
     if mode not in TRAINING_MODES:
         raise ValueError(f"mode must be one of {TRAINING_MODES}")
-    b = clean.drop_incomplete(bank)
-    b = clean.keep_valid_answers(b)
-    first = clean.dedup_questions(b).select("row_id")
-    b = b.join(first, "row_id", "left_semi")
+    b = clean.keep_valid_answers(clean.drop_incomplete(bank))
+    b = keep_first(b, ["question"], "row_id")
     b = sample.balance_classes(b, "answer", "row_id", seed)
-    b = sample.sample_exact(b, "row_id", n=cap, seed=seed)
-    b = sample.shuffle_rows(b, "row_id", seed)
-    sec = ch.lenient_sections("reasoning")
-    b = b.withColumn("_sec", sec)
+    # One global seeded rank serves the cap, the shuffled position and the split: the first
+    # ``cap`` ranks are kept, their rank is their position, and the lowest ranks are the test set.
+    ranked = sample.hash_rank(b, "row_id", seed)
+    n_kept = F.least(F.col("_n"), F.lit(cap))
+    test_size = F.when(n_kept > 10000, F.lit(0.05)).otherwise(F.lit(0.1)).cast("decimal(20,10)")
+    b = (ranked.filter(F.col("_rank") <= cap)
+               .withColumn("position", F.col("_rank"))
+               .withColumn("split", F.when(F.col("_rank") <= F.ceil(n_kept.cast("decimal(20,0)") * test_size),
+                                           "test").otherwise("train"))
+               .drop("_rank", "_n"))
+    b = ch.with_lenient_sections(b, "reasoning", "_sec")
     user = ex.prompt(ex.DEFAULT_PROMPT)
     letter = F.array(F.struct(F.lit("simple").alias("variant"), user.alias("user"),
                               F.col("answer").alias("target")))
@@ -147,16 +153,10 @@ def reasoning_sft_rows(bank: DataFrame, mode: str = "mixed", cap: int = 15000, s
     else:
         even = (F.col("position") % 2) == 0
         chosen = F.when(has_chain & even, reasoning).otherwise(letter)
-    rows = b.select("row_id", F.explode(chosen).alias("_e"))
-    n_test = sample.split_random(b.select("row_id"), "row_id", 0.1, seed)
-    big = sample.split_random(b.select("row_id"), "row_id", 0.05, seed).withColumnRenamed("split", "_s05")
-    counted = b.agg(F.count(F.lit(1)).alias("_N"))
-    splits = (n_test.join(big, "row_id").crossJoin(counted)
-              .select("row_id", F.when(F.col("_N") > 10000, F.col("_s05")).otherwise(F.col("split")).alias("split")))
-    out = rows.join(splits, "row_id")
-    return out.select("row_id", F.col("_e.variant").alias("variant"), "split",
-                      ex.chatml_prompt(F.lit(system), F.col("_e.user")).alias("prompt_text"),
-                      F.concat(F.col("_e.target"), F.lit(ex.IM_END)).alias("target_text"))
+    rows = b.select("row_id", "split", F.explode(chosen).alias("_e"))
+    return rows.select("row_id", F.col("_e.variant").alias("variant"), "split",
+                       ex.chatml_prompt(F.lit(system), F.col("_e.user")).alias("prompt_text"),
+                       F.concat(F.col("_e.target"), F.lit(ex.IM_END)).alias("target_text"))
 
 
 def build_reasoning_sft_set(spark: SparkSession, folder: str, out: str | None = None,
