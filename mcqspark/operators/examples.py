@@ -117,6 +117,26 @@ def reasoning_examples(df: DataFrame, col: str = "reasoning", template: str = DE
                      brief_reasoning_target(sec["think"], sec["reasoning"], F.col("answer")).alias("target"))
 
 
+def numbered_steps_target(think: Column, reasoning: Column, reflection: Column, answer: Column) -> Column:
+    """Numbered step-by-step target: shortened think (100), reasoning (150) and reflection (100)
+    under fixed step numbers, skipping empty ones, then the answer."""
+    t, r, f = (empty_if_null(x) for x in (think, reasoning, reflection))
+    return F.concat_ws(
+        "\n",
+        F.when(t != "", F.concat(F.lit("Step 1: "), F.substring(t, 1, 100))),
+        F.when(r != "", F.concat(F.lit("Step 2: "), F.substring(r, 1, 150))),
+        F.when(f != "", F.concat(F.lit("Step 3: "), F.substring(f, 1, 100))),
+        F.concat(F.lit("Answer: "), answer))
+
+
+def numbered_step_examples(df: DataFrame, col: str = "reasoning", template: str = DEFAULT_PROMPT) -> DataFrame:
+    """One numbered step-by-step example per chain."""
+    sec = ch.strict_sections(col)
+    return df.select("*", prompt(template).alias("prompt"),
+                     numbered_steps_target(sec["think"], sec["reasoning"], sec["reflection"],
+                                           F.col("answer")).alias("target"))
+
+
 def step_examples(df: DataFrame, col: str = "reasoning", templates: Mapping[int, str] | None = None) -> DataFrame:
     """Three dialogue steps per chain: question -> think, options -> reasoning, both -> answer."""
     templates = STEP_TEMPLATES if templates is None else templates
@@ -144,7 +164,12 @@ def plain_prompt(system: Column | None, user: Column) -> Column:
     return F.concat(*parts, F.lit("User: "), user, F.lit("\n\nAssistant: "))
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
+def plain_turn(role: Column, content: Column) -> Column:
+    label = F.concat(F.upper(F.substring(role, 1, 1)), F.substring(role, 2, 1 << 20))
+    return F.concat(label, F.lit(": "), empty_if_null(content), F.lit("\n\n"))
+
+
+def render_conversations(turns: DataFrame, dialect: str = "chatml") -> DataFrame:
     """Fold each conversation into ChatML prompt text ending at its last assistant reply.
 
     Exact repeated rows count once; turns are ordered by turn, then role, then text, with nulls
@@ -157,12 +182,19 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     idx = F.array_max(F.transform("t", lambda x, i: F.when(x["role"] == "assistant", i).otherwise(-1)))
     conv = conv.withColumn("_i", idx).filter(F.col("_i") >= 0)
     earlier = F.slice("t", 1, F.col("_i"))
-    text = F.array_join(F.transform(earlier, lambda x: chatml_turn(x["role"], x["text"])), "")
     reply = F.element_at("t", F.col("_i") + 1)
+    if dialect == "chatml":
+        text = F.array_join(F.transform(earlier, lambda x: chatml_turn(x["role"], x["text"])), "")
+        opener, closer = IM_START + "assistant\n", IM_END
+    elif dialect == "plain":
+        text = F.array_join(F.transform(earlier, lambda x: plain_turn(x["role"], x["text"])), "")
+        opener, closer = "Assistant: ", ""
+    else:
+        raise ValueError("dialect must be 'chatml' or 'plain'")
     return conv.select(
         "conv_id",
-        F.concat(F.coalesce(text, F.lit("")), F.lit(IM_START + "assistant\n")).alias("prompt_text"),
-        F.concat(empty_if_null(reply["text"]), F.lit(IM_END)).alias("target_text"),
+        F.concat(F.coalesce(text, F.lit("")), F.lit(opener)).alias("prompt_text"),
+        F.concat(empty_if_null(reply["text"]), F.lit(closer)).alias("target_text"),
         F.col("_i").cast("int").alias("n_turns"))
 
 

@@ -95,3 +95,31 @@ def generation_grid(spark: SparkSession, topics: Sequence[str], difficulties: Se
         F.element_at(t, (idx / (nd * nq)).cast("int") + 1).alias("topic"),
         F.element_at(d, ((idx / nq) % nd).cast("int") + 1).alias("difficulty"),
         F.element_at(q, (idx % nq).cast("int") + 1).alias("qtype"))
+
+
+# Default generation prompt, topic-neutral; {mix} is the answer-mix guidance, the rest come from
+# the task. The wording is a parameter of generation_prompts.
+DEFAULT_GENERATION_TEMPLATE = (
+    "Write {count} multiple-choice questions about {topic} at {difficulty} difficulty, "
+    "question type: {qtype}.\n"
+    "Answer letters should follow this mix: {mix}.\n"
+    "Reply with JSON only: {{\"questions\": [{{\"題目\": ..., \"選項A\": ..., \"選項B\": ..., "
+    "\"選項C\": ..., \"選項D\": ..., \"正確答案\": one of A-D, \"推理正確答案\": ...}}]}}.\n"
+    "Requirements: four distinct options, exactly one correct option, reasoning that supports it.")
+
+
+def mix_guidance(target_mix: dict[str, float]) -> str:
+    """'A 25%, B 25%, ...' from letter shares."""
+    return ", ".join(f"{k} {round(100 * v)}%" for k, v in target_mix.items())
+
+
+def generation_prompts(grid: DataFrame, target_mix: dict[str, float], count: int = 3,
+                       template: str = DEFAULT_GENERATION_TEMPLATE) -> DataFrame:
+    """One generation prompt per grid task, compiled to a native concat."""
+    from mcqspark.operators.examples import fill_template
+
+    values = {"count": F.lit(str(count)), "topic": F.col("topic"), "difficulty": F.col("difficulty"),
+              "qtype": F.col("qtype"), "mix": F.lit(mix_guidance(target_mix))}
+    literal = template.replace("{{", "\x01").replace("}}", "\x02")
+    prompt = fill_template(literal, values)
+    return grid.withColumn("prompt", F.translate(prompt, "\x01\x02", "{}"))

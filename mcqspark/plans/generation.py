@@ -32,6 +32,16 @@ def generation_batch_report(spark: SparkSession, folder: str) -> DataFrame:
         "call_id", "raw_count", "valid_count", "pct_a", "pct_b", "pct_c", "pct_d")
 
 
+# Answer-letter mix the generator is asked for by default.
+DEFAULT_TARGET_MIX = {"A": 0.25, "B": 0.25, "C": 0.25, "D": 0.25}
+
+
+def generation_prompts(spark: SparkSession, folder: str, target_mix: dict[str, float] | None = None) -> DataFrame:
+    """The generation prompt for every task of the grid, with the answer-mix guidance."""
+    grid = generation_grid(spark, folder)
+    return gen.generation_prompts(grid, target_mix or DEFAULT_TARGET_MIX)
+
+
 def generation_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The task grid the generator works through, rebuilt from the dimensions seen in its calls."""
     calls = read_table(spark, folder, "gen_replies")

@@ -67,3 +67,18 @@ STREAM_INGEST_GENERATED_SQL = GENERATE_QUESTION_BANK_SQL
 STREAM_ANSWER_COUNTS_SQL = f"SELECT answer, count(*) AS n FROM ({GENERATE_QUESTION_BANK_SQL}) GROUP BY answer"
 
 STREAM_EXTRACT_ANSWERS_SQL = f"WITH {CHOSEN_REPLIES_SQL} SELECT run_id, item_id, reply_id, predicted FROM chosen"
+
+
+def stream_inference(spark: SparkSession, folder: str, backend_factory, store: str | None = None,
+                     checkpoint: str | None = None, **kwargs) -> DataFrame:
+    """Answer test items from the item stream with a supplied backend; restarts resume."""
+    from mcqspark.operators import examples as ex
+    from mcqspark.streaming import inference as stream_infer
+
+    base = scratch_dir(spark, "stream_inference")
+    store = store or f"{base}/responses"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    prompts = ex.render_prompts(table_stream(spark, folder, "test_items"), ex.DEFAULT_PROMPT).select("item_id", "prompt")
+    q = stream_infer.start_inference(prompts, backend_factory, store, checkpoint, **kwargs)
+    q.awaitTermination()
+    return spark.read.parquet(store).drop("batch")

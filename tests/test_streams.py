@@ -62,3 +62,22 @@ def test_reply_upserts_match_batch_choice(spark, sf_mid, tmp_folder):
     want = evaluate.run_predictions(spark.read.parquet(os.path.join(sf_mid, "replies.parquet"))) \
         .select("run_id", "item_id", "reply_id", "predicted")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+class _EchoBackend:
+    """Made-up model: answers 'C' to every prompt."""
+
+    def generate(self, prompts):
+        return ["C" for _ in prompts]
+
+
+def test_stream_inference_resumes(spark, sf_small, tmp_folder):
+    src = os.path.join(tmp_folder, "src")
+    chunks = _split_table(sf_small, "test_items", src, 3)
+    store, ck = os.path.join(tmp_folder, "store"), os.path.join(tmp_folder, "ck")
+    _write(chunks, src, "test_items", 0, 1)
+    streams.stream_inference(spark, src, _EchoBackend, store=store, checkpoint=ck)
+    _write(chunks, src, "test_items", 1, 3)
+    got = streams.stream_inference(spark, src, _EchoBackend, store=store, checkpoint=ck)
+    n = spark.read.parquet(os.path.join(sf_small, "test_items.parquet")).count()
+    assert got.count() == n and got.select("item_id").distinct().count() == n
