@@ -47,7 +47,7 @@ def test_strict_chain_sections(spark):
 
 def test_lenient_step_headings(spark):
     df = spark.createDataFrame([("step 1: foo step 2: bar",), ("short",)], "r string")
-    got = df.select(ch.lenient_sections("r").alias("s")).collect()
+    got = ch.with_lenient_sections(df, "r", "s").select("s").collect()
     assert got[0]["s"]["reasoning"] == "foo bar"
     assert got[1]["s"] is None
 
@@ -55,7 +55,7 @@ def test_lenient_step_headings(spark):
 def test_lenient_headings_and_fallback(spark):
     text = "思考：先看題目\n推理：逐步分析\n答案：C"
     df = spark.createDataFrame([(text,), ("第一句很長很長。第二句。第三句。結論",)], "r string")
-    got = df.select(ch.lenient_sections("r").alias("s")).collect()
+    got = ch.with_lenient_sections(df, "r", "s").select("s").collect()
     assert got[0]["s"]["think"] == "先看題目" and got[0]["s"]["reasoning"] == "逐步分析"
     assert got[0]["s"]["final_answer"] == "C"
     assert got[1]["s"]["think"] == "第一句很長很長。" and got[1]["s"]["final_answer"] == "結論"
