@@ -71,6 +71,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/mcqspark/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and return it read back.
+
+    Cuts the lineage of an intermediate that later steps read several times, so its upstream
+    work runs once; a lost executor re-reads the written files instead of recomputing them.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file://"):
