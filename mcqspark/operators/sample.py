@@ -31,7 +31,16 @@ def hash_rank(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED, by: Sequenc
     ``bounded_groups`` says the number of distinct ``by`` values is small (labels, sources), so
     the offsets table can be broadcast; otherwise it is joined normally and AQE decides.
     """
-    by = list(by)
+    d, offsets = _bucket_offsets(df, key, seed, list(by), bits)
+    return _ranked(d, offsets, key, list(by), bounded_groups)
+
+
+def _bucket_offsets(df: DataFrame, key: str, seed, by: list[str], bits: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with their hash ``_h`` and bucket ``_b``, and the offsets table.
+
+    The offsets table has one row per (group, bucket): ``_off``, the rows of the group in earlier
+    buckets, and ``_n``, the group's size.
+    """
     d = (df.withColumn("_h", seeded_hash(seed, key))
            .withColumn("_b", hash_bucket(F.col("_h"), bits)))
     counts = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
@@ -40,6 +49,10 @@ def hash_rank(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED, by: Sequenc
     offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
                      .withColumn("_n", F.sum("_c").over(whole))
                      .drop("_c"))
+    return d, offsets
+
+
+def _ranked(d: DataFrame, offsets: DataFrame, key: str, by: list[str], bounded_groups: bool) -> DataFrame:
     if bounded_groups:
         offsets = F.broadcast(offsets)
     joined = d.join(offsets, by + ["_b"])
@@ -82,10 +95,14 @@ def split_random(df: DataFrame, key: str = "row_id", test_size: float = 0.1, see
 
 def balance_classes(df: DataFrame, label: str = "answer", key: str = "row_id",
                     seed=DEFAULT_SEED) -> DataFrame:
-    """Downsample each label to exactly the size of the smallest label present."""
-    ranked = hash_rank(df, key, seed, by=[label])
-    smallest = ranked.groupBy(label).agg(F.max("_n").alias("_g")).agg(F.min("_g").alias("_m"))
-    return (ranked.crossJoin(F.broadcast(smallest))
+    """Downsample each label to exactly the size of the smallest label present.
+
+    The smallest size comes from the (label x bucket) offsets table, so it costs no extra pass
+    over the rows; it is one number, joined to every row as a broadcast.
+    """
+    d, offsets = _bucket_offsets(df, key, seed, [label], DEFAULT_BUCKET_BITS)
+    smallest = offsets.agg(F.min("_n").alias("_m"))
+    return (_ranked(d, offsets, key, [label], True).crossJoin(F.broadcast(smallest))
                   .filter(F.col("_rank") <= F.col("_m"))
                   .drop("_rank", "_n", "_m"))
 

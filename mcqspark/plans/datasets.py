@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mcqspark.functions import chains as ch
 from mcqspark.functions.letters import is_letter
@@ -13,7 +13,7 @@ from mcqspark.operators import clean, examples as ex, sample, tokens
 from mcqspark.operators.common import keep_first
 from mcqspark.plans.bank import CLEANED_BANK_SQL
 from mcqspark.plans.oracle_sql import WS_CLASS, hash_sql, options_block_sql, prompt_sql, strip_sql
-from mcqspark.session import scratch_dir
+from mcqspark.session import materialize, scratch_dir
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
 
@@ -32,15 +32,19 @@ def chat_sft_rows(bank: DataFrame, system: str = ex.DEFAULT_SYSTEM,
     return sample.split_random(rows, "row_id", test_size, seed).select(*CHAT_SET_COLUMNS)
 
 
-CHAT_SET_SCHEMA = StructType([StructField("row_id", StringType()), StructField("prompt_text", StringType()),
-                              StructField("target_text", StringType())])
+# Written sets are read back with a fixed schema: inferring it would scan all the output again.
+CHAT_SET_SCHEMA = StructType([StructField("row_id", LongType()), StructField("prompt_text", StringType()),
+                              StructField("target_text", StringType()), StructField("split", StringType())])
+
+REASONING_SET_SCHEMA = StructType([StructField("row_id", LongType()), StructField("variant", StringType()),
+                                   StructField("prompt_text", StringType()),
+                                   StructField("target_text", StringType()), StructField("split", StringType())])
 
 
 def read_chat_set(spark: SparkSession, path: str) -> DataFrame:
     """Read a chat set written as JSON lines per split (the split comes from the folder name)."""
-    back = spark.read.option("encoding", "UTF-8").json(path)
-    return back.select(F.col("row_id").cast("bigint"), F.col("split").cast("string"),
-                       "prompt_text", "target_text")
+    back = files.read_jsonl(spark, path, CHAT_SET_SCHEMA)
+    return back.select("row_id", "split", "prompt_text", "target_text")
 
 
 def build_chat_sft_set(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -124,8 +128,11 @@ def reasoning_sft_rows(bank: DataFrame, mode: str = "mixed", cap: int = 15000, s
     """
     if mode not in TRAINING_MODES:
         raise ValueError(f"mode must be one of {TRAINING_MODES}")
-    b = clean.keep_valid_answers(clean.drop_incomplete(bank))
-    b = keep_first(b, ["question"], "row_id")
+    b = clean.keep_valid_answers(clean.drop_incomplete(bank)).select(
+        "row_id", "question", *ex.OPTION_COLUMNS, "answer", "reasoning")
+    # The deduplicated bank is read by every exact rank below (counts, then rows); writing it
+    # once keeps the whole-row grouping from running again for each read.
+    b = materialize(keep_first(b, ["question"], "row_id"), "reasoning_bank")
     b = sample.balance_classes(b, "answer", "row_id", seed)
     # One global seeded rank serves the cap, the shuffled position and the split: the first
     # ``cap`` ranks are kept, their rank is their position, and the lowest ranks are the test set.
@@ -165,9 +172,8 @@ def build_reasoning_sft_set(spark: SparkSession, folder: str, out: str | None =
     rows = reasoning_sft_rows(read_table(spark, folder, "mcq_bank"), mode)
     out = out or scratch_dir(spark, "reasoning_sft_set")
     files.write_jsonl(rows, out, partition_by=["split"])
-    back = spark.read.option("encoding", "UTF-8").json(out)
-    return back.select(F.col("row_id").cast("bigint"), "variant", F.col("split").cast("string"),
-                       "prompt_text", "target_text")
+    back = files.read_jsonl(spark, out, REASONING_SET_SCHEMA)
+    return back.select("row_id", "variant", "split", "prompt_text", "target_text")
 
 
 BANK_TSV_COLUMNS = ["row_id", "question", "option_a", "option_b", "option_c", "option_d", "answer", "reasoning"]
