@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType
 
 from mcqspark.functions.hashing import seeded_hash
+from mcqspark.session import materialize
 
 IGNORE_INDEX = -100
 
@@ -99,7 +100,12 @@ def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: s
     distributed: counts per (length, hash bucket) form a small table whose running sum gives each
     bucket's offset, so no task has to sort the whole table, and a length shared by a third of the
     rows is still spread over 2^bits buckets.
+
+    The input is read three times (bucket counts, ranks, batch maxima) and usually comes out of a
+    tokenizer UDF, so it is written once below the shared checkpoint folder first; the UDF then
+    runs once per example.
     """
+    df = materialize(df, "length_batches")
     d = (df.withColumn("_len", F.size("input_ids"))
            .withColumn("_h", seeded_hash(seed, key))
            .withColumn("_b", F.shiftright("_h", 60 - bits)))
