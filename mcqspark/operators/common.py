@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mcqspark.session import materialize
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str] | None = None,
                count_as: str | None = None) -> DataFrame:
@@ -31,6 +33,31 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[s
     return out.select(*cols)
 
 
+def ordered_position(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its ``by`` group, ordered by ``order``.
+
+    The same numbers as ``row_number`` over ``partitionBy(by).orderBy(order)``, without sending a
+    whole group to one task. Rows are range-partitioned on ``by + order`` (Spark samples the
+    boundaries, so a group holding a third of the table spans a third of the partitions), and the
+    partition each row landed in is written with it, so every later read agrees on it. Counts per
+    (partition, group), a table of at most partitions x groups rows, give each partition's
+    starting offset within its group; a ``row_number`` inside each (partition, group) adds the
+    local position. Rows equal on ``by + order`` get distinct positions in an arbitrary order.
+    """
+    by, order = list(by), list(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(df.repartitionByRange(n, *by, *order).withColumn("_pid", F.spark_partition_id()),
+                         "ordered_position")
+    counts = tagged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    local = Window.partitionBy(*by, "_pid").orderBy(*order)
+    return (tagged.join(offsets, [*by, "_pid"])
+                  .withColumn(out, F.col("_off") + F.row_number().over(local))
+                  .drop("_pid", "_off"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null, keeping one copy of each key column."""
     r = right

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mcqspark.functions.letters import LETTERS, first_letter, is_letter
+from mcqspark.operators.common import ordered_position
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -101,10 +102,14 @@ def submission_checks(sub: DataFrame) -> DataFrame:
 
 
 def checkpoint_as_submission(checkpoints: DataFrame) -> DataFrame:
-    """Each run's checkpoint rows in saved order as a submission: position, id (item_ref), answer."""
-    w = Window.partitionBy("run_id").orderBy("saved_at", "ckpt_row")
-    return checkpoints.select("run_id", F.row_number().over(w).alias("position"),
-                              F.col("item_ref").alias("id"), "answer")
+    """Each run's checkpoint rows in saved order as a submission: position, id (item_ref), answer.
+
+    Positions are numbered without a per-run window (see :func:`ordered_position`), so a run that
+    holds most of the checkpoint table is still spread over many tasks.
+    """
+    rows = checkpoints.select("run_id", "saved_at", "ckpt_row", F.col("item_ref").alias("id"), "answer")
+    return ordered_position(rows, ["run_id"], ["saved_at", "ckpt_row"]).select(
+        "run_id", "position", "id", "answer")
 
 
 def first_letter_answers(preds: DataFrame, default: str | None) -> DataFrame:

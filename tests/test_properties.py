@@ -6,8 +6,11 @@ import xml.etree.ElementTree as ET
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from mcqspark.operators import dedup, sample, tokens
+from mcqspark.operators.common import ordered_position
 from mcqspark.plans import bank, chains, datasets, generation, quality, sampling
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
@@ -174,3 +177,14 @@ def test_clean_job_fails_after_writing(spark, sf_mid, tmp_folder):
     assert spark.read.parquet(f"{out}/report").count() == 7
     kept = bank.clean_question_bank(spark, sf_mid, out=os.path.join(tmp_folder, "clean2"), min_retention=0.4)
     assert kept.count() == spark.read.parquet(f"{out}/bank").count()
+
+
+def test_ordered_position_matches_row_number_under_skew(spark):
+    # one group holds 70% of the rows; the order column has ties broken by id
+    df = spark.range(0, 50000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 37).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 1009).alias("o"), F.col("id"))
+    got = ordered_position(df, ["g"], ["o", "id"], partitions=12)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("o", "id")))
+    assert got.count() == 50000
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
