@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mcqspark.functions.letters import LETTERS
@@ -97,6 +97,33 @@ def generation_grid(spark: SparkSession, topics: Sequence[str], difficulties: Se
         F.element_at(q, (idx % nq).cast("int") + 1).alias("qtype"))
 
 
+def grid_from_calls(calls: DataFrame) -> DataFrame:
+    """The task grid rebuilt from the dimension values seen in generator calls, on the executors.
+
+    Each dimension's distinct values are numbered in sorted order (a window over the distinct
+    values only), crossed with each other and with ``0..max(cycle)``; task numbers follow
+    :func:`generation_grid`, question type varying fastest.
+    """
+    dims = ("topic", "difficulty", "qtype")
+
+    def numbered(c: str) -> DataFrame:
+        vals = calls.select(c).filter(F.col(c).isNotNull()).distinct()
+        return vals.withColumn(f"_{c}", F.row_number().over(Window.orderBy(c)) - 1)
+
+    sizes = calls.agg(*[F.count_distinct(c).alias(f"_n_{c}") for c in dims],
+                      F.max("cycle").alias("_max_cycle"))
+    cycles = sizes.select("*", F.explode(F.sequence(F.lit(0), F.col("_max_cycle").cast("int"))).alias("cycle"))
+    task_no = (F.col("_topic") * F.col("_n_difficulty") * F.col("_n_qtype")
+               + F.col("_difficulty") * F.col("_n_qtype") + F.col("_qtype"))
+    per_cycle = F.col("_n_topic") * F.col("_n_difficulty") * F.col("_n_qtype")
+    grid = cycles
+    for c in dims:
+        grid = grid.crossJoin(numbered(c))
+    return grid.select((F.col("cycle") * per_cycle + task_no).cast("bigint").alias("task_id"),
+                       F.col("cycle").cast("int").alias("cycle"), task_no.cast("int").alias("task_no"),
+                       *dims)
+
+
 # Default generation prompt, topic-neutral; {mix} is the answer-mix guidance, the rest come from
 # the task. The wording is a parameter of generation_prompts.
 DEFAULT_GENERATION_TEMPLATE = (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mcqspark.operators import generate as gen
 from mcqspark.session import scratch_dir
@@ -44,11 +43,7 @@ def generation_prompts(spark: SparkSession, folder: str, target_mix: dict[str, f
 
 def generation_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The task grid the generator works through, rebuilt from the dimensions seen in its calls."""
-    calls = read_table(spark, folder, "gen_replies")
-    # The dimension values are a handful of labels, so collecting their distinct sets is bounded.
-    dims = calls.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in ("topic", "difficulty", "qtype")],
-                     F.max("cycle").alias("cycles")).collect()[0]
-    return gen.generation_grid(spark, dims["topic"], dims["difficulty"], dims["qtype"], int(dims["cycles"]) + 1)
+    return gen.grid_from_calls(read_table(spark, folder, "gen_replies"))
 
 
 _ITEM_TYPE = "{" + ", ".join(f'"{f}": "VARCHAR"' for f in gen.ITEM_FIELDS) + "}"
