@@ -39,13 +39,21 @@ def _null_str() -> Column:
     return F.lit(None).cast("string")
 
 
+# Separates a rule's letter from its name inside the tagged values of ``_first``.
+_TAG = "\u0001"
+
+
 def _first(rules: list[Rule]) -> Column:
-    """struct(letter, rule) of the first rule whose letter is non-null, else a null struct."""
-    out = F.lit(None).cast("struct<letter:string,rule:string>")
-    for name, letter in reversed(rules):
-        out = F.when(letter.isNotNull(),
-                     F.struct(letter.alias("letter"), F.lit(name).alias("rule"))).otherwise(out)
-    return out
+    """struct(letter, rule) of the first rule whose letter is non-null; both null when none fires.
+
+    Each rule's letter is tagged with its name (``letter + _TAG + name``, null when the letter is
+    null), so one short-circuiting ``coalesce`` both picks the first rule and evaluates every rule
+    at most once; the letter and the name are split off afterwards. A rule may carry an empty
+    letter, which decides the result with a null letter (used for named no-answer outcomes).
+    """
+    x = F.coalesce(*[F.concat(letter, F.lit(_TAG + name)) for name, letter in rules])
+    return F.struct(nonempty_or_null(F.substring_index(x, _TAG, 1)).alias("letter"),
+                    F.substring_index(x, _TAG, -1).alias("rule"))
 
 
 def _by_letter(test: Callable[[str], Column]) -> Column:
@@ -73,12 +81,11 @@ def _leading_capital(t: Column) -> Column:
     return F.when(head.isin(*LETTERS), head)
 
 
-def first_letter_rules(response) -> list[Rule]:
-    return [("first_letter", _group(F.upper(empty_if_null(response)), "([ABCD])"))]
+def first_letter_rules(t: Column) -> list[Rule]:
+    return [("first_letter", _group(t, "([ABCD])"))]
 
 
-def ascii_rules(response) -> list[Rule]:
-    t = strip_ws(F.regexp_replace(empty_if_null(response), r"[^\x00-\x7F]", ""))
+def ascii_rules(t: Column) -> list[Rule]:
     low = F.lower(t)
     phrases = ["answer is {}", "answer: {}", "select {}", "choose {}", "option {}"]
     return [
@@ -89,16 +96,14 @@ def ascii_rules(response) -> list[Rule]:
     ]
 
 
-def head10_rules(response) -> list[Rule]:
-    t = strip_ws(empty_if_null(response))
+def head10_rules(t: Column) -> list[Rule]:
     return [
         ("head", _group(F.substring(t, 1, 10), "([ABCD])")),
         ("answer_colon", _by_letter(lambda L: _contains_any(t, [f"Answer: {L}", f"answer: {L}"]))),
     ]
 
 
-def zh_basic_rules(response) -> list[Rule]:
-    t = strip_ws(empty_if_null(response))
+def zh_basic_rules(t: Column) -> list[Rule]:
     return [
         ("leading", _leading_capital(t)),
         ("phrase", _by_letter(lambda L: _contains_any(t, [f"答案是{L}", f"答案為{L}", f"選{L}"]))),
@@ -106,8 +111,7 @@ def zh_basic_rules(response) -> list[Rule]:
     ]
 
 
-def zh_last_rules(response) -> list[Rule]:
-    t = strip_ws(empty_if_null(response))
+def zh_last_rules(t: Column) -> list[Rule]:
     return [
         ("leading", _leading_capital(t)),
         ("answer_marker", _group(t, r"(?U)答案[：:]\s*([ABCD])")),
@@ -116,8 +120,7 @@ def zh_last_rules(response) -> list[Rule]:
     ]
 
 
-def zh_loose_rules(response) -> list[Rule]:
-    t = strip_ws(empty_if_null(response))
+def zh_loose_rules(t: Column) -> list[Rule]:
     flags = "(?iU)"
     return [
         ("answer_marker", _group(t, flags + r"答案[：:]\s*([a-d])", upper=True)),
@@ -131,9 +134,8 @@ def zh_loose_rules(response) -> list[Rule]:
     ]
 
 
-def zh_reasoning_rules(response) -> list[Rule]:
+def zh_reasoning_rules(r: Column) -> list[Rule]:
     # (?U): Unicode \s and \b as in the patterns' source; (?d): '.' stops only at '\n'.
-    r = empty_if_null(response)
     u = "(?U)"
     ud = "(?dU)"
     return [
@@ -171,10 +173,10 @@ CASCADE_POSITION_HINTS = [
 ]
 
 
-def cascade_rules(response) -> list[Rule]:
-    t = strip_ws(empty_if_null(response))
-    up = F.upper(t)
-    early = F.upper(F.substring(t, 1, 50))
+def cascade_rules(x: Column) -> list[Rule]:
+    # x is struct(t: stripped text, up: t upper-cased, early: first 50 characters of t
+    # upper-cased), prepared once per reply.
+    up, early = x["up"], x["early"]
     early_forms = ["{L}.", "{L}:", "{L})", "{L},", " {L} ", "^{L} ",
                    "OPTION {L}", "ANSWER {L}", "CHOICE {L}", "SELECT {L}"]
     phrases = ["OPTION {L}", "ANSWER {L}", "ANSWER IS {L}", "CHOOSE {L}", "I CHOOSE {L}",
@@ -213,18 +215,47 @@ PROFILES: dict[str, Callable[[Column], list[Rule]]] = {
 }
 
 
+def _stripped(response: Column) -> Column:
+    return strip_ws(empty_if_null(response))
+
+
+# The text each profile's rules read, prepared once from the raw reply.
+PROFILE_TEXT: dict[str, Callable[[Column], Column]] = {
+    "cascade": lambda r: F.struct(_stripped(r).alias("t"), F.upper(_stripped(r)).alias("up"),
+                                  F.upper(F.substring(_stripped(r), 1, 50)).alias("early")),
+    "ascii": lambda r: strip_ws(F.regexp_replace(empty_if_null(r), r"[^\x00-\x7F]", "")),
+    "head10": _stripped,
+    "zh_basic": _stripped,
+    "first_letter": lambda r: F.upper(empty_if_null(r)),
+    "zh_last": _stripped,
+    "zh_reasoning": empty_if_null,
+    "zh_loose": _stripped,
+}
+
+
+def profile_text(response, profile: str) -> Column:
+    """The prepared text the rules of ``profile`` read (see :func:`letter_from_text`)."""
+    return PROFILE_TEXT[profile](col_of(response))
+
+
+def letter_from_text(text, profile: str) -> Column:
+    """struct(letter, rule) from text already prepared by :func:`profile_text`.
+
+    DataFrame jobs project the prepared text as a column first, so the white-space stripping
+    and case folding run once per reply instead of once per rule.
+    """
+    t = col_of(text)
+    rules = PROFILES[profile](t)
+    if profile == "cascade":
+        # Blank text and no match are named outcomes with a null letter.
+        rules = [("EMPTY_RESPONSE", F.when(t["t"] == "", F.lit("")))] + rules + [("NO_OPTION_FOUND", F.lit(""))]
+    return _first(rules)
+
+
 def extract_letter(response, profile: str) -> Column:
     """struct(letter, rule) for one reply under ``profile``; both fields null when nothing fires.
 
     The cascade profile names the two ways it finds nothing: ``EMPTY_RESPONSE`` for blank text and
     ``NO_OPTION_FOUND`` otherwise, each with a null letter.
     """
-    response = col_of(response)
-    rules = PROFILES[profile](response)
-    got = _first(rules)
-    if profile == "cascade":
-        blank = strip_ws(empty_if_null(response)) == ""
-        none = F.struct(_null_str().alias("letter"), F.lit("NO_OPTION_FOUND").alias("rule"))
-        empty = F.struct(_null_str().alias("letter"), F.lit("EMPTY_RESPONSE").alias("rule"))
-        got = F.when(blank, empty).otherwise(F.coalesce(got, none))
-    return got
+    return letter_from_text(profile_text(response, profile), profile)

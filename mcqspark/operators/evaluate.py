@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mcqspark.functions.extract import extract_letter
+from mcqspark.functions.extract import extract_letter, letter_from_text, profile_text
 from mcqspark.functions.letters import LETTERS, first_letter
 from mcqspark.functions.text import cut, empty_if_null, strip_ws
 from mcqspark.operators.common import null_safe_join, safe_ratio
@@ -43,10 +43,11 @@ def run_predictions(replies: DataFrame) -> DataFrame:
 def with_extraction(df: DataFrame, profile: str, col: str = "response",
                     default: str | None = None) -> DataFrame:
     """Add ``predicted`` and ``rule`` under an extraction profile, and ``submitted`` if ``default``."""
-    out = (df.withColumn("_x", extract_letter(col, profile))
+    out = (df.withColumn("_xt", profile_text(col, profile))
+             .withColumn("_x", letter_from_text("_xt", profile))
              .withColumn("predicted", F.col("_x.letter"))
              .withColumn("rule", F.col("_x.rule"))
-             .drop("_x"))
+             .drop("_xt", "_x"))
     if default is not None:
         out = out.withColumn("submitted", F.coalesce("predicted", F.lit(default)))
     return out
