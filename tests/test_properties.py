@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mcqspark.operators import dedup, sample, tokens
 from mcqspark.operators.common import ordered_position
-from mcqspark.plans import bank, chains, datasets, generation, quality, sampling
+from mcqspark.plans import bank, chains, datasets, evaluation, generation, quality, sampling
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
 
@@ -188,3 +188,63 @@ def test_ordered_position_matches_row_number_under_skew(spark):
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("o", "id")))
     assert got.count() == 50000
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _brute_eval_trends(log: pd.DataFrame) -> dict:
+    out = {}
+    for run, g in log.groupby("run_id"):
+        latest = g.sort_values("logged_at").groupby("step").tail(1).sort_values("step")
+        dist = latest.iloc[-1]["distribution"]
+        out[run] = (len(latest), int(latest.iloc[0]["step"]), int(latest.iloc[-1]["step"]),
+                    latest.iloc[0]["accuracy"], latest.iloc[-1]["accuracy"], latest["eval_loss"].min(),
+                    None if dist is None else dict(dist))
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_eval_log_trends_match_pandas(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    log = read_table(spark, folder, "eval_log").toPandas()
+    want = _brute_eval_trends(log)
+    got = {r["run_id"]: (r["n_evals"], r["first_step"], r["last_step"], r["first_acc"], r["last_acc"],
+                         r["min_loss"], None if r["last_distribution"] is None else dict(r["last_distribution"]))
+           for r in evaluation.eval_log_trends(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for run, w in want.items():
+        g = got[run]
+        assert g[:3] == w[:3] and g[6] == w[6]
+        for a, b in zip(g[3:6], w[3:6]):
+            assert (a is None and (b is None or pd.isna(b))) or abs(a - b) < 1e-12
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_generation_grid_is_the_full_product(spark, folder_name):
+    import itertools
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    calls = read_table(spark, folder, "gen_replies").toPandas()
+    dims = [sorted(calls[c].dropna().unique()) for c in ("topic", "difficulty", "qtype")]
+    cycles = range(int(calls["cycle"].max()) + 1)
+    want = [(c * len(dims[0]) * len(dims[1]) * len(dims[2]) + i, c, i, t, d, q)
+            for c in cycles for i, (t, d, q) in enumerate(itertools.product(*dims))]
+    got = [tuple(r) for r in generation.generation_grid(spark, folder)
+           .select("task_id", "cycle", "task_no", "topic", "difficulty", "qtype").orderBy("task_id").collect()]
+    assert got == want
+
+
+def test_reasoning_set_is_balanced_split_and_expanded(spark, sf_mid, tmp_folder):
+    out = datasets.build_reasoning_sft_set(spark, sf_mid, out=tmp_folder).toPandas()
+    bank_rows = read_table(spark, sf_mid, "mcq_bank").select("row_id", "question", "answer").toPandas()
+    src = bank_rows.set_index("row_id").loc[out["row_id"].unique()]
+    # one row per question, every letter equally often
+    assert src["question"].is_unique
+    counts = src["answer"].value_counts()
+    assert set(counts.index) <= {"A", "B", "C", "D"} and counts.nunique() == 1
+    # each question sits in one split, with ceil(10%) of the questions in test
+    splits = out.groupby("row_id")["split"].nunique()
+    assert (splits == 1).all()
+    n = len(src)
+    assert (out.drop_duplicates("row_id")["split"] == "test").sum() == -(-n // 10)
+    # mixed mode: letter-only examples and reasoning examples, every target closed
+    assert set(out["variant"]) >= {"simple"}
+    assert out["target_text"].str.endswith("<|im_end|>").all()
+    assert out["prompt_text"].str.startswith("<|im_start|>system").all()
