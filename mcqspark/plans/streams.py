@@ -1,8 +1,8 @@
 """Streaming jobs over the tables of a folder, run to completion with an available-now trigger.
 
 Each table is one Parquet file or a folder of files in ``folder``; the stream source picks up the
-table's files with a glob filter, one file per micro-batch, so newly added files are processed by
-the next run without redoing old ones.
+table's files with a glob filter, a bounded number of files per micro-batch, so newly added files
+are processed by the next run without redoing old ones.
 """
 
 from __future__ import annotations
@@ -20,7 +20,13 @@ def table_files(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Files per micro-batch: enough that per-batch overhead stays small on tables of thousands of
+# files, few enough that a batch (and a restart after a failure) stays a modest slice of the table.
+DEFAULT_FILES_PER_BATCH = 64
+
+
+def table_stream(spark: SparkSession, folder: str, name: str,
+                 files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     schema = spark.read.parquet(table_files(folder, name)).schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", f"{name}*.parquet")
@@ -29,35 +35,38 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def stream_ingest_generated(spark: SparkSession, folder: str, sink: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None,
+                            files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Flatten, validate and append generated questions from the reply stream; resumable."""
     base = scratch_dir(spark, "stream_ingest")
     sink = sink or f"{base}/questions"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    q = ingest.start_ingest(table_stream(spark, folder, "gen_replies"), sink, checkpoint)
+    q = ingest.start_ingest(table_stream(spark, folder, "gen_replies", files_per_batch), sink, checkpoint)
     q.awaitTermination()
     return spark.read.schema(ingest.generated_stream(
         spark.read.parquet(table_files(folder, "gen_replies"))).schema).parquet(sink)
 
 
 def stream_answer_counts(spark: SparkSession, folder: str, sink: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None,
+                         files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Running count of valid generated questions per answer letter, kept as streaming state."""
     base = scratch_dir(spark, "stream_answer_counts")
     sink = sink or f"{base}/counts"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    q = ingest.start_answer_counts(table_stream(spark, folder, "gen_replies"), sink, checkpoint)
+    q = ingest.start_answer_counts(table_stream(spark, folder, "gen_replies", files_per_batch), sink, checkpoint)
     q.awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_extract_answers(spark: SparkSession, folder: str, table: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None,
+                           files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Upsert each run's current predicted letter per item from the reply stream; resumable."""
     base = scratch_dir(spark, "stream_extract")
     table = table or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    q = rep.start_upsert(table_stream(spark, folder, "replies"), table, checkpoint)
+    q = rep.start_upsert(table_stream(spark, folder, "replies", files_per_batch), table, checkpoint)
     q.awaitTermination()
     return rep.current_view(spark, table)
 
@@ -70,7 +79,7 @@ STREAM_EXTRACT_ANSWERS_SQL = f"WITH {CHOSEN_REPLIES_SQL} SELECT run_id, item_id,
 
 
 def stream_inference(spark: SparkSession, folder: str, backend_factory, store: str | None = None,
-                     checkpoint: str | None = None, **kwargs) -> DataFrame:
+                     checkpoint: str | None = None, files_per_batch: int = 8, **kwargs) -> DataFrame:
     """Answer test items from the item stream with a supplied backend; restarts resume."""
     from mcqspark.operators import examples as ex
     from mcqspark.streaming import inference as stream_infer
@@ -78,7 +87,8 @@ def stream_inference(spark: SparkSession, folder: str, backend_factory, store: s
     base = scratch_dir(spark, "stream_inference")
     store = store or f"{base}/responses"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    prompts = ex.render_prompts(table_stream(spark, folder, "test_items"), ex.DEFAULT_PROMPT).select("item_id", "prompt")
+    items = table_stream(spark, folder, "test_items", files_per_batch)
+    prompts = ex.render_prompts(items, ex.DEFAULT_PROMPT).select("item_id", "prompt")
     q = stream_infer.start_inference(prompts, backend_factory, store, checkpoint, **kwargs)
     q.awaitTermination()
     return spark.read.parquet(store).drop("batch")
