@@ -15,6 +15,8 @@ def build_session(master: str | None = None, app_name: str = "mcqspark",
 
     Adaptive query execution re-plans joins and coalesces shuffle partitions at runtime, and the
     session time zone is UTC because every timestamp in the tables is UTC wall-clock time.
+    Streaming state (one entry per run and item for the reply upserts) lives in RocksDB, so it
+    can grow past executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,7 +28,9 @@ def build_session(master: str | None = None, app_name: str = "mcqspark",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
