@@ -115,9 +115,15 @@ def split_stratified(df: DataFrame, label: str = "answer", key: str = "row_id",
     ``T = ceil(N * test_size)`` test rows are shared among labels by largest remainder of
     ``count * test_size`` (ties to the earlier label). When some label has fewer than
     ``min_class`` rows, stratification is impossible and the plain split is used instead.
+
+    The per-label counts (one row per label) are computed first and decide between the two
+    plans, so only one seeded rank over the table is ever computed.
     """
     ts = F.lit(test_size).cast("decimal(20,10)")
     per = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
+    smallest = per.agg(F.min("_c")).first()[0]
+    if smallest is None or smallest < min_class:
+        return split_random(df, key, test_size, seed, out)
     quota_exact = F.col("_c").cast("decimal(20,0)") * ts
     allw = Window.partitionBy()
     quotas = (per.withColumn("_base", F.floor(quota_exact))
@@ -128,18 +134,11 @@ def split_stratified(df: DataFrame, label: str = "answer", key: str = "row_id",
                  .withColumn("_ord", F.row_number().over(
                      Window.partitionBy().orderBy(F.desc("_rem"), F.asc(label))))
                  .withColumn("_q", F.col("_base") + F.when(F.col("_ord") <= F.col("_left"), 1).otherwise(0))
-                 .withColumn("_min", F.min("_c").over(allw))
-                 .select(label, "_q", "_min"))
+                 .select(label, "_q"))
     ranked = hash_rank(df, key, seed, by=[label])
-    strat = (ranked.join(F.broadcast(quotas), label)
-                   .withColumn(out, F.when(F.col("_rank") <= F.col("_q"), "test").otherwise("train"))
-                   .drop("_rank", "_n", "_q"))
-    # Fallback: ranks over the whole table, used when the smallest label is too small.
-    plain = hash_rank(strat, key, seed).withColumnRenamed("_rank", "_grank").withColumnRenamed("_n", "_gn")
-    n_test = F.ceil(F.col("_gn").cast("decimal(20,0)") * ts)
-    fallback = F.when(F.col("_grank") <= n_test, "test").otherwise("train")
-    return (plain.withColumn(out, F.when(F.col("_min") < min_class, fallback).otherwise(F.col(out)))
-                 .drop("_min", "_grank", "_gn"))
+    return (ranked.join(F.broadcast(quotas), label)
+                  .withColumn(out, F.when(F.col("_rank") <= F.col("_q"), "test").otherwise("train"))
+                  .drop("_rank", "_n", "_q"))
 
 
 def mix_sources(df: DataFrame, source: str, weights: Mapping[str, float], key: str = "row_id",

@@ -248,3 +248,11 @@ def test_reasoning_set_is_balanced_split_and_expanded(spark, sf_mid, tmp_folder)
     assert set(out["variant"]) >= {"simple"}
     assert out["target_text"].str.endswith("<|im_end|>").all()
     assert out["prompt_text"].str.startswith("<|im_start|>system").all()
+
+
+def test_stratified_split_falls_back_when_a_label_is_too_small(spark):
+    # made-up labels: ten A rows and a single B row, too few to stratify
+    df = spark.createDataFrame([(i, "A") for i in range(1, 11)] + [(11, "B")], "row_id long, answer string")
+    strat = {r["row_id"]: r["split"] for r in sample.split_stratified(df, test_size=0.1).collect()}
+    plain = {r["row_id"]: r["split"] for r in sample.split_random(df, test_size=0.1).collect()}
+    assert strat == plain and sum(v == "test" for v in strat.values()) == 2
