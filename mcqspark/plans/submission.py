@@ -52,12 +52,8 @@ def write_submission_csv(spark: SparkSession, folder: str, run_id: str | None =
     out = run_submission(replies, items, run_id)
     path = scratch_dir(spark, "submission_csv")
     files.write_submission(out.withColumnRenamed("item_id", "id"), path)
-    back = files.read_bank_csv(spark, path)
-    # One file, read by one task in file order; a submission is one row per test item.
-    from pyspark.sql import Window
-    numbered = back.withColumn("_pos", F.monotonically_increasing_id())
-    return numbered.select(F.row_number().over(Window.orderBy("_pos")).cast("bigint").alias("row_no"),
-                           F.col("ID").cast("bigint").alias("id"), F.col("answer"))
+    back = files.read_bank_csv(spark, path, row_index="row_no")
+    return back.select(F.col("row_no").cast("bigint"), F.col("ID").cast("bigint").alias("id"), F.col("answer"))
 
 
 def final_submission_cascade(spark: SparkSession, folder: str) -> DataFrame:

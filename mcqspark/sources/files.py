@@ -13,7 +13,7 @@ import os
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructType
@@ -57,30 +57,55 @@ def write_bank_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bo
     _writer(out, sep, header, mode).csv(path)
 
 
+def with_file_order(df: DataFrame, out: str = "row_idx") -> DataFrame:
+    """Add ``out``: a dense 1-based row number in file order (by file path, then position).
+
+    ``df`` must be a file scan. Each input split (a file, or a block of one) is read by one task
+    as one contiguous run of rows, so ``monotonically_increasing_id`` minus the split's first id
+    is the row's position within the split. A table with one row per split (its first id and row
+    count) turns into split offsets with a running sum; no task sees more than one split's rows.
+    """
+    d = (df.withColumn("_file", F.col("_metadata.file_path"))
+           .withColumn("_block", F.col("_metadata.file_block_start"))
+           .withColumn("_mid", F.monotonically_increasing_id()))
+    splits = d.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    return (d.join(offsets, ["_file", "_block"])
+             .withColumn(out, F.col("_off") + F.col("_mid") - F.col("_first") + 1)
+             .drop("_file", "_block", "_mid", "_first", "_off"))
+
+
 def read_bank_csv(spark: SparkSession, path: str, schema: StructType | None = None,
                   header: bool = True, sep: str = ",", na_words: Sequence[str] = NA_WORDS,
-                  columns: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
+                  columns: Sequence[str] | None = None, partitions: int | None = None,
+                  row_index: str | None = None) -> DataFrame:
     """Read delimited text with quoted line breaks and doubled quotes, all columns as text.
 
     A leading byte-order mark is dropped from the first header name. Empty text and ``na_words``
     become null. With ``schema`` the text columns are cast to its types. Multi-line CSV files are
     not splittable, so the result is repartitioned (``partitions``) for the stages that follow.
+    ``row_index`` names a dense file-order row number to add (see :func:`with_file_order`).
     """
     reader = (spark.read.option("header", header).option("sep", sep).option("multiLine", True)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("encoding", "UTF-8").option("inferSchema", False))
     df = reader.csv(path)
+    if row_index:
+        df = with_file_order(df, row_index)
     renames = {c: c.lstrip(BOM) for c in df.columns if c.startswith(BOM)}
     if renames:
         df = df.withColumnsRenamed(renames)
     if not header and columns:
-        df = df.toDF(*columns)
+        df = df.toDF(*columns, *([row_index] if row_index else []))
     na = list(na_words)
-    df = df.select(*[F.when((F.col(f"`{c}`") == "") | F.col(f"`{c}`").isin(*na), None)
+    df = df.select(*[F.col(c) if c == row_index else
+                     F.when((F.col(f"`{c}`") == "") | F.col(f"`{c}`").isin(*na), None)
                      .otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
     if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = df.select(*([row_index] if row_index else []),
+                       *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if partitions:
         df = df.repartition(partitions)
     return df

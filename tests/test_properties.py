@@ -256,3 +256,21 @@ def test_stratified_split_falls_back_when_a_label_is_too_small(spark):
     strat = {r["row_id"]: r["split"] for r in sample.split_stratified(df, test_size=0.1).collect()}
     plain = {r["row_id"]: r["split"] for r in sample.split_random(df, test_size=0.1).collect()}
     assert strat == plain and sum(v == "test" for v in strat.values()) == 2
+
+
+def test_file_order_index_is_dense_across_split_files(spark, tmp_folder):
+    sizes = [500, 37, 1200]
+    for i, n in enumerate(sizes):
+        with open(os.path.join(tmp_folder, f"f{i}.csv"), "w") as f:
+            f.write("a,b\n")
+            f.writelines(f"{i},{j}\n" for j in range(n))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        df = spark.read.option("header", True).csv(tmp_folder)
+        assert df.rdd.getNumPartitions() > len(sizes)
+        got = [tuple(r) for r in files.with_file_order(df).select("row_idx", "a", "b").orderBy("row_idx").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [(k + 1, str(i), str(j)) for k, (i, j) in enumerate((i, j) for i, n in enumerate(sizes) for j in range(n))]
+    assert got == want
