@@ -124,3 +124,28 @@ def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: s
                .withColumn("attention_mask", F.concat("attention_mask", F.array_repeat(F.lit(0), pad)))
                .withColumn("labels", F.concat("labels", F.array_repeat(F.lit(IGNORE_INDEX), pad)))
                .drop("_len", "_h", "_b", "_off", "_rank", "_max"))
+
+
+def budget_report(lengths: DataFrame, models: DataFrame) -> DataFrame:
+    """Per model: examples, and how many a model's prompt and target token budgets would cut.
+
+    ``lengths`` has one row per example and dialect: ``dialect``, ``prompt_tokens`` and
+    ``target_tokens``. ``models`` is the model catalogue (``model_name``, ``dialect``,
+    ``max_prompt_tokens``, ``max_target_tokens``). The lengths are first counted per (dialect,
+    prompt length, target length), a table bounded by the distinct lengths whatever the number of
+    examples, and only that histogram meets the catalogue.
+    """
+    hist = lengths.groupBy("dialect", "prompt_tokens", "target_tokens").agg(F.count(F.lit(1)).alias("_c"))
+    over_p = F.col("prompt_tokens") > F.col("max_prompt_tokens")
+    over_t = F.col("target_tokens") > F.col("max_target_tokens")
+    counted = (models.select("model_name", "dialect", "max_prompt_tokens", "max_target_tokens")
+                     .join(hist, "dialect", "left")
+                     .groupBy("model_name", "dialect", "max_prompt_tokens", "max_target_tokens")
+                     .agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n_examples"),
+                          F.coalesce(F.sum(F.when(over_p, F.col("_c"))), F.lit(0)).alias("n_prompt_cut"),
+                          F.coalesce(F.sum(F.when(over_t, F.col("_c"))), F.lit(0)).alias("n_target_cut"),
+                          F.coalesce(F.sum(F.when(over_p | over_t, F.col("_c"))), F.lit(0)).alias("n_cut"),
+                          F.max("prompt_tokens").alias("longest_prompt"),
+                          F.max("target_tokens").alias("longest_target")))
+    share = F.try_divide(F.col("n_cut").cast("double"), F.col("n_examples").cast("double"))
+    return counted.withColumn("share_cut", F.coalesce(share, F.lit(0.0)))

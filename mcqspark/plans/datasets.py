@@ -32,6 +32,32 @@ def chat_sft_rows(bank: DataFrame, system: str = ex.DEFAULT_SYSTEM,
     return sample.split_random(rows, "row_id", test_size, seed).select(*CHAT_SET_COLUMNS)
 
 
+def token_budget_report(spark: SparkSession, folder: str, system: str = ex.DEFAULT_SYSTEM,
+                        user_template: str = DEFAULT_USER_TEMPLATE) -> DataFrame:
+    """Per catalogued model: how many cleaned-bank chat examples its token budgets would cut.
+
+    Each cleaned question is rendered in both prompt dialects (ChatML, and plain 'System:/User:/
+    Assistant:' blocks) with its target (the letter, closed by the end marker in ChatML), and
+    measured in code-point tokens, the tokenizer the training-set jobs use by default. A model
+    cuts an example when the prompt or target of its dialect exceeds its budget.
+    """
+    cleaned = clean.clean_bank(read_table(spark, folder, "mcq_bank"))
+    user = ex.fill_template(user_template, {"question": F.col("question"), "options": ex.option_block()})
+    sys_col = F.lit(system)
+    both = F.array(
+        F.struct(F.lit("chatml").alias("dialect"),
+                 F.length(ex.chatml_prompt(sys_col, user)).alias("prompt_tokens"),
+                 F.length(F.concat(F.col("answer"), F.lit(ex.IM_END))).alias("target_tokens")),
+        F.struct(F.lit("plain").alias("dialect"),
+                 F.length(ex.plain_prompt(sys_col, user)).alias("prompt_tokens"),
+                 F.length(F.col("answer")).alias("target_tokens")))
+    lengths = cleaned.select(F.explode(both).alias("_e")).select("_e.*")
+    models = read_table(spark, folder, "models")
+    return tokens.budget_report(lengths, models).select(
+        "model_name", "dialect", "max_prompt_tokens", "max_target_tokens", "n_examples", "n_prompt_cut",
+        "n_target_cut", "n_cut", "share_cut", "longest_prompt", "longest_target")
+
+
 # Written sets are read back with a fixed schema: inferring it would scan all the output again.
 CHAT_SET_SCHEMA = StructType([StructField("row_id", LongType()), StructField("prompt_text", StringType()),
                               StructField("target_text", StringType()), StructField("split", StringType())])
@@ -235,6 +261,29 @@ BUILD_CHAT_SFT_SET_SQL = f"WITH {_CHAT_ROWS_SQL} SELECT row_id, split, prompt_te
 
 WRITE_EXAMPLES_JSONL_SQL = BUILD_CHAT_SFT_SET_SQL
 
+TOKEN_BUDGET_REPORT_SQL = f"""
+WITH c AS ({CLEANED_BANK_SQL}),
+u AS (SELECT answer, question || chr(10) || {options_block_sql()} AS usr FROM c),
+l AS (
+  SELECT 'chatml' AS dialect,
+         length('<|im_start|>system' || chr(10) || '{ex.DEFAULT_SYSTEM}' || '<|im_end|>' || chr(10)
+                || '<|im_start|>user' || chr(10) || usr || '<|im_end|>' || chr(10)
+                || '<|im_start|>assistant' || chr(10)) AS p, length(answer || '<|im_end|>') AS t FROM u
+  UNION ALL
+  SELECT 'plain', length('System: {ex.DEFAULT_SYSTEM}' || chr(10) || chr(10) || 'User: ' || usr
+                         || chr(10) || chr(10) || 'Assistant: '), length(answer) FROM u)
+SELECT m.model_name, m.dialect, m.max_prompt_tokens, m.max_target_tokens,
+       count(l.p) AS n_examples,
+       count(l.p) FILTER (WHERE l.p > m.max_prompt_tokens) AS n_prompt_cut,
+       count(l.p) FILTER (WHERE l.t > m.max_target_tokens) AS n_target_cut,
+       count(l.p) FILTER (WHERE l.p > m.max_prompt_tokens OR l.t > m.max_target_tokens) AS n_cut,
+       coalesce(count(l.p) FILTER (WHERE l.p > m.max_prompt_tokens OR l.t > m.max_target_tokens)
+                / nullif(count(l.p), 0), 0) AS share_cut,
+       max(l.p) AS longest_prompt, max(l.t) AS longest_target
+FROM models m LEFT JOIN l ON l.dialect = m.dialect
+GROUP BY m.model_name, m.dialect, m.max_prompt_tokens, m.max_target_tokens
+"""
+
 
 def _codepoints(text: str, n: int) -> str:
     return f"list_transform(string_split({text}, ''), lambda c: CAST(unicode(c) AS INTEGER))[1:{n}]"
