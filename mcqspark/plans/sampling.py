@@ -50,6 +50,19 @@ def split_stratified(spark: SparkSession, folder: str, test_size: float = 0.1, s
     return sample.split_stratified(b, "answer", "row_id", test_size, seed).select("row_id", "answer", "split")
 
 
+def split_answer_balance(spark: SparkSession, folder: str, test_size: float = 0.1, seed: int = 42) -> DataFrame:
+    """Rows and share of each letter in the train and test parts of the stratified split.
+
+    The check a training set gets before use: the shares should agree between the parts. The
+    split is aggregated per (split, letter), so only a handful of rows meet the split totals.
+    """
+    parts = split_stratified(spark, folder, test_size, seed)
+    counts = parts.groupBy("split", "answer").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("split").agg(F.sum("n").alias("_total"))
+    return (counts.join(totals, "split")
+                  .select("split", "answer", "n", (F.col("n") / F.col("_total")).alias("share")))
+
+
 MIX_WEIGHTS = {"reasoning": 0.7, "direct": 0.2, "held_out": 0.1}
 
 
@@ -121,3 +134,9 @@ q AS (SELECT source, floor(CAST(m AS DECIMAL(20, 0)) * w) AS quota FROM p, m),
 r AS (SELECT row_id, source, row_number() OVER (PARTITION BY source ORDER BY {_H}, row_id) AS rk FROM s)
 SELECT row_id, source FROM r JOIN q USING (source) WHERE rk <= quota
 """
+
+SPLIT_ANSWER_BALANCE_SQL = f"""
+WITH s AS ({SPLIT_STRATIFIED_SQL}),
+c AS (SELECT split, answer, count(*) AS n FROM s GROUP BY split, answer)
+SELECT split, answer, n, n / sum(n) OVER (PARTITION BY split) AS share FROM c
+"""
