@@ -86,7 +86,7 @@ def clean_question_bank(spark: SparkSession, folder: str, out: str | None = None
     """
     raw = bank(spark, folder)
     out = out or scratch_dir(spark, "clean_question_bank")
-    cleaned = clean.clean_bank(raw).select(*BANK_OUTPUT)
+    cleaned = clean.clean_bank(raw.select(*BANK_OUTPUT))
     cleaned.write.mode("overwrite").parquet(f"{out}/bank")
     report = clean.cleaning_report(raw)
     report.write.mode("overwrite").parquet(f"{out}/report")

@@ -25,7 +25,7 @@ def chat_sft_rows(bank: DataFrame, system: str = ex.DEFAULT_SYSTEM,
                   user_template: str = DEFAULT_USER_TEMPLATE, seed: int = 42,
                   test_size: float = 0.05) -> DataFrame:
     """Cleaned bank rows as ChatML prompt/target text with a seeded train/test split by question."""
-    cleaned = clean.clean_bank(bank)
+    cleaned = clean.clean_bank(bank.select("row_id", *clean.CONTENT_FIELDS))
     user = ex.fill_template(user_template, {"question": F.col("question"), "options": ex.option_block()})
     rows = cleaned.select("row_id", ex.chatml_prompt(F.lit(system), user).alias("prompt_text"),
                           F.concat(F.col("answer"), F.lit(ex.IM_END)).alias("target_text"))
@@ -41,7 +41,7 @@ def token_budget_report(spark: SparkSession, folder: str, system: str = ex.DEFAU
     measured in code-point tokens, the tokenizer the training-set jobs use by default. A model
     cuts an example when the prompt or target of its dialect exceeds its budget.
     """
-    cleaned = clean.clean_bank(read_table(spark, folder, "mcq_bank"))
+    cleaned = clean.clean_bank(read_table(spark, folder, "mcq_bank").select("row_id", *clean.CONTENT_FIELDS))
     user = ex.fill_template(user_template, {"question": F.col("question"), "options": ex.option_block()})
     sys_col = F.lit(system)
     both = F.array(
