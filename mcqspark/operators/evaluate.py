@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mcqspark.functions.extract import extract_letter, letter_from_text, profile_text
+from mcqspark.functions.extract import letter_from_text, profile_text
 from mcqspark.functions.letters import LETTERS, first_letter
 from mcqspark.functions.text import cut, empty_if_null, strip_ws
 from mcqspark.operators.common import null_safe_join, safe_ratio
