@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mcqspark.functions.extract import letter_from_text, profile_text
@@ -259,6 +259,35 @@ def run_progress(replies: DataFrame) -> DataFrame:
             .select("run_id", "hour", "n_done", "cum_done", "total", "pct", "rate", "eta_seconds"))
 
 
+def _micros(ts: str) -> Column:
+    return F.unix_micros(F.col(ts).cast("timestamp"))
+
+
+def run_latency(replies: DataFrame, by: Sequence[str] = ("run_id", "model"),
+                quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
+    """Per run and model: replies, failed calls, call latency (mean and quantiles) and throughput.
+
+    Latency is ``finished_at - started_at`` in seconds. Quantiles are ``percentile_approx`` with
+    ``accuracy`` (rank error at most n / accuracy): a bounded sketch per group, merged map-side,
+    where exact quantiles would hold all of a group's latencies in one task. Throughput is replies
+    per second over the run's span, first start to last finish.
+    """
+    by = list(by)
+    lat = (_micros("finished_at") - _micros("started_at")) / F.lit(1e6)
+    qs = F.percentile_approx(lat, list(quantiles), accuracy)
+    agg = (replies.groupBy(*by)
+                  .agg(F.count(F.lit(1)).alias("n_replies"),
+                       F.count_if(F.col("error").isNotNull()).alias("n_errors"),
+                       F.avg(lat).alias("mean_latency_s"), qs.alias("_q"),
+                       ((F.max(_micros("finished_at")) - F.min(_micros("started_at"))) / F.lit(1e6))
+                       .alias("span_s")))
+    names = [f"p{round(q * 100):02d}_latency_s" for q in quantiles]
+    return agg.select(*by, "n_replies", "n_errors",
+                      safe_ratio(F.col("n_errors"), F.col("n_replies")).alias("error_rate"),
+                      "mean_latency_s", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "span_s",
+                      safe_ratio(F.col("n_replies"), F.col("span_s"), None).alias("replies_per_s"))
+
+
 def best_checkpoints(log: DataFrame, metric: str = "accuracy", maximize: bool = True) -> DataFrame:
     """Mark evaluations that strictly beat every earlier one in their run, and the run's best step.
 

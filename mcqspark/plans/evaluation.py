@@ -121,6 +121,12 @@ def run_progress(spark: SparkSession, folder: str) -> DataFrame:
     return ev.run_progress(replies)
 
 
+def run_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and model: replies, failed calls, latency mean and quantiles, replies per second."""
+    (replies,) = _tables(spark, folder, "replies")
+    return ev.run_latency(replies)
+
+
 def best_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluations that beat every earlier one in their training run, and each run's best step."""
     (log,) = _tables(spark, folder, "eval_log")

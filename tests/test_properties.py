@@ -274,3 +274,25 @@ def test_file_order_index_is_dense_across_split_files(spark, tmp_folder):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = [(k + 1, str(i), str(j)) for k, (i, j) in enumerate((i, j) for i, n in enumerate(sizes) for j in range(n))]
     assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_run_latency_matches_exact_statistics(spark, folder_name):
+    import math
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    r = read_table(spark, folder, "replies").toPandas()
+    r["lat"] = (r["finished_at"] - r["started_at"]).dt.total_seconds()
+    got = {(row["run_id"], row["model"]): row for row in evaluation.run_latency(spark, folder).collect()}
+    groups = r.groupby(["run_id", "model"], dropna=False)
+    assert len(got) == groups.ngroups
+    for (run, model), g in groups:
+        row = got[(run, None if pd.isna(model) else model)]
+        lat = sorted(g["lat"].dropna())
+        assert row["n_replies"] == len(g) and row["n_errors"] == g["error"].notna().sum()
+        assert math.isclose(row["mean_latency_s"], sum(lat) / len(lat), rel_tol=1e-9)
+        for q, name in [(0.5, "p50_latency_s"), (0.9, "p90_latency_s"), (0.99, "p99_latency_s")]:
+            # the value sits within the sketch's rank error (n / 10000, at least one) of rank q * n
+            k = math.ceil(q * len(lat))
+            assert lat[max(k - 2, 0)] <= row[name] <= lat[min(k, len(lat) - 1)]
+        span = (g["finished_at"].max() - g["started_at"].min()).total_seconds()
+        assert math.isclose(row["span_s"], span, rel_tol=1e-9)
