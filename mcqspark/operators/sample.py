@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from mcqspark.functions.hashing import hash_bucket, seeded_hash
 
 DEFAULT_SEED = 42
-DEFAULT_BUCKET_BITS = 12
+# 2^16 buckets: at 10^11 rows a (group, bucket) window sorts about 1.5 million rows, while the
+# broadcast offsets table stays at groups x 65,536 rows (a few MB for four answer letters).
+DEFAULT_BUCKET_BITS = 16
 
 
 def hash_rank(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED, by: Sequence[str] = (),
