@@ -92,7 +92,7 @@ def tokenize_pairs(df: DataFrame, tokenizer_factory: Callable[[], object] = Code
 
 
 def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: str = "row_id",
-                   seed=42, bits: int = 8, pad_id: int = 0) -> DataFrame:
+                   seed=42, bits: int = 12, pad_id: int = 0) -> DataFrame:
     """Group examples of similar length into batches of ``batch_size`` and right-pad each batch to
     its longest member rounded up to ``multiple``.
 
@@ -101,9 +101,13 @@ def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: s
     bucket's offset, so no task has to sort the whole table, and a length shared by a third of the
     rows is still spread over 2^bits buckets.
 
-    The input is read three times (bucket counts, ranks, batch maxima) and usually comes out of a
-    tokenizer UDF, so it is written once below the shared checkpoint folder first; the UDF then
-    runs once per example.
+    A batch's longest member is its last one, since ranks follow length. That is the row's own
+    length unless a longer length starts inside the batch, so the batch maxima come from a table
+    with one row per distinct length (the batch where each length starts), which is bounded by
+    the token budgets and broadcast, instead of an aggregation over all examples joined back.
+
+    The input is read twice (bucket counts, ranks) and usually comes out of a tokenizer UDF, so it
+    is written once below the shared checkpoint folder first; the UDF then runs once per example.
     """
     df = materialize(df, "length_batches")
     d = (df.withColumn("_len", F.size("input_ids"))
@@ -112,18 +116,21 @@ def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: s
     counts = d.groupBy("_len", "_b").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_len", "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    starts = (offsets.groupBy("_len").agg(F.min("_off").alias("_start"))
+                     .select(F.floor(F.col("_start") / batch_size).cast("bigint").alias("batch_no"), "_len")
+                     .groupBy("batch_no").agg(F.max("_len").alias("_starting")))
     local = Window.partitionBy("_len", "_b").orderBy("_h", key)
-    ranked = (d.join(F.broadcast(offsets), ["_len", "_b"])
+    ranked = (d.join(offsets, ["_len", "_b"])
                 .withColumn("_rank", F.col("_off") + F.row_number().over(local) - 1)
                 .withColumn("batch_no", F.floor(F.col("_rank") / batch_size).cast("bigint")))
-    longest = ranked.groupBy("batch_no").agg(F.max("_len").alias("_max"))
-    padded_len = (F.ceil(F.col("_max") / multiple) * multiple).cast("int")
-    out = ranked.join(longest, "batch_no").withColumn("padded_len", padded_len)
+    longest = F.greatest(F.col("_len"), F.coalesce(F.col("_starting"), F.col("_len")))
+    padded_len = (F.ceil(longest / multiple) * multiple).cast("int")
+    out = ranked.join(F.broadcast(starts), "batch_no", "left").withColumn("padded_len", padded_len)
     pad = F.col("padded_len") - F.col("_len")
     return (out.withColumn("input_ids", F.concat("input_ids", F.array_repeat(F.lit(pad_id), pad)))
                .withColumn("attention_mask", F.concat("attention_mask", F.array_repeat(F.lit(0), pad)))
                .withColumn("labels", F.concat("labels", F.array_repeat(F.lit(IGNORE_INDEX), pad)))
-               .drop("_len", "_h", "_b", "_off", "_rank", "_max"))
+               .drop("_len", "_h", "_b", "_off", "_rank", "_starting"))
 
 
 def budget_report(lengths: DataFrame, models: DataFrame) -> DataFrame:

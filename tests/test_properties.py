@@ -169,6 +169,18 @@ def test_length_batches_invariants(spark, sf_small):
     assert tokens.IGNORE_INDEX == -100
 
 
+@pytest.mark.parametrize("batch_size", [3, 5, 13])
+def test_length_batches_pad_to_each_batch_longest(spark, sf_mid, batch_size):
+    toks = datasets.tokenize_examples(spark, sf_mid)
+    out = tokens.length_batches(toks, batch_size).select(
+        "row_id", "batch_no", "padded_len", F.size("input_ids").alias("n")).toPandas()
+    m = out.merge(toks.select("row_id", F.size("input_ids").alias("l")).toPandas(), on="row_id")
+    longest = m.groupby("batch_no")["l"].transform("max")
+    assert (m["padded_len"] == -(-longest // 8) * 8).all() and (m["n"] == m["padded_len"]).all()
+    sizes = m.groupby("batch_no").size().sort_index()
+    assert list(sizes.index) == list(range(len(sizes))) and (sizes.iloc[:-1] == batch_size).all()
+
+
 def test_clean_job_fails_after_writing(spark, sf_mid, tmp_folder):
     out = os.path.join(tmp_folder, "clean")
     with pytest.raises(RuntimeError):
