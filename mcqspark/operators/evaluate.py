@@ -238,6 +238,24 @@ def tag_cooccurrence(tags: DataFrame) -> DataFrame:
             .select("tag_a", "tag_b", "n_replies", safe_ratio(F.col("n_replies"), F.col("_r")).alias("share")))
 
 
+def tag_rates_by_run(tags: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per run and review tag: replies carrying the tag, and their share of the run's replies and of
+    its reviewed (tagged) replies. Tags are normalised as in :func:`tag_cooccurrence`.
+
+    Tags meet replies on reply_id (one row per tagged reply and tag); run totals are aggregates of
+    their own, so no run is paired with its whole reply list.
+    """
+    t = tags.select("reply_id", F.lower(strip_ws("tag")).alias("tag")).distinct()
+    tagged = t.join(replies.select("reply_id", "run_id"), "reply_id")
+    per_tag = tagged.groupBy("run_id", "tag").agg(F.count(F.lit(1)).alias("n_tagged"))
+    reviewed = tagged.groupBy("run_id").agg(F.countDistinct("reply_id").alias("n_reviewed"))
+    totals = replies.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_replies"))
+    return (per_tag.join(reviewed, "run_id").join(totals, "run_id")
+                   .select("run_id", "tag", "n_tagged", "n_reviewed", "n_replies",
+                           safe_ratio(F.col("n_tagged"), F.col("n_replies")).alias("share_of_replies"),
+                           safe_ratio(F.col("n_tagged"), F.col("n_reviewed")).alias("share_of_reviewed")))
+
+
 def run_progress(replies: DataFrame) -> DataFrame:
     """Per run and hour: units finished, running total, percent done, rate and time left."""
     units = (replies.groupBy("run_id", "item_id", "sample_no")

@@ -115,6 +115,12 @@ def error_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return ev.tag_cooccurrence(tags)
 
 
+def tag_rates_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and review tag: tagged replies and their share of the run's replies and reviews."""
+    tags, replies = _tables(spark, folder, "review_tags", "replies")
+    return ev.tag_rates_by_run(tags, replies)
+
+
 def run_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and hour: finished units, running total, percent, rate and estimated time left."""
     (replies,) = _tables(spark, folder, "replies")
@@ -309,6 +315,18 @@ SELECT tag_a, tag_b, n_replies, n_replies / (SELECT r FROM n) AS share
 FROM (SELECT * FROM singles UNION ALL SELECT * FROM pairs)
 """
 
+TAG_RATES_BY_RUN_SQL = f"""
+WITH t AS (SELECT DISTINCT reply_id, lower({strip_sql("tag")}) AS tag FROM review_tags),
+j AS (SELECT r.run_id, t.reply_id, t.tag FROM t JOIN replies r USING (reply_id)),
+per AS (SELECT run_id, tag, count(*) AS n_tagged FROM j GROUP BY run_id, tag),
+rev AS (SELECT run_id, count(DISTINCT reply_id) AS n_reviewed FROM j GROUP BY run_id),
+tot AS (SELECT run_id, count(*) AS n_replies FROM replies GROUP BY run_id)
+SELECT run_id, tag, n_tagged, n_reviewed, n_replies,
+       coalesce(n_tagged / nullif(n_replies, 0), 0) AS share_of_replies,
+       coalesce(n_tagged / nullif(n_reviewed, 0), 0) AS share_of_reviewed
+FROM per JOIN rev USING (run_id) JOIN tot USING (run_id)
+"""
+
 RUN_PROGRESS_SQL = """
 WITH units AS (
   SELECT run_id, item_id, sample_no, min(finished_at) FILTER (WHERE error IS NULL) AS done_at
