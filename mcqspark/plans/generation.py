@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mcqspark.operators import generate as gen
-from mcqspark.session import scratch_dir
+from mcqspark.session import materialize, scratch_dir
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def generated_rows(replies: DataFrame) -> DataFrame:
 
 def generate_question_bank(spark: SparkSession, folder: str, bank_path: str | None = None) -> DataFrame:
     """Valid generated questions, appended to the bank CSV without a header."""
-    rows = generated_rows(read_table(spark, folder, "gen_replies"))
+    rows = materialize(generated_rows(read_table(spark, folder, "gen_replies")), "generated_rows")
     path = bank_path or scratch_dir(spark, "generated_bank")
     files.write_bank_csv(rows.drop("call_id", "item_no"), path, mode="append", header=False)
     return rows

@@ -9,7 +9,7 @@ from mcqspark.functions.extract import PROFILE_DEFAULTS
 from mcqspark.operators import evaluate as ev
 from mcqspark.operators import submission as sub
 from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL
-from mcqspark.session import scratch_dir
+from mcqspark.session import materialize, scratch_dir
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def validation_submission(spark: SparkSession, folder: str, run_id: str | None =
     replies = read_table(spark, folder, "replies")
     items = read_table(spark, folder, "test_items")
     run_id = run_id or first_run(replies)
-    out = run_submission(replies, items, run_id)
+    out = materialize(run_submission(replies, items, run_id), "validation_submission_rows")
     path = scratch_dir(spark, "validation_submission")
     files.write_submission(out.withColumnRenamed("item_id", "id"), path)
     return out.orderBy("item_id")
@@ -74,6 +74,9 @@ def final_submission_cascade(spark: SparkSession, folder: str) -> DataFrame:
            .select("run_id", "item_id", F.coalesce("submitted", F.lit("X")).alias("answer"),
                    F.coalesce("rule", F.lit("NO_REPLY")).alias("rule"),
                    F.col("submitted").isNull().alias("filled")))
+    # Written once: the per-run CSVs and the returned table read it instead of re-running the
+    # extraction over every reply.
+    out = materialize(out, "final_submission_rows")
     path = scratch_dir(spark, "final_submission")
     (out.repartition("run_id").sortWithinPartitions("run_id", "item_id")
         .select("run_id", F.col("item_id").alias("ID"), F.col("answer"))
@@ -152,7 +155,7 @@ def write_details_audit(spark: SparkSession, folder: str, run_id: str | None = N
     items = read_table(spark, folder, "test_items")
     run_id = run_id or first_run(replies)
     labelled = ev.labelled_items(key, items, ["question"])
-    out = ev.details(replies, labelled, run_id)
+    out = materialize(ev.details(replies, labelled, run_id), "details_rows")
     files.write_details(out, scratch_dir(spark, "details_audit"), bom=True)
     return out
 
