@@ -308,3 +308,40 @@ def test_run_latency_matches_exact_statistics(spark, folder_name):
             assert lat[max(k - 2, 0)] <= row[name] <= lat[min(k, len(lat) - 1)]
         span = (g["finished_at"].max() - g["started_at"].min()).total_seconds()
         assert math.isclose(row["span_s"], span, rel_tol=1e-9)
+
+
+def _shingle_set(text, n=3):
+    return {text} if len(text) < n else {text[i:i + n] for i in range(len(text) - n + 1)}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_similarity_join_matches_brute_force_on_edited_copies(spark, threshold):
+    import random
+    rng = random.Random(11)
+    # made-up texts: edited copies of a few random strings, so many pairs sit near the threshold
+    bases = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(4, 50))) for _ in range(20)]
+    texts = {}
+    while len(texts) < 300:
+        s = list(rng.choice(bases))
+        for _ in range(rng.randint(0, 4)):
+            pos = rng.randrange(len(s) + 1)
+            if rng.random() < 0.5:
+                s.insert(pos, rng.choice("abcdefgh"))
+            elif s:
+                s.pop(min(pos, len(s) - 1))
+        texts.setdefault("".join(s), len(texts) + 1)
+    rows = [(k, t, rng.choice([None, 0.5, 0.9])) for t, k in texts.items()]
+
+    def rank(q, k):
+        return (q is None, -(q or 0.0), k)
+
+    want = set()
+    for ka, qa, xa in rows:
+        for kb, qb, xb in rows:
+            a, b = _shingle_set(qa), _shingle_set(qb)
+            if rank(xa, ka) < rank(xb, kb) and len(a & b) / len(a | b) >= threshold:
+                want.add((ka, kb))
+    df = spark.createDataFrame(rows, "row_id long, question string, quality double").withColumn(
+        "_stripped", F.col("question"))
+    got = {(r["better"], r["worse"]) for r in dedup.near_duplicate_pairs(df, threshold).collect()}
+    assert got == want and len(want) > 100
