@@ -5,9 +5,9 @@ All of these rest on one primitive, :func:`hash_rank`: every row gets an exact 1
 
 How the rank is distributed: rows are bucketed by the top bits of their hash. A grouped count per
 (group, bucket) is tiny (groups x 2^bits rows); a window over that small table turns the counts
-into each bucket's starting offset. The offsets are joined back (broadcast, because their size is
-bounded by groups x buckets), and a ``row_number`` inside each (group, bucket) adds the local
-position. Buckets are ranges of a uniform hash, so they are balanced even when one group holds a
+into each bucket's starting offset. The offsets are joined back (broadcast when ranking the
+whole table, as the table then has at most one row per bucket; otherwise on the same key the rank
+window uses), and a ``row_number`` inside each (group, bucket) adds the local position. Buckets are ranges of a uniform hash, so they are balanced even when one group holds a
 third of the table; no task ever sees more than ~1/2^bits of a group.
 """
 
@@ -27,11 +27,14 @@ DEFAULT_BUCKET_BITS = 16
 
 
 def hash_rank(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED, by: Sequence[str] = (),
-              bits: int = DEFAULT_BUCKET_BITS, bounded_groups: bool = True) -> DataFrame:
+              bits: int = DEFAULT_BUCKET_BITS, bounded_groups: bool = False) -> DataFrame:
     """Add ``_rank`` (1..n within each group of ``by``, ordered by seeded hash then key) and ``_n``.
 
-    ``bounded_groups`` says the number of distinct ``by`` values is small (labels, sources), so
-    the offsets table can be broadcast; otherwise it is joined normally and AQE decides.
+    The offsets table has one row per (group, bucket). Without ``by`` its size is at most 2^bits
+    rows, so it is broadcast. With ``by`` it is broadcast only when the caller vouches that the
+    groups are few (``bounded_groups``); otherwise it is joined on (group, bucket), the same key
+    the rank window partitions on, so the rows are shuffled once either way and AQE still turns
+    the join into a broadcast when the table proves small at run time.
     """
     d, offsets = _bucket_offsets(df, key, seed, list(by), bits)
     return _ranked(d, offsets, key, list(by), bounded_groups)
@@ -55,7 +58,7 @@ def _bucket_offsets(df: DataFrame, key: str, seed, by: list[str], bits: int) ->
 
 
 def _ranked(d: DataFrame, offsets: DataFrame, key: str, by: list[str], bounded_groups: bool) -> DataFrame:
-    if bounded_groups:
+    if bounded_groups or not by:
         offsets = F.broadcast(offsets)
     joined = d.join(offsets, by + ["_b"])
     local = Window.partitionBy(*by, "_b").orderBy("_h", key)
@@ -104,7 +107,7 @@ def balance_classes(df: DataFrame, label: str = "answer", key: str = "row_id",
     """
     d, offsets = _bucket_offsets(df, key, seed, [label], DEFAULT_BUCKET_BITS)
     smallest = offsets.agg(F.min("_n").alias("_m"))
-    return (_ranked(d, offsets, key, [label], True).crossJoin(F.broadcast(smallest))
+    return (_ranked(d, offsets, key, [label], False).crossJoin(F.broadcast(smallest))
                   .filter(F.col("_rank") <= F.col("_m"))
                   .drop("_rank", "_n", "_m"))
 
