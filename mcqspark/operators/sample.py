@@ -25,6 +25,10 @@ DEFAULT_SEED = 42
 # broadcast offsets table stays at groups x 65,536 rows (a few MB for four answer letters).
 DEFAULT_BUCKET_BITS = 16
 
+# Label counts up to which per-label tables (quotas, and rank offsets of labels x 2^16 buckets
+# when bounded) are broadcast; the label count is measured before the plan is chosen.
+MAX_BROADCAST_LABELS = 16
+
 
 def hash_rank(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED, by: Sequence[str] = (),
               bits: int = DEFAULT_BUCKET_BITS, bounded_groups: bool = False) -> DataFrame:
@@ -126,7 +130,7 @@ def split_stratified(df: DataFrame, label: str = "answer", key: str = "row_id",
     """
     ts = F.lit(test_size).cast("decimal(20,10)")
     per = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
-    smallest = per.agg(F.min("_c")).first()[0]
+    smallest, n_labels = per.agg(F.min("_c"), F.count(F.lit(1))).first()
     if smallest is None or smallest < min_class:
         return split_random(df, key, test_size, seed, out)
     quota_exact = F.col("_c").cast("decimal(20,0)") * ts
@@ -140,8 +144,9 @@ def split_stratified(df: DataFrame, label: str = "answer", key: str = "row_id",
                      Window.partitionBy().orderBy(F.desc("_rem"), F.asc(label))))
                  .withColumn("_q", F.col("_base") + F.when(F.col("_ord") <= F.col("_left"), 1).otherwise(0))
                  .select(label, "_q"))
-    ranked = hash_rank(df, key, seed, by=[label])
-    return (ranked.join(F.broadcast(quotas), label)
+    few = n_labels <= MAX_BROADCAST_LABELS
+    ranked = hash_rank(df, key, seed, by=[label], bounded_groups=few)
+    return (ranked.join(F.broadcast(quotas) if few else quotas, label)
                   .withColumn(out, F.when(F.col("_rank") <= F.col("_q"), "test").otherwise("train"))
                   .drop("_rank", "_n", "_q"))
 
