@@ -21,6 +21,10 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[s
     """
     keys = list(keys)
     carry = [c for c in (carry if carry is not None else df.columns) if c not in keys and c != order]
+    if not carry:
+        # Nothing to carry: a plain min has a fixed-width buffer, so Spark hash-aggregates it.
+        aggs = [F.min(order).alias(order)] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
+        return df.groupBy(*keys).agg(*aggs).select(*keys, order, *([count_as] if count_as else []))
     packed = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in carry])
     aggs = [F.min(packed).alias("_first")]
     if count_as:
