@@ -56,9 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="mcqspark-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    # The setting itself cannot change on a running session; registering the folder as the
+    # context's checkpoint folder makes later calls find it.
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

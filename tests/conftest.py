@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from mcqspark.session import build_session
+from mcqspark.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
@@ -17,10 +17,7 @@ def data_root() -> str:
 def spark():
     s = build_session("local[4]", app_name="mcqspark-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="mcqspark-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    ensure_checkpoint_dir(s)
     yield s
 
 
