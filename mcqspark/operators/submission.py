@@ -112,6 +112,39 @@ def checkpoint_as_submission(checkpoints: DataFrame) -> DataFrame:
         "run_id", "position", "id", "answer")
 
 
+ITEM_REF_TEXT = r"^[+-]?[0-9]+(\.0)?$"
+
+
+def checkpoint_audit(checkpoints: DataFrame, items: DataFrame) -> DataFrame:
+    """Per run: the health of its resumable-inference checkpoint before it is merged or submitted.
+
+    Rows, distinct item refs, refs saved more than once, refs saved with different answers,
+    refs that name no test item (not an integer, optionally with '.0', or not in ``items``),
+    rows whose answer is not a letter A-D (placeholders), and test items with no row yet. Counts
+    per (run, ref) are aggregated first, so a run's rows never meet in one task.
+    """
+    ck = checkpoints.withColumn(
+        "_item", F.when(F.col("item_ref").rlike(ITEM_REF_TEXT),
+                        F.regexp_replace("item_ref", r"\.0$", "").cast("bigint")))
+    per_ref = (ck.groupBy("run_id", "item_ref", "_item")
+                 .agg(F.count(F.lit(1)).alias("_rows"), F.countDistinct("answer").alias("_answers"),
+                      F.count_if(~is_letter("answer")).alias("_placeholders")))
+    known = items.select(F.col("item_id").alias("_item")).distinct().withColumn("_known", F.lit(True))
+    refs = per_ref.join(known, "_item", "left")
+    per_run = (refs.groupBy("run_id")
+                   .agg(F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_refs"),
+                        F.count_if(F.col("_rows") > 1).alias("n_repeated_refs"),
+                        F.count_if(F.col("_answers") > 1).alias("n_conflicting_refs"),
+                        F.count_if(F.col("_known").isNull()).alias("n_unknown_refs"),
+                        F.sum("_placeholders").alias("n_placeholder_rows"),
+                        F.countDistinct(F.when(F.col("_known"), F.col("_item"))).alias("_covered")))
+    n_items = items.agg(F.countDistinct("item_id").alias("_n_items"))
+    return per_run.crossJoin(n_items).select(
+        "run_id", F.col("n_rows").cast("bigint"), "n_refs", "n_repeated_refs", "n_conflicting_refs",
+        "n_unknown_refs", F.col("n_placeholder_rows").cast("bigint"),
+        (F.col("_n_items") - F.col("_covered")).alias("n_missing_items"))
+
+
 def first_letter_answers(preds: DataFrame, default: str | None) -> DataFrame:
     out = preds.withColumn("predicted", first_letter("response"))
     if default is not None:
@@ -121,4 +154,4 @@ def first_letter_answers(preds: DataFrame, default: str | None) -> DataFrame:
 
 __all__ = ["LETTERS", "latest_per_ref", "checkpoint_predictions", "complete_submission",
            "default_invalid", "constant_baseline", "pending_items", "submission_checks",
-           "checkpoint_as_submission", "first_letter_answers"]
+           "checkpoint_as_submission", "first_letter_answers", "checkpoint_audit"]

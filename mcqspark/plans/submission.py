@@ -111,6 +111,13 @@ def validate_submission(spark: SparkSession, folder: str) -> DataFrame:
     return sub.submission_checks(sub.checkpoint_as_submission(ck))
 
 
+def checkpoint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: checkpoint rows, repeated, conflicting and unknown refs, placeholders, missing items."""
+    ck = read_table(spark, folder, "checkpoints")
+    items = read_table(spark, folder, "test_items")
+    return sub.checkpoint_audit(ck, items)
+
+
 def resume_pending_items(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Test items a run still has to answer: those whose ID is not in its checkpoint."""
     ck = read_table(spark, folder, "checkpoints")
@@ -226,6 +233,30 @@ SELECT a.run_id, n_rows, n_bad_answer, CAST(coalesce(breaks, 0) AS BIGINT) AS n_
 FROM a LEFT JOIN b USING (run_id)
 """
 
+CHECKPOINT_AUDIT_SQL = r"""
+WITH ck AS (
+  SELECT *, CASE WHEN regexp_matches(item_ref, '^[+-]?[0-9]+(\.0)?$')
+                 THEN CAST(regexp_replace(item_ref, '\.0$', '') AS BIGINT) END AS item
+  FROM checkpoints),
+per_ref AS (
+  SELECT run_id, item_ref, item, count(*) AS n, count(DISTINCT answer) AS answers,
+         count(*) FILTER (WHERE answer IS NULL OR answer NOT IN ('A', 'B', 'C', 'D')) AS placeholders
+  FROM ck GROUP BY run_id, item_ref, item),
+refs AS (
+  SELECT p.*, t.item_id IS NOT NULL AS known
+  FROM per_ref p LEFT JOIN (SELECT DISTINCT item_id FROM test_items) t ON t.item_id = p.item),
+per_run AS (
+  SELECT run_id, sum(n) AS n_rows, count(*) AS n_refs, count(*) FILTER (WHERE n > 1) AS n_repeated_refs,
+         count(*) FILTER (WHERE answers > 1) AS n_conflicting_refs,
+         count(*) FILTER (WHERE NOT known) AS n_unknown_refs, sum(placeholders) AS n_placeholder_rows,
+         count(DISTINCT CASE WHEN known THEN item END) AS covered
+  FROM refs GROUP BY run_id)
+SELECT run_id, CAST(n_rows AS BIGINT) AS n_rows, n_refs, n_repeated_refs, n_conflicting_refs, n_unknown_refs,
+       CAST(n_placeholder_rows AS BIGINT) AS n_placeholder_rows,
+       (SELECT count(DISTINCT item_id) FROM test_items) - covered AS n_missing_items
+FROM per_run
+"""
+
 RESUME_PENDING_ITEMS_SQL = f"""
 SELECT item_id, question, option_a, option_b, option_c, option_d FROM test_items t
 WHERE NOT EXISTS (SELECT 1 FROM checkpoints c WHERE c.run_id = {_RUN_OF_CHECKPOINTS}
