@@ -126,7 +126,9 @@ def checkpoint_audit(checkpoints: DataFrame, items: DataFrame) -> DataFrame:
     ck = checkpoints.withColumn(
         "_item", F.when(F.col("item_ref").rlike(ITEM_REF_TEXT),
                         F.regexp_replace("item_ref", r"\.0$", "").cast("bigint")))
-    per_ref = (ck.groupBy("run_id", "item_ref", "_item")
+    # A ref is the item it names ('100001' and '100001.0' are one), or its text when it names none.
+    ck = ck.withColumn("_ref", F.coalesce(F.col("_item").cast("string"), F.col("item_ref")))
+    per_ref = (ck.groupBy("run_id", "_ref", "_item")
                  .agg(F.count(F.lit(1)).alias("_rows"), F.countDistinct("answer").alias("_answers"),
                       F.count_if(~is_letter("answer")).alias("_placeholders")))
     known = items.select(F.col("item_id").alias("_item")).distinct().withColumn("_known", F.lit(True))

@@ -239,9 +239,10 @@ WITH ck AS (
                  THEN CAST(regexp_replace(item_ref, '\.0$', '') AS BIGINT) END AS item
   FROM checkpoints),
 per_ref AS (
-  SELECT run_id, item_ref, item, count(*) AS n, count(DISTINCT answer) AS answers,
+  SELECT run_id, coalesce(CAST(item AS VARCHAR), item_ref) AS ref, item, count(*) AS n,
+         count(DISTINCT answer) AS answers,
          count(*) FILTER (WHERE answer IS NULL OR answer NOT IN ('A', 'B', 'C', 'D')) AS placeholders
-  FROM ck GROUP BY run_id, item_ref, item),
+  FROM ck GROUP BY run_id, coalesce(CAST(item AS VARCHAR), item_ref), item),
 refs AS (
   SELECT p.*, t.item_id IS NOT NULL AS known
   FROM per_ref p LEFT JOIN (SELECT DISTINCT item_id FROM test_items) t ON t.item_id = p.item),
