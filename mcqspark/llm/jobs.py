@@ -3,11 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mcqspark.llm import near_dedup
+from mcqspark.llm import near_dedup, quality, sharding, source_mix, url_filter
 from mcqspark.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its shingle set's size and the group of texts it repeats, by three-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its word counts, the verdict of the base rules and the final one."""
+    rated = quality.rate_quality(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                 read_table(spark, folder, "labels"))
+    return rated.select("doc_id", *quality.COUNTS, "base_failed", "kept", "ratio")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its shard out of eight of nearly equal size and its place there."""
+    placed = sharding.assign_shards(read_table(spark, folder, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words that a mix of all sources by weights 3, 1, 2 takes of it."""
+    mixed = source_mix.mix_sizes(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, max_epochs=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+#: Hosts and paths whose pages are wanted or not.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the URL rule that fits it and whether the page is allowed or blocked."""
+    pages = read_table(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, url_filter.html_links(pages))
