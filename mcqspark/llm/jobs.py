@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mcqspark.llm import near_dedup, quality, sharding, source_mix, url_filter
+from mcqspark.llm import (language_id, near_dedup, quality, sharding, source_mix, token_counts, token_store,
+                          url_filter)
+from mcqspark.session import scratch_dir
 from mcqspark.sources.tables import read_table
 
 
@@ -44,3 +48,29 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(pages, rules, url_filter.html_links(pages))
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to searchable binary files; per document, what they hold."""
+    out = scratch_dir(spark, "token_files")
+    token_store.write_token_files(read_table(spark, folder, "documents"), tokenizer_path(), out)
+    return token_store.read_token_files(spark, out)
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its bytes and tokens, and whether it is longer than 512 tokens."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_path(), limit=512)
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language as learned from two thirds of the documents; the rest is held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    trees = language_id.learn_languages(docs.where(~held_out))
+    named = language_id.identify_languages(docs.select("doc_id", "text"), trees)
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
