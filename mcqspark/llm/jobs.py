@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mcqspark.llm import (language_id, near_dedup, quality, sharding, source_mix, token_counts, token_store,
+from mcqspark.llm import (chat_format, decontaminate, language_id, near_dedup, quality, sharding, source_mix, token_counts, token_store,
                           url_filter)
 from mcqspark.session import scratch_dir
 from mcqspark.sources.tables import read_table
@@ -74,3 +74,16 @@ def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     trees = language_id.learn_languages(docs.where(~held_out))
     named = language_id.identify_languages(docs.select("doc_id", "text"), trees)
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that repeats a benchmark item's text, with the item and the edits between them."""
+    marked = decontaminate.mark_benchmark_passages(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                                   read_table(spark, folder, "benchmark"))
+    return marked.select("doc_id", F.explode("leaked").alias("leak")).select("doc_id", "leak.*")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations and read them back: per conversation, its turns' and its loss texts' digests."""
+    template = chat_format.MarkedTurns()
+    return chat_format.digest_chats(chat_format.format_chats(turns, template), template)

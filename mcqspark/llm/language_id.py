@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from mcqspark.llm.pieces import PieceTable
 from mcqspark.llm.texts import slices
@@ -161,9 +162,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast((trees.languages, trees.keys, trees.bits, trees.escape))
     docs = docs.drop("lang_pred", "score")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    named = docs.mapInArrow(lambda batches: _identify(batches, ContextTrees(*model.value)),
-                            f"{columns}, lang_pred string, score double")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    named = docs.mapInArrow(lambda batches: _identify(batches, ContextTrees(*model.value)), schema)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.col("lang_pred").isNotNull()
     return named.withColumns({"lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN),
                               "score": F.when(lettered, F.col("score")).otherwise(0.0)})

@@ -68,6 +68,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                    .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without the documents that repeat another: of every group one stays, with all its columns.
+
+    Rows that agree in doc_id and text are one document and leave one row.
+    """
+    groups = near_duplicates(docs, width, percent)
+    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    twice = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return kept if twice.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+
+
 _PRINT = "doc_id long, n_shingles long, h1 long, h2 long, sketch binary"
 
 

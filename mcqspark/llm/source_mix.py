@@ -108,10 +108,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: fl
 
     Documents without words weigh nothing and are kept once.
     """
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
     _, plan = plan_mix(docs, weights, share, max_epochs)
-    hashed = docs.withColumn("_hash", document_hash()).withColumn("_size", word_count()).alias("d")
-    times = F.when(F.col("_size") == 0, 1).otherwise(F.col("p.epochs") + (F.col("_hash") < F.col("p.threshold")).cast("long"))
-    joined = hashed.join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-    return joined.withColumn("_times", times).where("_times > 0") \
-        .withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).select(*columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").alias("_source"),
+                       document_hash().alias("hash"), word_count().alias("size"))
+    times = F.when(F.col("size") == 0, 1).otherwise(_times())
+    return (rows.join(plan, F.col("_source").eqNullSafe(F.col("source"))).withColumn("times", times.cast("int"))
+                .where("times > 0").select("row", F.explode(F.expr("array_repeat(0, times)"))).select("row.*"))
