@@ -15,14 +15,14 @@ from mcqspark.llm.texts import (HASH_BITS, IS_GAP, LOW, mix, slices, span_hashes
 
 #: Hash buckets for n-grams, and the bytes of one n-gram.
 BUCKETS, GRAM = 1 << 16, 4
-#: Pseudo-count of every bucket in both distributions.
-PRIOR = 0.5
+#: N-grams, spread as in all documents, that are added to the trusted ones: few trusted texts are weak evidence.
+PRIOR = 10_000
 IS_SYMBOL = np.zeros(256, dtype=bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, min_words: int = 50, max_repeated: int = 50,
-                 min_ratio: float = -0.2, trusted_limit: int = 20_000) -> DataFrame:
+                 min_ratio: float = -0.25, trusted_limit: int = 20_000) -> DataFrame:
     """Judge every document by its word counts and by a log-likelihood ratio.
 
     The texts' n-grams (4 bytes each, hashed into 65,536 buckets) are counted once over all
@@ -71,8 +71,12 @@ def _weights(docs: DataFrame, labels: DataFrame, trusted_limit: int) -> np.ndarr
     counts[:, found["bucket"].to_numpy(dtype=np.int64)] = found[["n", "t"]].to_numpy(dtype=np.float64).T
     if not counts[1].any():
         return np.zeros(BUCKETS)
-    everywhere, target = np.log(counts + PRIOR) - np.log(counts.sum(axis=1, keepdims=True) + PRIOR * BUCKETS)
-    return target - everywhere
+    seen = counts[0] > 0
+    everywhere = counts[0, seen] / counts[0].sum()
+    target = (counts[1, seen] + PRIOR * everywhere) / (counts[1].sum() + PRIOR)
+    weights = np.zeros(BUCKETS)
+    weights[seen] = np.log(target) - np.log(everywhere)
+    return weights
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
