@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import xml.etree.ElementTree as ET
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from mcqspark.functions import chains as ch
-from mcqspark.functions.letters import repaired_letter
+from mcqspark.functions.letters import is_letter, repaired_letter
 from mcqspark.functions.text import strip_ws
 from mcqspark.operators.common import safe_ratio
 
@@ -35,31 +30,17 @@ def flatten_chains(df: DataFrame, col: str = "reasoning", max_chars: int = 300,
     return df.withColumn(out, ch.flatten_chain(col, max_chars))
 
 
-REQUIRED_TAGS = ch.TAGS
-ANSWER_LETTERS = {"A", "B", "C", "D"}
-
-
-def _chain_reason(text: str) -> str | None:
-    try:
-        root = ET.fromstring(f"<root>{text}</root>")
-    except ET.ParseError:
-        return "not_xml"
-    children = {child.tag: child for child in root}
-    if any(tag not in children for tag in REQUIRED_TAGS):
-        return "missing_tag"
-    if (children["output"].text or "") not in ANSWER_LETTERS:
-        return "bad_output"
-    return None
-
-
-@pandas_udf(StringType())
-def chain_problem(texts: pd.Series) -> pd.Series:
+def chain_problem(text: Column) -> Column:
     """Why a chain is invalid: 'not_xml', 'missing_tag', 'bad_output', or null when valid.
 
-    XML well-formedness (escaping, nesting, closing tags) has no Spark SQL expression, so this is
-    an Arrow-batched pandas UDF around the standard-library parser, one call per batch of rows.
+    The chain is read as XML inside a root element. Of repeated output tags the first counts.
     """
-    return texts.map(lambda t: None if t is None else _chain_reason(t))
+    fields = ", ".join(f"{tag} array<string>" for tag in ch.TAGS)
+    root = F.from_xml(F.concat(F.lit("<root>"), text, F.lit("</root>")), f"{fields}, _broken string",
+                      {"columnNameOfCorruptRecord": "_broken", "ignoreSurroundingSpaces": "false"})
+    missing = F.array_contains(F.array(*[root[tag].isNull() for tag in ch.TAGS]), True)
+    return (F.when(text.isNull(), None).when(root["_broken"].isNotNull(), "not_xml").when(missing, "missing_tag")
+             .when(~F.coalesce(is_letter(F.get(root["output"], F.lit(0))), F.lit(False)), "bad_output"))
 
 
 def validate_chains(df: DataFrame, col: str = "reasoning") -> DataFrame:

@@ -33,11 +33,15 @@ def chosen_replies(replies: DataFrame, sample_no: int | None = 0) -> DataFrame:
     return r.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def run_predictions(replies: DataFrame) -> DataFrame:
-    """Chosen reply per (run_id, item_id) and its predicted letter (first A-D by position)."""
-    return (chosen_replies(replies)
-            .select("run_id", "item_id", "reply_id", "response",
-                    first_letter("response").alias("predicted")))
+def run_predictions(replies: DataFrame, **more: Column) -> DataFrame:
+    """Chosen reply per (run_id, item_id) and its predicted letter (first A-D by position).
+
+    The letter, and whatever ``more`` derives from a reply, is taken before the replies are chosen,
+    so no response text is shuffled.
+    """
+    short = replies.select("run_id", "item_id", "reply_id", "error", "sample_no", "attempt",
+                           first_letter("response").alias("predicted"), *[c.alias(n) for n, c in more.items()])
+    return chosen_replies(short).select("run_id", "item_id", "reply_id", "predicted", *more)
 
 
 def with_extraction(df: DataFrame, profile: str, col: str = "response",
@@ -57,9 +61,12 @@ def run_list(replies: DataFrame) -> DataFrame:
     return replies.select("run_id").distinct()
 
 
-def score_runs(replies: DataFrame, answer_key: DataFrame) -> DataFrame:
-    """Per run: labelled items, answered items, correct items, and both accuracies."""
-    preds = run_predictions(replies)
+def score_runs(replies: DataFrame, answer_key: DataFrame, preds: DataFrame | None = None) -> DataFrame:
+    """Per run: labelled items, answered items, correct items, and both accuracies.
+
+    ``preds`` may hold the replies' :func:`run_predictions` if they are at hand.
+    """
+    preds = preds or run_predictions(replies)
     key = answer_key.select("item_id", F.col("answer").alias("expected"))
     per_run = (preds.join(key, "item_id")
                     .groupBy("run_id")
@@ -101,9 +108,9 @@ def accuracy_by(replies: DataFrame, labelled: DataFrame, dims: Sequence[str]) ->
                .withColumn("n_unparsed", F.col("n") - F.col("n_answered")))
 
 
-def answer_distribution(replies: DataFrame, none_label: str = "none") -> DataFrame:
+def answer_distribution(replies: DataFrame, none_label: str = "none", preds: DataFrame | None = None) -> DataFrame:
     """Count and share per predicted letter per run, with zero rows and a ``none`` bucket."""
-    preds = run_predictions(replies)
+    preds = preds or run_predictions(replies)
     counted = (preds.withColumn("letter", F.coalesce("predicted", F.lit(none_label)))
                     .groupBy("run_id", "letter").agg(F.count(F.lit(1)).alias("n")))
     letters = preds.sparkSession.createDataFrame([(x,) for x in LETTERS + [none_label]], ["letter"])
@@ -114,9 +121,10 @@ def answer_distribution(replies: DataFrame, none_label: str = "none") -> DataFra
     return out.withColumn("share", safe_ratio(F.col("n"), F.sum("n").over(total)))
 
 
-def confusion_cells(replies: DataFrame, answer_key: DataFrame, none_label: str = "none") -> DataFrame:
+def confusion_cells(replies: DataFrame, answer_key: DataFrame, none_label: str = "none",
+                    preds: DataFrame | None = None) -> DataFrame:
     """Per run, labelled items by (expected, predicted), 'none' when unanswered; cells with n > 0."""
-    preds = run_predictions(replies).filter(F.col("predicted").isNotNull())
+    preds = (preds or run_predictions(replies)).filter(F.col("predicted").isNotNull())
     key = answer_key.select("item_id", F.col("answer").alias("expected"))
     answered = (preds.join(key, "item_id").groupBy("run_id", "expected", "predicted")
                      .agg(F.count(F.lit(1)).alias("n")))
@@ -177,19 +185,24 @@ def classification_report(replies: DataFrame, answer_key: DataFrame) -> DataFram
 def error_examples(replies: DataFrame, labelled: DataFrame, k: int = 5, max_chars: int = 100) -> DataFrame:
     """The first ``k`` wrong or unanswered labelled items per run, ordered by item_id.
 
-    ``labelled`` has item_id, expected and question. Each run is paired with every labelled item
-    (the full expected prediction table); the ``k`` limit per run is applied map-side first.
+    ``labelled`` has item_id, expected and question. Items that a run did not answer are all runs
+    less those that answered the item, so answered items are never paired with every run. Texts
+    are joined to the few rows that are left.
     """
-    preds = run_predictions(replies)
-    grid = run_list(replies).crossJoin(labelled.select("item_id", "expected", "question"))
-    outcomes = grid.join(preds.select("run_id", "item_id", "predicted", "response"),
-                         ["run_id", "item_id"], "left")
-    errors = outcomes.filter(F.col("predicted").isNull() | (F.col("predicted") != F.col("expected")))
+    preds = run_predictions(replies, response=F.substring("response", 1, max_chars))
+    expected = labelled.select("item_id", "expected")
+    wrong = (preds.join(expected, "item_id").where("predicted is null or predicted <> expected")
+                  .select("run_id", "item_id", "expected", "predicted", "response"))
+    runs = replies.agg(F.collect_set("run_id").alias("_runs"))
+    answered = preds.groupBy("item_id").agg(F.collect_set("run_id").alias("_answered"))
+    silent = (expected.join(answered, "item_id", "left").crossJoin(runs)
+                      .withColumn("run_id", F.explode(F.array_except("_runs", F.coalesce("_answered", F.array()))))
+                      .select("run_id", "item_id", "expected", F.lit(None).cast("string").alias("predicted"),
+                              F.lit(None).cast("string").alias("response")))
     w = Window.partitionBy("run_id").orderBy("item_id")
-    return (errors.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= k)
-                  .select("run_id", "k", "item_id", "expected", "predicted",
-                          F.substring("question", 1, max_chars).alias("question"),
-                          F.substring("response", 1, max_chars).alias("response")))
+    first = wrong.unionByName(silent).withColumn("k", F.row_number().over(w)).filter(F.col("k") <= k)
+    return (first.join(labelled.select("item_id", F.substring("question", 1, max_chars).alias("question")), "item_id")
+                 .select("run_id", "k", "item_id", "expected", "predicted", "question", "response"))
 
 
 def extraction_report(replies: DataFrame, profile: str = "zh_last") -> DataFrame:
@@ -347,8 +360,7 @@ def eval_log_trends(log: DataFrame) -> DataFrame:
 
 def details(replies: DataFrame, labelled: DataFrame, run_id: str, max_chars: int = 200) -> DataFrame:
     """Per labelled item of one run: expected, predicted, correctness and a shortened response."""
-    preds = run_predictions(replies.filter(F.col("run_id") == run_id))
+    preds = run_predictions(replies.filter(F.col("run_id") == run_id), response=cut("response", max_chars))
     return (labelled.join(preds.select("item_id", "predicted", "response"), "item_id", "left")
             .select("item_id", "question", "expected", "predicted",
-                    F.coalesce(F.col("predicted") == F.col("expected"), F.lit(False)).alias("correct"),
-                    cut("response", max_chars).alias("response")))
+                    F.coalesce(F.col("predicted") == F.col("expected"), F.lit(False)).alias("correct"), "response"))

@@ -165,7 +165,7 @@ def plain_prompt(system: Column | None, user: Column) -> Column:
 
 
 def plain_turn(role: Column, content: Column) -> Column:
-    label = F.concat(F.upper(F.substring(role, 1, 1)), F.substring(role, 2, 1 << 20))
+    label = F.concat(F.upper(F.substring(role, 1, 1)), F.substring(role, 2, 2 ** 31 - 1))
     return F.concat(label, F.lit(": "), empty_if_null(content), F.lit("\n\n"))
 
 
@@ -248,8 +248,8 @@ def full_reasoning_examples(sec: Column, answer: Column, user: Column) -> Column
     """Two reasoning examples per chain (array of struct(variant, user, target)).
 
     The first lists the non-empty think, reasoning and reflection sections under bold headings,
-    then the answer, separated by blank lines. The second gives the think section, or the first
-    200 characters of reasoning and '...' when think is empty, then the answer.
+    then the answer, separated by blank lines. The second gives the think section, or the reasoning
+    when think is empty, then the answer.
     """
     think, reasoning, reflection = (F.coalesce(sec[s], F.lit("")) for s in ("think", "reasoning", "reflection"))
     first = F.concat_ws(
@@ -258,7 +258,7 @@ def full_reasoning_examples(sec: Column, answer: Column, user: Column) -> Column
         F.when(reasoning != "", F.concat(F.lit("**Reasoning**\n"), reasoning)),
         F.when(reflection != "", F.concat(F.lit("**Reflection**\n"), reflection)),
         F.concat(F.lit("**Answer**: "), answer))
-    lead = F.when(think != "", think).otherwise(F.concat(F.substring(reasoning, 1, 200), F.lit("...")))
+    lead = F.when(think != "", think).otherwise(reasoning)
     second = F.concat_ws("\n\n", lead, F.concat(F.lit("Answer: "), answer))
     return F.array(F.struct(F.lit("reasoning_full").alias("variant"), user.alias("user"), first.alias("target")),
                    F.struct(F.lit("reasoning_short").alias("variant"), user.alias("user"), second.alias("target")))

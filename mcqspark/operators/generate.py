@@ -13,22 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mcqspark.functions.json import STRICT_JSON, is_json_object
 from mcqspark.functions.letters import LETTERS
 
 # Field names of one generated item: question, options A-D, correct answer, reasoning.
 ITEM_FIELDS = ["題目", "選項A", "選項B", "選項C", "選項D", "正確答案", "推理正確答案"]
 OUTPUT_FIELDS = ["question", "option_a", "option_b", "option_c", "option_d", "answer", "reasoning"]
-ITEM_SCHEMA = "array<struct<" + ",".join(f"`{f}`:string" for f in ITEM_FIELDS) + ">>"
+ITEM_SCHEMA = "struct<" + ",".join(f"`{f}`:string" for f in ITEM_FIELDS) + ">"
 
 
 def question_list(body: Column) -> Column:
-    """The generator's question list as an array of items, or null when absent or unparseable."""
+    """The generator's question list as an array of items, or null when absent or unparseable.
+
+    An item has a field's text, or null where the field is missing or no string. A list element that
+    is no object is an item without fields.
+    """
     content = F.get_json_object(body, "$.choices[0].message.content")
-    nested = F.when(F.try_parse_json(content).isNotNull(), F.get_json_object(content, "$.questions"))
-    top = F.get_json_object(body, "$.questions")
-    parsed = F.from_json(F.coalesce(nested, top), ITEM_SCHEMA)
-    # get_json_object reads a valid prefix of a truncated body; require the whole body to parse.
-    return F.when(F.try_parse_json(body).isNotNull(), parsed)
+    nested = F.when(is_json_object(content), F.get_json_object(content, "$.questions"))
+    listed = F.coalesce(nested, F.get_json_object(body, "$.questions"))
+    elements = F.from_json(listed, "array<string>", STRICT_JSON)
+    return F.when(is_json_object(body), F.transform(elements, _item))
+
+
+def _item(element: Column) -> Column:
+    parsed, value = F.from_json(element, ITEM_SCHEMA, STRICT_JSON), F.try_parse_json(element)
+
+    def text(field: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant"))
+        # An object that repeats a key has no variant; its last value counts.
+        return F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", parsed[field]).alias(field)
+
+    return F.struct(*[text(f) for f in ITEM_FIELDS])
 
 
 def item_valid(item: Column) -> Column:

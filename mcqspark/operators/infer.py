@@ -40,7 +40,7 @@ def _call_with_retries(backend, prompts: list[str], retries: int, min_interval:
                 raise ValueError(f"backend returned {len(out)} replies for {len(prompts)} prompts")
             return list(out), None, attempt
         except Exception as exc:  # the error text is kept per row
-            err = f"{type(exc).__name__}: {exc}"[:500]
+            err = f"{type(exc).__name__}: {exc}"
     return None, err, retries
 
 

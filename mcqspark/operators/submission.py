@@ -25,7 +25,7 @@ def checkpoint_predictions(checkpoints: DataFrame, run_id: str) -> DataFrame:
     """(item_id, answer) from a run's checkpoint: item refs that are integers, optionally '.0'."""
     ck = (checkpoints.filter(F.col("run_id") == run_id)
           .filter(F.col("item_ref").rlike(r"^[+-]?[0-9]+(\.0)?$"))
-          .withColumn("item_id", F.regexp_replace("item_ref", r"\.0$", "").cast("bigint")))
+          .withColumn("item_id", F.regexp_replace("item_ref", r"\.0$", "").try_cast("bigint")))
     return latest_per_ref(ck, run_id, key="item_id").select("item_id", "answer")
 
 
@@ -125,7 +125,7 @@ def checkpoint_audit(checkpoints: DataFrame, items: DataFrame) -> DataFrame:
     """
     ck = checkpoints.withColumn(
         "_item", F.when(F.col("item_ref").rlike(ITEM_REF_TEXT),
-                        F.regexp_replace("item_ref", r"\.0$", "").cast("bigint")))
+                        F.regexp_replace("item_ref", r"\.0$", "").try_cast("bigint")))
     # A ref is the item it names ('100001' and '100001.0' are one), or its text when it names none.
     ck = ck.withColumn("_ref", F.coalesce(F.col("_item").cast("string"), F.col("item_ref")))
     per_ref = (ck.groupBy("run_id", "_ref", "_item")
@@ -147,13 +147,6 @@ def checkpoint_audit(checkpoints: DataFrame, items: DataFrame) -> DataFrame:
         (F.col("_n_items") - F.col("_covered")).alias("n_missing_items"))
 
 
-def first_letter_answers(preds: DataFrame, default: str | None) -> DataFrame:
-    out = preds.withColumn("predicted", first_letter("response"))
-    if default is not None:
-        out = out.withColumn("answer", F.coalesce("predicted", F.lit(default)))
-    return out
-
-
 __all__ = ["LETTERS", "latest_per_ref", "checkpoint_predictions", "complete_submission",
            "default_invalid", "constant_baseline", "pending_items", "submission_checks",
-           "checkpoint_as_submission", "first_letter_answers", "checkpoint_audit"]
+           "checkpoint_as_submission", "checkpoint_audit"]

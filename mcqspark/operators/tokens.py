@@ -30,22 +30,6 @@ class CodepointTokenizer:
         return [[ord(ch) for ch in t] for t in texts]
 
 
-class HFTokenizer:
-    """A ``tokenizers`` tokenizer loaded from a JSON file on each worker."""
-
-    def __init__(self, path: str, add_special_tokens: bool = False):
-        self.path = path
-        self.add_special_tokens = add_special_tokens
-        self._tok = None
-
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        if self._tok is None:
-            from tokenizers import Tokenizer
-            self._tok = Tokenizer.from_file(self.path)
-        enc = self._tok.encode_batch(texts, add_special_tokens=self.add_special_tokens)
-        return [e.ids for e in enc]
-
-
 def token_ids_udf(tokenizer_factory: Callable[[], object]):
     """A pandas UDF text -> array<int> that builds the tokenizer once per worker process."""
 

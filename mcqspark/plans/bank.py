@@ -87,9 +87,9 @@ def clean_question_bank(spark: SparkSession, folder: str, out: str | None = None
     raw = bank(spark, folder)
     out = out or scratch_dir(spark, "clean_question_bank")
     cleaned = clean.clean_bank(raw.select(*BANK_OUTPUT))
-    cleaned.write.mode("overwrite").parquet(f"{out}/bank")
+    cleaned.write.parquet(f"{out}/bank")
     report = clean.cleaning_report(raw)
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     row = (spark.read.parquet(f"{out}/report").filter(F.col("step") == "output")
            .select("retention").collect())
     retention = row[0]["retention"] if row else 0.0

@@ -123,9 +123,9 @@ def build_grpo_pair_set(spark: SparkSession, folder: str, out: str | None = None
     """
     pairs, picked = grpo_pair_rows(read_table(spark, folder, "mcq_bank"))
     out = out or scratch_dir(spark, "grpo_pairs")
-    pairs.write.mode("overwrite").partitionBy("split").parquet(f"{out}/pairs")
+    pairs.write.partitionBy("split").parquet(f"{out}/pairs")
     written = spark.read.parquet(f"{out}/pairs")
-    ex.pair_report(picked, written).write.mode("overwrite").parquet(f"{out}/report")
+    ex.pair_report(picked, written).write.parquet(f"{out}/report")
     return written.select(*PAIR_COLUMNS)
 
 
@@ -140,17 +140,18 @@ def tokenize_pairs(spark: SparkSession, folder: str, max_length: int = 512) -> D
 TRAINING_MODES = ("simple", "reasoning", "step_by_step", "mixed")
 
 
-def reasoning_sft_rows(bank: DataFrame, mode: str = "mixed", cap: int = 15000, seed: int = 42,
+def reasoning_sft_rows(bank: DataFrame, mode: str = "mixed", cap: int | None = None, seed: int = 42,
+                       test_size: float = 0.1,
                        system: str = ex.DEFAULT_SYSTEM) -> DataFrame:
     """The reasoning fine-tuning set as rows: filter, dedup, balance, cap, parse, expand, split.
 
     * keep rows with a question and an exact A-D answer, one row per question (the first);
-    * balance the four letters exactly, then cap at ``cap`` rows by seeded hash;
+    * balance the four letters exactly, then keep ``cap`` rows by seeded hash, if it is given;
     * parse chains leniently; expand by ``mode``: ``simple`` (letter only), ``reasoning`` (two
       reasoning targets), ``step_by_step`` (three dialogue steps) or ``mixed`` (reasoning targets
       on even shuffled positions, letter targets otherwise); rows without a chain fall back to
       the letter target;
-    * split by question: 5% test above 10,000 questions, else 10%.
+    * split by question, ``test_size`` of them for testing.
     """
     if mode not in TRAINING_MODES:
         raise ValueError(f"mode must be one of {TRAINING_MODES}")
@@ -163,11 +164,11 @@ def reasoning_sft_rows(bank: DataFrame, mode: str = "mixed", cap: int = 15000, s
     # One global seeded rank serves the cap, the shuffled position and the split: the first
     # ``cap`` ranks are kept, their rank is their position, and the lowest ranks are the test set.
     ranked = sample.hash_rank(b, "row_id", seed)
-    n_kept = F.least(F.col("_n"), F.lit(cap))
-    test_size = F.when(n_kept > 10000, F.lit(0.05)).otherwise(F.lit(0.1)).cast("decimal(20,10)")
-    b = (ranked.filter(F.col("_rank") <= cap)
+    n_kept = F.col("_n") if cap is None else F.least(F.col("_n"), F.lit(cap))
+    test_share = F.lit(test_size).cast("decimal(20,10)")
+    b = (ranked.filter(F.col("_rank") <= n_kept)
                .withColumn("position", F.col("_rank"))
-               .withColumn("split", F.when(F.col("_rank") <= F.ceil(n_kept.cast("decimal(20,0)") * test_size),
+               .withColumn("split", F.when(F.col("_rank") <= F.ceil(n_kept.cast("decimal(20,0)") * test_share),
                                            "test").otherwise("train"))
                .drop("_rank", "_n"))
     b = ch.with_lenient_sections(b, "reasoning", "_sec")

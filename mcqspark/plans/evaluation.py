@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mcqspark.operators import evaluate as ev
 from mcqspark.operators.common import safe_ratio
 from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL, WS_CLASS, strip_sql
+from mcqspark.session import materialize, scratch_dir
 from mcqspark.sources.tables import read_table
 
 
@@ -15,10 +16,22 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
-def validate_model_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run: accuracy counting unanswered items as wrong, and accuracy over answered items."""
+def validate_model_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per run: accuracy counting unanswered items as wrong, and accuracy over answered items.
+
+    Written below ``out``: ``details`` (every labelled item that a run answered, with the expected and
+    the predicted letter), ``distribution`` (predicted letters per run) and ``confusion``.
+    """
     replies, key = _tables(spark, folder, "replies", "answer_key")
-    return ev.score_runs(replies, key)
+    out = out or scratch_dir(spark, "validate_model_run")
+    preds = materialize(ev.run_predictions(replies), "run_predictions")
+    details = preds.join(key.select("item_id", F.col("answer").alias("expected")), "item_id")
+    details.select("run_id", "item_id", "reply_id", "expected", "predicted",
+                   F.coalesce(F.col("predicted") == F.col("expected"), F.lit(False)).alias("correct")
+                   ).write.parquet(f"{out}/details")
+    ev.answer_distribution(replies, preds=preds).write.parquet(f"{out}/distribution")
+    ev.confusion_cells(replies, key, preds=preds).write.parquet(f"{out}/confusion")
+    return ev.score_runs(replies, key, preds)
 
 
 def accuracy_by_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,5 +30,5 @@ def judge_replies(spark: SparkSession, folder: str, backend_factory: Callable[[]
     replies = read_table(spark, folder, "replies").filter(F.col("response").isNotNull())
     judged = infer.judge_answers(replies.select("reply_id", "response"), backend_factory, ("reply_id",), **kwargs)
     store = store or scratch_dir(spark, "judged")
-    judged.write.mode("overwrite").parquet(store)
+    judged.write.parquet(store)
     return spark.read.parquet(store)

@@ -1,7 +1,7 @@
 """Streaming jobs over the tables of a folder, run to completion with an available-now trigger.
 
-Each table is one Parquet file or a folder of files in ``folder``; the stream source picks up the
-table's files with a glob filter, a bounded number of files per micro-batch, so newly added files
+Each table is one Parquet file or a folder of part files in ``folder``, so the stream reads the
+pattern that names either, a bounded number of files per micro-batch, so newly added files
 are processed by the next run without redoing old ones.
 """
 
@@ -29,9 +29,8 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     schema = spark.read.parquet(table_files(folder, name)).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(table_files(folder, name)))
 
 
 def stream_ingest_generated(spark: SparkSession, folder: str, sink: str | None = None,
@@ -56,7 +55,7 @@ def stream_answer_counts(spark: SparkSession, folder: str, sink: str | None = No
     checkpoint = checkpoint or f"{base}/checkpoint"
     q = ingest.start_answer_counts(table_stream(spark, folder, "gen_replies", files_per_batch), sink, checkpoint)
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return ingest.latest_counts(spark.read.parquet(sink))
 
 
 def stream_extract_answers(spark: SparkSession, folder: str, table: str | None = None,
@@ -82,6 +81,7 @@ def stream_inference(spark: SparkSession, folder: str, backend_factory, store: s
                      checkpoint: str | None = None, files_per_batch: int = 8, **kwargs) -> DataFrame:
     """Answer test items from the item stream with a supplied backend; restarts resume."""
     from mcqspark.operators import examples as ex
+    from mcqspark.operators import infer
     from mcqspark.streaming import inference as stream_infer
 
     base = scratch_dir(spark, "stream_inference")
@@ -91,4 +91,4 @@ def stream_inference(spark: SparkSession, folder: str, backend_factory, store: s
     prompts = ex.render_prompts(items, ex.DEFAULT_PROMPT).select("item_id", "prompt")
     q = stream_infer.start_inference(prompts, backend_factory, store, checkpoint, **kwargs)
     q.awaitTermination()
-    return spark.read.parquet(store).drop("batch")
+    return infer.latest_results(spark.read.parquet(store)).drop("batch")

@@ -56,31 +56,24 @@ def write_submission_csv(spark: SparkSession, folder: str, run_id: str | None =
     return back.select(F.col("row_no").cast("bigint"), F.col("ID").cast("bigint").alias("id"), F.col("answer"))
 
 
-def final_submission_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """The final prediction job for every run: cascade extraction, X for gaps, sorted CSV per run.
+def final_submission_cascade(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """The final prediction job of a run: cascade extraction, X for gaps, one CSV sorted by item ID.
 
-    Replies are chosen per (run, item) as for validation; the cascade decides the letter and the
-    rule; test items a run never answered are filled with X. One CSV per run is written under a
-    ``run_id=...`` folder, sorted by item ID.
+    Replies are chosen per item as for validation; the cascade decides the letter and the rule. Test
+    items that the run never answered are filled with X.
     """
     replies = read_table(spark, folder, "replies")
     items = read_table(spark, folder, "test_items").select("item_id")
-    chosen = ev.with_extraction(ev.chosen_replies(replies), "cascade",
+    run_id = run_id or first_run(replies)
+    chosen = ev.with_extraction(ev.chosen_replies(replies.filter(F.col("run_id") == run_id)), "cascade",
                                 default=PROFILE_DEFAULTS["cascade"])
-    runs = replies.select("run_id").distinct()
-    expected = runs.crossJoin(items)
-    out = (expected.join(chosen.select("run_id", "item_id", "submitted", "rule"),
-                         ["run_id", "item_id"], "full")
-           .select("run_id", "item_id", F.coalesce("submitted", F.lit("X")).alias("answer"),
+    out = (items.distinct().join(chosen.select("item_id", "submitted", "rule"), "item_id", "full")
+           .select(F.lit(run_id).alias("run_id"), "item_id", F.coalesce("submitted", F.lit("X")).alias("answer"),
                    F.coalesce("rule", F.lit("NO_REPLY")).alias("rule"),
                    F.col("submitted").isNull().alias("filled")))
-    # Written once: the per-run CSVs and the returned table read it instead of re-running the
-    # extraction over every reply.
+    # Written once: the CSV and the returned table read it instead of extracting twice.
     out = materialize(out, "final_submission_rows")
-    path = scratch_dir(spark, "final_submission")
-    (out.repartition("run_id").sortWithinPartitions("run_id", "item_id")
-        .select("run_id", F.col("item_id").alias("ID"), F.col("answer"))
-        .write.mode("overwrite").partitionBy("run_id").option("header", True).csv(path))
+    files.write_submission(out.withColumnRenamed("item_id", "id"), scratch_dir(spark, "final_submission"))
     return out
 
 
@@ -127,28 +120,34 @@ def resume_pending_items(spark: SparkSession, folder: str, run_id: str | None =
         "item_id", "question", "option_a", "option_b", "option_c", "option_d")
 
 
-def merge_checkpoint_results(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def merge_checkpoint_results(spark: SparkSession, folder: str, run_id: str | None = None,
+                             store: str | None = None) -> DataFrame:
     """Old checkpointed answers plus new answers for pending items, one row per item reference.
 
-    New results are appended to a checkpoint store (Parquet, append mode); old rows are never
-    rewritten. The merged view reads the store back.
+    ``store`` is the folder of results added after the checkpoint. Answers for items that neither
+    the checkpoint nor the store has are appended to it; nothing in it is ever rewritten.
     """
     ck = read_table(spark, folder, "checkpoints")
     items = read_table(spark, folder, "test_items")
     replies = read_table(spark, folder, "replies")
     run_id = run_id or first_run(ck)
-    old = (sub.latest_per_ref(ck, run_id)
-           .select("item_ref", "answer", F.lit("checkpoint").alias("origin")))
-    pending = sub.pending_items(items.select("item_id"), ck, run_id)
+    store = store or scratch_dir(spark, "checkpoint_store")
+    # Appending no rows makes sure that there is a store to read.
+    spark.createDataFrame([], STORED_RESULT).write.mode("append").parquet(store)
+    stored = spark.read.schema(STORED_RESULT).parquet(store).where(F.col("run_id") == run_id)
+    pending = (sub.pending_items(items.select("item_id"), ck, run_id)
+               .select("item_id", F.col("item_id").cast("string").alias("item_ref"))
+               .join(stored.select("item_ref"), "item_ref", "left_anti"))
     preds = ev.run_predictions(replies.filter(F.col("run_id") == run_id)).select("item_id", "predicted")
-    new = (pending.join(preds, "item_id", "left")
-           .select(F.col("item_id").cast("string").alias("item_ref"),
-                   F.coalesce("predicted", F.lit("X")).alias("answer"),
-                   F.lit("new").alias("origin")))
-    store = scratch_dir(spark, "checkpoint_store")
-    old.write.mode("append").parquet(store)
-    new.write.mode("append").parquet(store)
-    return spark.read.parquet(store)
+    (pending.join(preds, "item_id", "left")
+            .select(F.lit(run_id).alias("run_id"), "item_ref", F.coalesce("predicted", F.lit("X")).alias("answer"))
+            .write.mode("append").parquet(store))
+    old = sub.latest_per_ref(ck, run_id).select("item_ref", "answer", F.lit("checkpoint").alias("origin"))
+    added = spark.read.schema(STORED_RESULT).parquet(store).where(F.col("run_id") == run_id)
+    return old.unionByName(added.select("item_ref", "answer", F.lit("new").alias("origin")))
+
+
+STORED_RESULT = "run_id string, item_ref string, answer string"
 
 
 def write_details_audit(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

@@ -7,19 +7,15 @@ a line break, doubles inner quotes, and keeps leading and trailing white space.
 
 from __future__ import annotations
 
-import glob
-import json
-import os
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
+from mcqspark.functions.json import STRICT_JSON, is_json_object
+from mcqspark.functions.letters import is_letter
 from mcqspark.functions.text import empty_if_null, strip_ws
-from mcqspark.session import is_local_path, local_path
 
 # Text values a pandas CSV reader turns into missing values by default; we read them as null.
 NA_WORDS = ["N/A", "NA", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "<NA>"]
@@ -41,7 +37,7 @@ def _writer(df: DataFrame, sep: str, header: bool, mode: str):
             .option("encoding", "UTF-8"))
 
 
-def write_bank_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True,
+def write_bank_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True,
                    sep: str = ",", bom: bool = False, single_file: bool = False) -> None:
     """Write a bank as delimited text. ``bom`` starts each file with a UTF-8 byte-order mark.
 
@@ -111,7 +107,7 @@ def read_bank_csv(spark: SparkSession, path: str, schema: StructType | None = No
     return df
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite",
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> None:
     """One JSON object per line, UTF-8 text unescaped; null fields are left out of the record."""
     w = df.write.mode(mode).option("ignoreNullFields", True).option("encoding", "UTF-8")
@@ -124,19 +120,12 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("encoding", "UTF-8").json(path)
 
 
-def part_files(path: str, suffix: str) -> list[str]:
-    """Data files Spark wrote under ``path`` (local or mounted shared folders only)."""
-    if not is_local_path(path):
-        raise ValueError("listing part files needs a locally mounted path")
-    return sorted(glob.glob(os.path.join(local_path(path), f"part-*{suffix}")))
-
 
 def write_submission(df: DataFrame, path: str, id_col: str = "id", answer_col: str = "answer",
                      names: tuple[str, str] = ("ID", "answer")) -> None:
     """Write one two-column CSV sorted by ID: numerically when every ID is an integer, else as text.
 
-    Ordering happens in the plan (``orderBy``); the single output file is the point of a
-    submission, so the sorted rows are coalesced into one task only at the end.
+    A submission is one file by definition, so one task sorts its two short columns and writes them.
     """
     ids = df.select(F.col(id_col).cast("string").alias("_id"), F.col(answer_col).alias("_ans"))
     ids = ids.withColumn("_num", F.expr("try_cast(_id as bigint)"))
@@ -144,7 +133,7 @@ def write_submission(df: DataFrame, path: str, id_col: str = "id", answer_col: s
                       .alias("_all_int"))
     ordered = (ids.crossJoin(F.broadcast(all_int))
                .withColumn("_k_num", F.when(F.col("_all_int"), F.col("_num")))
-               .orderBy("_k_num", "_id")
+               .repartition(1).sortWithinPartitions("_k_num", "_id")
                .select(F.col("_id").alias(names[0]), F.col("_ans").alias(names[1])))
     write_bank_csv(ordered, path, header=True, single_file=True)
 
@@ -157,38 +146,14 @@ def write_details(df: DataFrame, path: str, bom: bool = True, only_unparsed: boo
 
 
 REQUIRED_RECORD_KEYS = ("question", "options", "answer")
-RECORD_LETTERS = {"A", "B", "C", "D"}
-
-
-def _record_problem(line: str) -> str | None:
-    try:
-        obj = json.loads(line)
-    except ValueError:
-        return "bad_json"
-    if not isinstance(obj, dict):
-        return "bad_json"
-    if any(k not in obj for k in REQUIRED_RECORD_KEYS):
-        return "missing_field"
-    ans = obj["answer"]
-    if not isinstance(ans, str) or ans not in RECORD_LETTERS:
-        return "bad_answer"
-    return None
-
-
-@pandas_udf(StringType())
-def record_problem(lines: pd.Series) -> pd.Series:
-    """Arrow-batched strict JSON check of option-record lines (see ``audit_json_lines``)."""
-    return lines.map(lambda s: None if s is None else _record_problem(s))
 
 
 def audit_json_lines(df: DataFrame, col: str = "line") -> DataFrame:
-    """Label each option-record line: 'empty', 'bad_json', 'missing_field', 'bad_answer' or null.
-
-    Blank lines are caught natively. Strict "exactly one JSON object" parsing, which rejects
-    trailing content after the object, runs in an Arrow-batched pandas UDF around the standard
-    JSON parser, because Spark's JSON functions accept a valid prefix and ignore what follows.
-    """
-    blank = strip_ws(empty_if_null(col)) == ""
-    problem = record_problem(F.col(col))
-    return (df.withColumn("reason", F.when(blank, F.lit("empty")).otherwise(problem))
-              .withColumn("ok", F.col("reason").isNull()))
+    """Label each option-record line: 'empty', 'bad_json', 'missing_field', 'bad_answer' or null."""
+    line = F.col(col)
+    answer = F.from_json(line, "answer string", STRICT_JSON)["answer"]
+    keys = F.json_object_keys(line)
+    complete = F.size(F.array_intersect(keys, F.array(*map(F.lit, REQUIRED_RECORD_KEYS)))) == len(REQUIRED_RECORD_KEYS)
+    reason = (F.when(strip_ws(empty_if_null(col)) == "", "empty").when(~is_json_object(line), "bad_json")
+               .when(~F.coalesce(complete, F.lit(False)), "missing_field").when(~is_letter(answer), "bad_answer"))
+    return df.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())

@@ -19,10 +19,13 @@ from mcqspark.operators import infer
 
 def start_inference(prompts: DataFrame, backend_factory: Callable[[], object], store: str, checkpoint: str,
                     id_cols=("item_id",), available_now: bool = True, **kwargs) -> StreamingQuery:
+    """Append a reply per prompt to ``store``; a batch that ran again after a failure has two rows per
+    prompt, of which ``infer.latest_results`` picks one."""
+
     def answer(batch: DataFrame, batch_id: int) -> None:
         out = infer.generate_responses(batch, backend_factory, id_cols, **kwargs)
         (out.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").parquet(f"{store}/batch={batch_id}"))
+            .write.mode("append").parquet(store))
 
     w = prompts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -36,15 +36,21 @@ def start_answer_counts(replies: DataFrame, sink: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Running count of valid generated questions per answer letter.
 
-    The count per letter is streaming state kept in the checkpoint. Each micro-batch overwrites
-    the small result table with the complete current counts (idempotent on replay).
+    The count per letter is streaming state kept in the checkpoint. Each micro-batch appends the
+    complete current counts to the small table ``sink`` under its number; see :func:`latest_counts`.
     """
     counts = generated_stream(replies).groupBy("answer").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
     w = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(publish))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """The counts of the last micro-batch; a batch that ran again after a failure counts once."""
+    last = counts.agg(F.max("batch").alias("batch"))
+    return counts.join(F.broadcast(last), "batch").select("answer", "n").distinct()

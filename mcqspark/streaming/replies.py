@@ -32,7 +32,7 @@ def best_reply_updates(replies: DataFrame) -> DataFrame:
 def start_upsert(replies: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("version", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{table}/version={batch_id}"))
+              .write.mode("append").parquet(table))
 
     w = (best_reply_updates(replies).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(upsert))

@@ -37,6 +37,18 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf_mid, tmp_folder):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_table_stored_as_a_folder_of_part_files(spark, sf_mid, tmp_folder):
+    part_files = os.path.join(tmp_folder, "src", "gen_replies.parquet")
+    chunks = _split_table(sf_mid, "gen_replies", part_files, 4)
+    sink, ck = os.path.join(tmp_folder, "sink"), os.path.join(tmp_folder, "ck")
+    _write(chunks, part_files, "part", 0, 1)
+    assert streams.stream_ingest_generated(spark, os.path.dirname(part_files), sink=sink, checkpoint=ck).count() > 0
+    _write(chunks, part_files, "part", 1, 4)
+    got = streams.stream_ingest_generated(spark, os.path.dirname(part_files), sink=sink, checkpoint=ck)
+    want = generation.generated_rows(spark.read.parquet(part_files))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
 def test_answer_counts_survive_restart(spark, sf_mid, tmp_folder):
     src = os.path.join(tmp_folder, "src")
     chunks = _split_table(sf_mid, "gen_replies", src, 3)

@@ -46,10 +46,14 @@ def test_strict_chain_sections(spark):
 
 
 def test_lenient_step_headings(spark):
-    df = spark.createDataFrame([("step 1: foo step 2: bar",), ("short",)], "r string")
-    got = ch.with_lenient_sections(df, "r", "s").select("s").collect()
-    assert got[0]["s"]["reasoning"] == "foo bar"
-    assert got[1]["s"] is None
+    long = "字" * 900
+    df = spark.createDataFrame([("step 1: foo step 2: bar",), ("因為水",), (" 略 ",), (f"<think>{long}</think>\n答案：C",),
+                                ("Thinking aloud. Reasoning: r\nAnswer: B",)], "r string")
+    got = [r["s"] for r in ch.with_lenient_sections(df, "r", "s").select("s").collect()]
+    assert got[0]["reasoning"] == "foo bar"
+    assert got[1]["reasoning"] == "因為水" and got[2] is None
+    assert got[3]["think"] == long and got[3]["final_answer"] == "C"
+    assert got[4]["reasoning"] == "r" and got[4]["final_answer"] == "B" and got[4]["think"] == ""
 
 
 def test_lenient_headings_and_fallback(spark):
