@@ -43,6 +43,12 @@ def chain_problem(text: Column) -> Column:
              .when(~F.coalesce(is_letter(F.get(root["output"], F.lit(0))), F.lit(False)), "bad_output"))
 
 
+def chain_answer(text: Column) -> Column:
+    """What the first output tag of a well-formed chain holds."""
+    root = F.from_xml(F.concat(F.lit("<root>"), text, F.lit("</root>")), "output array<string>", {"ignoreSurroundingSpaces": "false"})
+    return F.get(root["output"], F.lit(0))
+
+
 def validate_chains(df: DataFrame, col: str = "reasoning") -> DataFrame:
     """Rows with a chain, labelled valid or with the first reason they fail."""
     return (df.filter(F.col(col).isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mcqspark.functions.letters import LETTERS, first_letter, is_letter
@@ -112,6 +112,31 @@ def checkpoint_as_submission(checkpoints: DataFrame) -> DataFrame:
         "run_id", "position", "id", "answer")
 
 
+def file_checks(lines: DataFrame, header: str) -> DataFrame:
+    """Per ``file_name`` of ``lines`` (``line_id``, ``line_no``, ``line``): is it fit to be submitted?
+
+    The first line is the header; a good line after it is an id of up to 18 digits, a comma and a
+    letter A-D. Order, repeats and gaps are judged over the ids of good lines.
+    """
+    placed = ordered_position(lines.select("file_name", "line_no", "line_id", "line"), ["file_name"], ["line_no", "line_id"])
+    data = F.col("position") > 1
+    good = data & F.col("line").rlike(r"^[0-9]{1,18},[ABCD]\z")
+    judged = placed.withColumn("good", good).withColumn("id", F.when(good, F.substring_index("line", ",", 1).cast("bigint")))
+    before = F.last("id", ignorenulls=True).over(
+        Window.partitionBy("file_name").orderBy("position").rowsBetween(Window.unboundedPreceding, -1))
+    starts = (F.col("position") == 1) & (F.regexp_replace("line", "^\ufeff", "") == header)
+    counted = judged.withColumn("before", before).groupBy("file_name").agg(
+        F.bool_or(starts).alias("header_ok"), F.count_if(data).alias("n_rows"),
+        F.count_if(data & ~F.col("good")).alias("n_bad"), F.count_if(F.col("id") < F.col("before")).alias("n_order_breaks"),
+        (F.count("id") - F.count_distinct("id")).alias("n_repeats"), F.count_distinct("id").alias("_ids"),
+        F.min("id").alias("_low"), F.max("id").alias("_high"))
+    full = (F.col("_ids") == F.col("n_rows")) & (F.col("_low") == 1) & (F.col("_high") == F.col("n_rows"))
+    faults = F.col("n_bad") + F.col("n_order_breaks") + F.col("n_repeats")
+    return (counted.withColumn("ids_dense", (F.col("n_rows") == 0) | F.coalesce(full, F.lit(False)))
+                   .withColumn("valid", F.col("header_ok") & F.col("ids_dense") & (F.col("n_rows") > 0) & (faults == 0))
+                   .drop("_ids", "_low", "_high"))
+
+
 ITEM_REF_TEXT = r"^[+-]?[0-9]+(\.0)?$"
 
 

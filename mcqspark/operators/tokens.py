@@ -76,9 +76,9 @@ def tokenize_pairs(df: DataFrame, tokenizer_factory: Callable[[], object] = Code
 
 
 def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: str = "row_id",
-                   seed=42, bits: int = 12, pad_id: int = 0) -> DataFrame:
-    """Group examples of similar length into batches of ``batch_size`` and right-pad each batch to
-    its longest member rounded up to ``multiple``.
+                   seed=42, bits: int = 12, pad_id: int = 0, pad_left: bool = False) -> DataFrame:
+    """Group examples of similar length into batches of ``batch_size`` and pad each batch to its
+    longest member rounded up to ``multiple``, on the right or, with ``pad_left``, on the left.
 
     Examples are ranked by (length, seeded hash); consecutive ranks form a batch. The rank is
     distributed: counts per (length, hash bucket) form a small table whose running sum gives each
@@ -111,9 +111,13 @@ def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: s
     padded_len = (F.ceil(longest / multiple) * multiple).cast("int")
     out = ranked.join(F.broadcast(starts), "batch_no", "left").withColumn("padded_len", padded_len)
     pad = F.col("padded_len") - F.col("_len")
-    return (out.withColumn("input_ids", F.concat("input_ids", F.array_repeat(F.lit(pad_id), pad)))
-               .withColumn("attention_mask", F.concat("attention_mask", F.array_repeat(F.lit(0), pad)))
-               .withColumn("labels", F.concat("labels", F.array_repeat(F.lit(IGNORE_INDEX), pad)))
+
+    def padded(column: str, value: int) -> Column:
+        parts = [F.col(column), F.array_repeat(F.lit(value), pad)]
+        return F.concat(*(reversed(parts) if pad_left else parts))
+
+    return (out.withColumns({"input_ids": padded("input_ids", pad_id), "attention_mask": padded("attention_mask", 0),
+                             "labels": padded("labels", IGNORE_INDEX)})
                .drop("_len", "_h", "_b", "_off", "_rank", "_starting"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mcqspark.functions import chains as ch
 from mcqspark.functions.letters import is_letter
+from mcqspark.functions.text import strip_ws
 from mcqspark.operators import clean, examples as ex, sample, tokens
 from mcqspark.operators.common import keep_first
 from mcqspark.plans.bank import CLEANED_BANK_SQL
@@ -203,6 +204,56 @@ def build_reasoning_sft_set(spark: SparkSession, folder: str, out: str | None =
     return back.select("row_id", "variant", "split", "prompt_text", "target_text")
 
 
+MIXED_SET_SCHEMA = "row_id long, variant string, answer string, prompt_text string, target_text string, split string"
+
+
+def mixed_sft_rows(bank: DataFrame, test_size: float = 0.05, seed: int = 42, system: str = ex.DEFAULT_SYSTEM) -> DataFrame:
+    """Two examples per labelled question: its letter, and its reasoning followed by the letter.
+
+    Of rows with the same question the first counts. A question without at least ten characters of
+    reasoning gives the letter example only. Both examples of a question are in the same split.
+    """
+    bank = bank.filter(F.col("question").isNotNull() & is_letter("answer"))
+    first = keep_first(bank.select("row_id", "question", *ex.OPTION_COLUMNS, "answer", "reasoning"), ["question"], "row_id")
+    rows = sample.split_random(materialize(first, "mixed_sft_questions"), "row_id", test_size, seed)
+    rows = ch.with_lenient_sections(rows, "reasoning", "_sec")
+    user = ex.prompt(ex.DEFAULT_PROMPT)
+    answer = F.concat(F.lit("答案："), F.col("answer"))
+    chain = F.concat_ws("\n\n", *[F.when(F.col(f"_sec.{s}") != "", F.concat(F.lit(label), F.col(f"_sec.{s}")))
+                                  for s, label in (("think", "思考："), ("reasoning", "推理："))], answer)
+    reasoned = F.length(strip_ws("reasoning")) >= 10
+    examples = F.array_compact(F.array(
+        F.struct(F.lit("letter").alias("variant"), F.col("answer").alias("target")),
+        F.when(reasoned, F.struct(F.lit("reasoning").alias("variant"), chain.alias("target")))))
+    return (rows.withColumn("question", strip_ws("question"))
+                .select("row_id", "split", "answer", ex.plain_prompt(F.lit(system), user).alias("prompt_text"),
+                        F.explode(examples).alias("_e"))
+                .select("row_id", "_e.variant", "split", "answer", "prompt_text", F.col("_e.target").alias("target_text")))
+
+
+def build_mixed_sft_set(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """A letter example for every labelled question and a reasoning example for every chain,
+    written as JSON lines per split."""
+    out = out or scratch_dir(spark, "mixed_sft_set")
+    files.write_jsonl(mixed_sft_rows(read_table(spark, folder, "mcq_bank")), out, partition_by=["split"])
+    return files.read_jsonl(spark, out, MIXED_SET_SCHEMA).select(
+        "row_id", "variant", "split", "answer", "prompt_text", "target_text")
+
+
+def mixed_train_batches(spark: SparkSession, folder: str, batch_size: int = 8, max_prompt: int = 824,
+                        max_target: int = 200) -> DataFrame:
+    """The mixed set tokenised and, per split, in left-padded batches of similar length."""
+    rows = build_mixed_sft_set(spark, folder).withColumn("example", F.concat_ws(":", "row_id", "variant"))
+    examples = materialize(tokens.tokenize_examples(rows, tokens.CodepointTokenizer, max_prompt, max_target).select(
+        "row_id", "variant", "split", "example", "input_ids", "attention_mask", "labels"), "mixed_examples")
+    train, test = (tokens.length_batches(examples.filter(F.col("split") == part), batch_size, key="example", pad_left=True)
+                   for part in ("train", "test"))
+    used = examples.agg(F.ceil(F.count_if(F.col("split") == "train") / batch_size).alias("_used"))
+    test = test.crossJoin(F.broadcast(used)).withColumn("batch_no", F.col("batch_no") + F.col("_used"))
+    columns = ["row_id", "variant", "split", "batch_no", "padded_len", "input_ids", "attention_mask", "labels"]
+    return train.select(*columns).unionByName(test.select(*columns))
+
+
 BANK_TSV_COLUMNS = ["row_id", "question", "option_a", "option_b", "option_c", "option_d", "answer", "reasoning"]
 
 

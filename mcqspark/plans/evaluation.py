@@ -158,6 +158,76 @@ def eval_log_trends(spark: SparkSession, folder: str) -> DataFrame:
     return ev.eval_log_trends(log)
 
 
+def run_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of runs: on how many items they agree, and which of the two is right."""
+    replies, key, items = _tables(spark, folder, "replies", "answer_key", "test_items")
+    preds = (ev.run_predictions(replies).filter(F.col("predicted").isNotNull())
+               .join(items.select("item_id"), "item_id", "left_semi"))
+    votes = (preds.groupBy("item_id").agg(F.collect_list(F.struct("run_id", "predicted")).alias("votes"))
+                  .join(key.select("item_id", F.col("answer").alias("expected")), "item_id", "left"))
+    a, b, expected = F.col("a.predicted"), F.col("b.predicted"), F.col("expected")
+    pairs = (votes.select("expected", "votes", F.explode("votes").alias("a"))
+                  .select("expected", "a", F.explode("votes").alias("b")).filter("a.run_id < b.run_id")
+                  .groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"))
+                  .agg(F.count(F.lit(1)).alias("n_both"), F.count_if(a == b).alias("n_agree"),
+                       F.count_if((a == expected) & (b == expected)).alias("both_right"),
+                       F.count_if((a == expected) & (b != expected)).alias("only_a_right"),
+                       F.count_if((a != expected) & (b == expected)).alias("only_b_right"),
+                       F.count_if((a != expected) & (b != expected)).alias("both_wrong")))
+    runs = ev.run_list(replies)
+    grid = runs.select(F.col("run_id").alias("run_a")).join(runs.select(F.col("run_id").alias("run_b")),
+                                                            F.col("run_a") < F.col("run_b"))
+    counts = ["both_right", "only_a_right", "only_b_right", "both_wrong"]
+    return (grid.join(pairs, ["run_a", "run_b"], "left").fillna(0, ["n_both", "n_agree", *counts])
+                .select("run_a", "run_b", "n_both", "n_agree",
+                        safe_ratio(F.col("n_agree"), F.col("n_both"), None).alias("agreement"), *counts))
+
+
+def suspect_labels(spark: SparkSession, folder: str, min_votes: int = 2) -> DataFrame:
+    """Test items whose answer key more than half of the runs contradict with the same letter."""
+    replies, key, items = _tables(spark, folder, "replies", "answer_key", "test_items")
+    votes = ev.run_predictions(replies).filter(F.col("predicted").isNotNull()).join(
+        key.select("item_id", F.col("answer").alias("expected")), "item_id")
+    letters = votes.groupBy("item_id", "expected", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    most = F.max(F.struct("n", "predicted"))
+    per_item = letters.groupBy("item_id", "expected").agg(
+        F.sum("n").alias("n_votes"), most.alias("most"),
+        F.coalesce(F.sum(F.when(F.col("predicted") == F.col("expected"), F.col("n"))), F.lit(0)).alias("n_expected"))
+    suspect = per_item.filter((F.col("n_votes") >= min_votes) & (2 * F.col("most.n") > F.col("n_votes"))
+                              & (F.col("most.predicted") != F.col("expected")))
+    return (suspect.join(items.select("item_id", "question"), "item_id", "left")
+                   .select("item_id", "question", "expected", F.col("most.predicted").alias("suggested"), "n_votes",
+                           F.col("most.n").alias("n_suggested"), "n_expected"))
+
+
+RUN_AGREEMENT_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+p AS (SELECT run_id, item_id, predicted, answer FROM chosen LEFT JOIN answer_key USING (item_id)
+      WHERE predicted IS NOT NULL AND item_id IN (SELECT item_id FROM test_items)),
+r AS (SELECT DISTINCT run_id FROM replies),
+g AS (SELECT x.run_id AS run_a, y.run_id AS run_b FROM r x, r y WHERE x.run_id < y.run_id),
+m AS (SELECT x.run_id AS run_a, y.run_id AS run_b, x.predicted AS a, y.predicted AS b, x.answer AS k
+      FROM p x JOIN p y ON x.item_id = y.item_id AND x.run_id < y.run_id)
+SELECT run_a, run_b, count(a) AS n_both, count(*) FILTER (a = b) AS n_agree,
+       CASE WHEN count(a) > 0 THEN count(*) FILTER (a = b) / count(a) END AS agreement,
+       count(*) FILTER (a = k AND b = k) AS both_right, count(*) FILTER (a = k AND b <> k) AS only_a_right,
+       count(*) FILTER (a <> k AND b = k) AS only_b_right, count(*) FILTER (a <> k AND b <> k) AS both_wrong
+FROM g LEFT JOIN m USING (run_a, run_b) GROUP BY ALL
+"""
+
+SUSPECT_LABELS_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+v AS (SELECT item_id, answer AS expected, predicted, count(*) AS n FROM chosen JOIN answer_key USING (item_id)
+      WHERE predicted IS NOT NULL GROUP BY ALL),
+t AS (SELECT item_id, sum(n) AS n_votes, coalesce(sum(n) FILTER (predicted = expected), 0) AS n_expected FROM v GROUP BY ALL)
+SELECT item_id, question, expected, predicted AS suggested, n_votes::BIGINT AS n_votes, n AS n_suggested,
+       n_expected::BIGINT AS n_expected
+FROM v JOIN t USING (item_id) LEFT JOIN test_items USING (item_id)
+WHERE n_votes >= 2 AND 2 * n > n_votes AND predicted <> expected
+"""
+
+
+
 VALIDATE_MODEL_RUN_SQL = f"""
 WITH {CHOSEN_REPLIES_SQL},
 runs AS (SELECT DISTINCT run_id FROM replies),

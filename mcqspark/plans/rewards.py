@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mcqspark.functions import rewards as rw
+from mcqspark.functions.extract import extract_letter
 from mcqspark.operators import rewards as ops
 from mcqspark.plans.oracle_sql import WS_CLASS, strip_sql
 from mcqspark.operators.common import keep_first
@@ -48,6 +49,23 @@ def score_bands(spark: SparkSession, folder: str) -> DataFrame:
     return ops.score_bands(scored, "score", ["run_id"])
 
 
+def reward_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: mean and spread of the reward, and its mean over right and over wrong answers."""
+    replies = _responses(spark, folder).filter(F.col("error").isNull())
+    scored = ops.composite_reward(replies).withColumn("letter", extract_letter("response", "zh_loose")["letter"])
+    once = keep_first(scored.select("reply_id", "run_id", "item_id", "sample_no", "attempt", "reward", "letter"),
+                      ["run_id", "item_id", "sample_no", "attempt"], "reply_id")
+    key = read_table(spark, folder, "answer_key").select("item_id", F.col("answer").alias("expected"))
+    right = F.coalesce(F.col("letter") == F.col("expected"), F.lit(False))
+    wrong = F.col("expected").isNotNull() & ~right
+    reward = F.col("reward")
+    return once.join(key, "item_id", "left").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(reward).alias("reward_mean"),
+        F.coalesce(F.stddev_samp(reward), F.lit(0.0)).alias("reward_std"), F.count_if(right).alias("n_right"),
+        F.count_if(wrong).alias("n_wrong"), F.avg(F.when(right, reward)).alias("mean_right"),
+        F.avg(F.when(wrong, reward)).alias("mean_wrong"))
+
+
 def _has_any(col: str, terms: list[str]) -> str:
     return "(" + " OR ".join(f"contains({col}, '{t}')" for t in terms) + ")"
 

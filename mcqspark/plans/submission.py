@@ -150,6 +150,11 @@ def merge_checkpoint_results(spark: SparkSession, folder: str, run_id: str | Non
 STORED_RESULT = "run_id string, item_ref string, answer string"
 
 
+def check_submission_files(spark: SparkSession, folder: str, header: str = "id,answer") -> DataFrame:
+    """Per stored submission file: header, line format, order, repeats and gaps of the ids."""
+    return sub.file_checks(read_table(spark, folder, "submission_lines"), header)
+
+
 def write_details_audit(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Per labelled test item of a run: expected and predicted letters and a shortened response.
 
@@ -284,3 +289,19 @@ SELECT k.item_id, t.question, k.answer AS expected, c.predicted,
 FROM answer_key k JOIN test_items t USING (item_id)
 LEFT JOIN chosen c ON c.item_id = k.item_id AND c.run_id = {_RUN_OF_REPLIES}
 """
+
+CHECK_SUBMISSION_FILES_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) AS nth FROM submission_lines),
+d AS (SELECT *, regexp_full_match(line, '[0-9]{1,18},[ABCD]') AS good FROM l WHERE nth > 1),
+g AS (SELECT file_name, nth, split_part(line, ',', 1)::BIGINT AS id FROM d WHERE good),
+o AS (SELECT *, lag(id) OVER (PARTITION BY file_name ORDER BY nth) AS before FROM g),
+i AS (SELECT file_name, count(*) - count(DISTINCT id) AS n_repeats, count(*) FILTER (id < before) AS n_order_breaks,
+             count(DISTINCT id) AS ids, min(id) AS low, max(id) AS high FROM o GROUP BY file_name),
+n AS (SELECT file_name, count(*) FILTER (nth > 1) AS n_rows,
+             bool_or(nth = 1 AND regexp_replace(line, '^\ufeff', '') = 'id,answer') AS header_ok FROM l GROUP BY file_name),
+b AS (SELECT file_name, count(*) FILTER (NOT good) AS n_bad FROM d GROUP BY file_name),
+r AS (SELECT file_name, header_ok, n_rows, coalesce(n_bad, 0) AS n_bad, coalesce(n_order_breaks, 0) AS n_order_breaks,
+             coalesce(n_repeats, 0) AS n_repeats, n_rows = 0 OR coalesce(ids = n_rows AND low = 1 AND high = n_rows, false) AS ids_dense
+      FROM n LEFT JOIN b USING (file_name) LEFT JOIN i USING (file_name))
+SELECT *, header_ok AND ids_dense AND n_rows > 0 AND n_bad + n_order_breaks + n_repeats = 0 AS valid FROM r
+"""

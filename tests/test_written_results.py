@@ -58,8 +58,8 @@ def test_details_file_starts_with_a_byte_order_mark(spark, tmp_folder):
 
 
 def test_a_missing_column_is_reported(spark):
-    with pytest.raises(ValueError, match="answer"):
-        clean.resolve_columns(spark.createDataFrame([("q", "a", "b", "c", "d")], "question string, option_a string, option_b string, option_c string, option_d string"))
+    with pytest.raises(ValueError, match="option_d"):
+        clean.resolve_columns(spark.createDataFrame([("q", "a", "b", "c")], "question string, option_a string, option_b string, option_c string"))
 
 
 def test_first_errors_of_each_run(spark):
