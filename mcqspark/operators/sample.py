@@ -1,7 +1,8 @@
 """Exact, seeded sampling, shuffling, splitting, balancing and mixing.
 
-All of these rest on one primitive, :func:`hash_rank`: every row gets an exact 1-based rank by
-``seeded_hash(seed, key)`` within its group, without a global single-task window.
+All of these order rows by ``seeded_hash(seed, key)``. Where the first rows of a group are wanted,
+:func:`mark_first` finds the hash at which they end. Where every row needs its place,
+:func:`hash_rank` gives exact 1-based ranks within each group, without a global single-task window.
 
 How the rank is distributed: rows are bucketed by the top bits of their hash. A grouped count per
 (group, bucket) is tiny (groups x 2^bits rows); a window over that small table turns the counts
@@ -13,22 +14,19 @@ third of the table; no task ever sees more than ~1/2^bits of a group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mcqspark.functions.hashing import hash_bucket, seeded_hash
+from mcqspark.session import materialize
 
 DEFAULT_SEED = 42
 # 2^16 buckets: at 10^11 rows a (group, bucket) window sorts about 1.5 million rows, while the
 # broadcast offsets table stays at groups x 65,536 rows (a few MB for four answer letters).
 DEFAULT_BUCKET_BITS = 16
 
-# Label counts up to which per-label tables (quotas, and rank offsets of labels x 2^16 buckets
-# when bounded) are broadcast; the label count is measured before the plan is chosen.
-MAX_BROADCAST_LABELS = 16
-
 
 def hash_rank(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED, by: Sequence[str] = (),
               bits: int = DEFAULT_BUCKET_BITS, bounded_groups: bool = False) -> DataFrame:
@@ -40,15 +38,20 @@ def hash_rank(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED, by: Sequenc
     the rank window partitions on, so the rows are shuffled once either way and AQE still turns
     the join into a broadcast when the table proves small at run time.
     """
-    d, offsets = _bucket_offsets(df, key, seed, list(by), bits)
-    return _ranked(d, offsets, key, list(by), bounded_groups)
+    by = list(by)
+    d, offsets = _bucket_offsets(df, key, seed, by, bits)
+    offsets = offsets.drop("_c")
+    joined = d.join(F.broadcast(offsets) if bounded_groups or not by else offsets, [*by, "_b"])
+    local = Window.partitionBy(*by, "_b").orderBy("_h", key)
+    return (joined.withColumn("_rank", F.col("_off") + F.row_number().over(local))
+                  .drop("_h", "_b", "_off"))
 
 
 def _bucket_offsets(df: DataFrame, key: str, seed, by: list[str], bits: int) -> tuple[DataFrame, DataFrame]:
     """Rows with their hash ``_h`` and bucket ``_b``, and the offsets table.
 
-    The offsets table has one row per (group, bucket): ``_off``, the rows of the group in earlier
-    buckets, and ``_n``, the group's size.
+    The offsets table has one row per (group, bucket): ``_c``, its rows, ``_off``, the rows of the
+    group in earlier buckets, and ``_n``, the group's size.
     """
     d = (df.withColumn("_h", seeded_hash(seed, key))
            .withColumn("_b", hash_bucket(F.col("_h"), bits)))
@@ -56,18 +59,36 @@ def _bucket_offsets(df: DataFrame, key: str, seed, by: list[str], bits: int) ->
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-                     .withColumn("_n", F.sum("_c").over(whole))
-                     .drop("_c"))
+                     .withColumn("_n", F.sum("_c").over(whole)))
     return d, offsets
 
 
-def _ranked(d: DataFrame, offsets: DataFrame, key: str, by: list[str], bounded_groups: bool) -> DataFrame:
-    if bounded_groups or not by:
-        offsets = F.broadcast(offsets)
-    joined = d.join(offsets, by + ["_b"])
-    local = Window.partitionBy(*by, "_b").orderBy("_h", key)
-    return (joined.withColumn("_rank", F.col("_off") + F.row_number().over(local))
-                  .drop("_h", "_b", "_off"))
+def mark_first(df: DataFrame, quota: Callable[[DataFrame], DataFrame], key: str = "row_id", seed=DEFAULT_SEED,
+               by: Sequence[str] = (), bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """Add ``_first``: whether a row is among the first of its group, ordered by seeded hash then key.
+
+    ``quota`` turns a table of group sizes (``by``, ``_n``) into one of the rows wanted (``by``,
+    ``_q``). Rows of groups without a quota are dropped.
+
+    The bucket counts tell in which bucket a group's quota ends, and only the keys in that bucket
+    are ranked. The last row within the quota then marks the cut: every other row is compared with
+    it where it lies, so whole rows are neither shuffled nor sorted.
+    """
+    by = list(by)
+    d, offsets = _bucket_offsets(df.select(key, *by), key, seed, by, bits)
+    offsets = materialize(offsets, "bucket_offsets")
+    wanted = materialize(quota(offsets.groupBy(*by).agg(F.max("_n").alias("_n"))).select(*by, "_q"), "quotas")
+    sized = offsets.join(wanted, by) if by else offsets.crossJoin(wanted)
+    last = (sized.withColumn("_need", F.least("_q", "_n") - F.col("_off"))
+                 .filter((F.col("_need") > 0) & (F.col("_need") <= F.col("_c"))).select(*by, "_b", "_need"))
+    nth = F.row_number().over(Window.partitionBy(*by, "_b").orderBy("_h", key))
+    cuts = (d.join(materialize(last, "cut_buckets"), [*by, "_b"]).withColumn("_nth", nth)
+             .filter(F.col("_nth") == F.col("_need")).select(*by, F.struct("_h", F.col(key).alias("_k")).alias("_cut")))
+    # Written, so that Spark knows how small the table is before it plans the join with the rows.
+    cuts = materialize(wanted.join(cuts, by, "left") if by else wanted.join(cuts, how="left"), "cuts").drop("_q")
+    marked = df.join(cuts, by) if by else df.crossJoin(F.broadcast(cuts))
+    here = F.struct(seeded_hash(seed, key).alias("_h"), F.col(key).alias("_k"))
+    return marked.withColumn("_first", F.coalesce(here <= F.col("_cut"), F.lit(False))).select(*df.columns, "_first")
 
 
 def sample_exact(df: DataFrame, key: str = "row_id", n: int | None = None,
@@ -75,12 +96,8 @@ def sample_exact(df: DataFrame, key: str = "row_id", n: int | None = None,
     """Exactly ``min(n, N)`` rows, or ``max(1, floor(N * fraction))`` rows, without replacement."""
     if (n is None) == (fraction is None):
         raise ValueError("give exactly one of n or fraction")
-    ranked = hash_rank(df, key, seed)
-    if n is not None:
-        keep = F.col("_rank") <= F.lit(n)
-    else:
-        keep = F.col("_rank") <= F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(fraction)))
-    return ranked.filter(keep).drop("_rank", "_n")
+    wanted = F.lit(n) if n is not None else F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(fraction)))
+    return mark_first(df, lambda sizes: sizes.withColumn("_q", wanted.cast("long")), key, seed).filter("_first").drop("_first")
 
 
 def shuffle_rows(df: DataFrame, key: str = "row_id", seed=DEFAULT_SEED,
@@ -95,25 +112,18 @@ def split_random(df: DataFrame, key: str = "row_id", test_size: float = 0.1, see
 
     Tables of ``min_rows`` rows or fewer are not split (all 'train').
     """
-    ranked = hash_rank(df, key, seed)
-    n_test = F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(test_size).cast("decimal(20,10)"))
-    is_test = (F.col("_rank") <= n_test) & (F.col("_n") > min_rows)
-    return (ranked.withColumn(out, F.when(is_test, "test").otherwise("train"))
-                  .drop("_rank", "_n"))
+    n_test = F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(test_size).cast("decimal(20,10)")).cast("long")
+    marked = mark_first(df, lambda sizes: sizes.withColumn("_q", F.when(F.col("_n") > min_rows, n_test).otherwise(0)), key, seed)
+    return marked.withColumn(out, F.when(F.col("_first"), "test").otherwise("train")).drop("_first")
 
 
 def balance_classes(df: DataFrame, label: str = "answer", key: str = "row_id",
                     seed=DEFAULT_SEED) -> DataFrame:
-    """Downsample each label to exactly the size of the smallest label present.
+    """Downsample each label to exactly the size of the smallest label present."""
+    def smallest(sizes: DataFrame) -> DataFrame:
+        return sizes.crossJoin(F.broadcast(sizes.agg(F.min("_n").alias("_q"))))
 
-    The smallest size comes from the (label x bucket) offsets table, so it costs no extra pass
-    over the rows; it is one number, joined to every row as a broadcast.
-    """
-    d, offsets = _bucket_offsets(df, key, seed, [label], DEFAULT_BUCKET_BITS)
-    smallest = offsets.agg(F.min("_n").alias("_m"))
-    return (_ranked(d, offsets, key, [label], False).crossJoin(F.broadcast(smallest))
-                  .filter(F.col("_rank") <= F.col("_m"))
-                  .drop("_rank", "_n", "_m"))
+    return mark_first(df, smallest, key, seed, [label]).filter("_first").drop("_first")
 
 
 def split_stratified(df: DataFrame, label: str = "answer", key: str = "row_id",
@@ -130,7 +140,7 @@ def split_stratified(df: DataFrame, label: str = "answer", key: str = "row_id",
     """
     ts = F.lit(test_size).cast("decimal(20,10)")
     per = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
-    smallest, n_labels = per.agg(F.min("_c"), F.count(F.lit(1))).first()
+    smallest = per.agg(F.min("_c")).first()[0]
     if smallest is None or smallest < min_class:
         return split_random(df, key, test_size, seed, out)
     quota_exact = F.col("_c").cast("decimal(20,0)") * ts
@@ -144,11 +154,8 @@ def split_stratified(df: DataFrame, label: str = "answer", key: str = "row_id",
                      Window.partitionBy().orderBy(F.desc("_rem"), F.asc(label))))
                  .withColumn("_q", F.col("_base") + F.when(F.col("_ord") <= F.col("_left"), 1).otherwise(0))
                  .select(label, "_q"))
-    few = n_labels <= MAX_BROADCAST_LABELS
-    ranked = hash_rank(df, key, seed, by=[label], bounded_groups=few)
-    return (ranked.join(F.broadcast(quotas) if few else quotas, label)
-                  .withColumn(out, F.when(F.col("_rank") <= F.col("_q"), "test").otherwise("train"))
-                  .drop("_rank", "_n", "_q"))
+    marked = mark_first(df, lambda sizes: quotas, key, seed, [label])
+    return marked.withColumn(out, F.when(F.col("_first"), "test").otherwise("train")).drop("_first")
 
 
 def mix_sources(df: DataFrame, source: str, weights: Mapping[str, float], key: str = "row_id",
@@ -171,7 +178,4 @@ def mix_sources(df: DataFrame, source: str, weights: Mapping[str, float], key: s
     quotas = (per.crossJoin(m)
                  .withColumn("_q", F.floor(F.col("_M").cast("decimal(20,0)") * F.col("_w")).cast("bigint"))
                  .select(source, "_q"))
-    ranked = hash_rank(df, key, seed, by=[source])
-    return (ranked.join(F.broadcast(quotas), source)
-                  .filter(F.col("_rank") <= F.col("_q"))
-                  .drop("_rank", "_n", "_q"))
+    return mark_first(df, lambda sizes: quotas, key, seed, [source]).filter("_first").drop("_first")
