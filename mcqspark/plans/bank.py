@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,23 +81,24 @@ def dedup_questions_first(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_question_bank(spark: SparkSession, folder: str, out: str | None = None,
                         min_retention: float = 0.5) -> DataFrame:
-    """The bank cleaning job: clean, write the table and the step report, then check retention.
+    """The bank cleaning job: clean, write the table and the step report, then judge the run.
 
-    The cleaned table and report are written first; the job then fails when fewer than
-    ``min_retention`` of the input rows survive, so the output is still there to inspect.
+    Below ``out``: ``bank``, ``report`` and ``status``, one row with ``retention`` and ``failed``. A run
+    that keeps less than ``min_retention`` of its input is marked as failed and logged as an error;
+    its rows are returned all the same.
     """
     raw = bank(spark, folder)
     out = out or scratch_dir(spark, "clean_question_bank")
-    cleaned = clean.clean_bank(raw.select(*BANK_OUTPUT))
-    cleaned.write.parquet(f"{out}/bank")
-    report = clean.cleaning_report(raw)
-    report.write.parquet(f"{out}/report")
-    row = (spark.read.parquet(f"{out}/report").filter(F.col("step") == "output")
-           .select("retention").collect())
-    retention = row[0]["retention"] if row else 0.0
-    if retention < min_retention:
-        raise RuntimeError(f"cleaning kept {retention:.1%} of the bank, under {min_retention:.0%}; "
-                           f"output left at {out}")
+    clean.clean_bank(raw.select(*BANK_OUTPUT)).write.parquet(f"{out}/bank")
+    clean.cleaning_report(raw).write.parquet(f"{out}/report")
+    status = (spark.read.parquet(f"{out}/report").filter(F.col("step") == "output")
+              .agg(F.coalesce(F.max("retention"), F.lit(0.0)).alias("retention"))
+              .withColumn("failed", F.col("retention") < min_retention))
+    status.write.parquet(f"{out}/status")
+    judged = spark.read.parquet(f"{out}/status").first()
+    if judged["failed"]:
+        logging.getLogger(__name__).error("cleaning kept %.1f%% of the bank, under %.0f%%; see %s",
+                                          100 * judged["retention"], 100 * min_retention, out)
     return spark.read.parquet(f"{out}/bank")
 
 
@@ -225,6 +228,7 @@ WITH {_STAGES_SQL}
 SELECT row_id, source_file, line_no, question, option_a, option_b, option_c, option_d, answer, reasoning,
        topic, difficulty, qtype, lang FROM kept
 """
+CLEAN_QUESTION_BANK_SQL = CLEANED_BANK_SQL
 
 _BANK_COLUMNS = ["row_id", "source_file", "line_no", "question", "option_a", "option_b", "option_c", "option_d",
                  "answer", "reasoning", "topic", "difficulty", "qtype", "lang", "quality", "created_at",

@@ -70,9 +70,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique output folder below the shared checkpoint folder for one job run."""
+    """A new, unique folder for one job run, below the application's folder in the shared checkpoint folder.
+
+    All that an application writes without being given a path lies in ``mcqspark/<application id>``.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/mcqspark/{name}/{uuid.uuid4().hex}"
+    return f"{root}/mcqspark/{spark.sparkContext.applicationId}/{name}/{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str):

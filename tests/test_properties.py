@@ -181,14 +181,13 @@ def test_length_batches_pad_to_each_batch_longest(spark, sf_mid, batch_size):
     assert list(sizes.index) == list(range(len(sizes))) and (sizes.iloc[:-1] == batch_size).all()
 
 
-def test_clean_job_fails_after_writing(spark, sf_mid, tmp_folder):
+def test_clean_job_reports_a_low_yield_and_keeps_the_rows(spark, sf_mid, tmp_folder):
     out = os.path.join(tmp_folder, "clean")
-    with pytest.raises(RuntimeError):
-        bank.clean_question_bank(spark, sf_mid, out=out)
-    assert spark.read.parquet(f"{out}/bank").count() > 0
-    assert spark.read.parquet(f"{out}/report").count() == 7
-    kept = bank.clean_question_bank(spark, sf_mid, out=os.path.join(tmp_folder, "clean2"), min_retention=0.4)
-    assert kept.count() == spark.read.parquet(f"{out}/bank").count()
+    for share, failed in ((0.99, True), (0.01, False)):
+        kept = bank.clean_question_bank(spark, sf_mid, out=f"{out}{failed}", min_retention=share)
+        assert spark.read.parquet(f"{out}{failed}/status").first()["failed"] is failed
+        assert kept.count() == spark.read.parquet(f"{out}{failed}/bank").count() > 0
+        assert spark.read.parquet(f"{out}{failed}/report").count() == 7
 
 
 def test_ordered_position_matches_row_number_under_skew(spark):
