@@ -99,7 +99,7 @@ def clean_question_bank(spark: SparkSession, folder: str, out: str | None = None
     if judged["failed"]:
         logging.getLogger(__name__).error("cleaning kept %.1f%% of the bank, under %.0f%%; see %s",
                                           100 * judged["retention"], 100 * min_retention, out)
-    return spark.read.parquet(f"{out}/bank")
+    return spark.read.parquet(f"{out}/bank").select(*BANK_OUTPUT)
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,25 +32,21 @@ def generation_batch_report(spark: SparkSession, folder: str) -> DataFrame:
         "call_id", "raw_count", "valid_count", "pct_a", "pct_b", "pct_c", "pct_d")
 
 
-def generation_shortfall(spark: SparkSession, folder: str, target: int = 3) -> DataFrame:
-    """Per grid task: calls made, valid questions received, and how many of ``target`` are missing.
+def generation_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per planned task of a cycle: calls made, valid questions received, and how many are missing.
 
-    The grid is rebuilt from the calls (see :func:`generation_grid`); valid counts follow the
-    per-call batch report. Tasks never called show zero calls and the full target as shortfall,
-    so the report lists exactly what a follow-up generation pass has to request.
+    Valid questions follow the per-call batch report; the plan says how many are wanted. Topic,
+    difficulty and type come from the calls and are null for a task that was never called.
     """
-    calls = read_table(spark, folder, "gen_replies")
-    keys = ["cycle", "topic", "difficulty", "qtype"]
-    valid = gen.batch_report(calls).select("call_id", "valid_count")
-    per_task = (calls.select("call_id", *keys).join(valid, "call_id")
-                     .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_calls"),
-                                         F.sum("valid_count").cast("bigint").alias("n_valid")))
-    out = gen.grid_from_calls(calls).join(per_task, keys, "left")
-    n_valid = F.coalesce(F.col("n_valid"), F.lit(0)).cast("bigint")
-    return out.select("task_id", "cycle", "task_no", "topic", "difficulty", "qtype",
-                      F.coalesce(F.col("n_calls"), F.lit(0)).cast("bigint").alias("n_calls"),
-                      n_valid.alias("n_valid"),
-                      F.greatest(F.lit(target) - n_valid, F.lit(0)).cast("bigint").alias("shortfall"))
+    task = ["cycle", "task_no"]
+    received = (gen.batch_report(read_table(spark, folder, "gen_replies")).groupBy(*task)
+                .agg(*[F.max(c).alias(c) for c in ("topic", "difficulty", "qtype")],
+                     F.count(F.lit(1)).alias("n_calls"), F.sum("valid_count").alias("n_valid")))
+    missing = F.greatest(F.col("questions_wanted") - F.col("n_valid"), F.lit(0)).cast("bigint")
+    return (read_table(spark, folder, "gen_plan").select(*task, "questions_wanted").join(received, task, "left")
+            .fillna(0, ["n_calls", "n_valid"])
+            .select(*task, "topic", "difficulty", "qtype", "questions_wanted", "n_calls", "n_valid",
+                    missing.alias("shortfall")))
 
 
 # Answer-letter mix the generator is asked for by default.
@@ -106,26 +102,11 @@ SELECT g.call_id, CAST(coalesce(raw_count, 0) AS INTEGER) AS raw_count,
 FROM gen_replies g LEFT JOIN agg USING (call_id)
 """
 
-_DIM_SQL = """{d} AS (SELECT {c}, row_number() OVER (ORDER BY {c}) - 1 AS {i}
-        FROM (SELECT DISTINCT {c} FROM gen_replies WHERE {c} IS NOT NULL) x)"""
-
 GENERATION_SHORTFALL_SQL = f"""
 WITH br AS ({GENERATION_BATCH_REPORT_SQL}),
-{_DIM_SQL.format(d="t", c="topic", i="ti")},
-{_DIM_SQL.format(d="d", c="difficulty", i="di")},
-{_DIM_SQL.format(d="q", c="qtype", i="qi")},
-n AS (SELECT count(DISTINCT topic) AS nt, count(DISTINCT difficulty) AS nd, count(DISTINCT qtype) AS nq,
-             max(cycle) AS mc FROM gen_replies),
-c AS (SELECT r.cycle FROM n, range(0, n.mc + 1) r(cycle)),
-grid AS (
-  SELECT CAST(c.cycle * nt * nd * nq + ti * nd * nq + di * nq + qi AS BIGINT) AS task_id,
-         CAST(c.cycle AS INTEGER) AS cycle, CAST(ti * nd * nq + di * nq + qi AS INTEGER) AS task_no,
-         topic, difficulty, qtype
-  FROM c, t, d, q, n),
-per AS (SELECT g.cycle, g.topic, g.difficulty, g.qtype, count(*) AS n_calls, sum(br.valid_count) AS n_valid
-        FROM gen_replies g JOIN br USING (call_id) GROUP BY g.cycle, g.topic, g.difficulty, g.qtype)
-SELECT grid.task_id, grid.cycle, grid.task_no, grid.topic, grid.difficulty, grid.qtype,
-       CAST(coalesce(n_calls, 0) AS BIGINT) AS n_calls, CAST(coalesce(n_valid, 0) AS BIGINT) AS n_valid,
-       CAST(greatest(3 - coalesce(n_valid, 0), 0) AS BIGINT) AS shortfall
-FROM grid LEFT JOIN per USING (cycle, topic, difficulty, qtype)
+g AS (SELECT cycle, task_no, max(topic) AS topic, max(difficulty) AS difficulty, max(qtype) AS qtype,
+             count(*) AS n_calls, sum(valid_count) AS n_valid FROM gen_replies JOIN br USING (call_id) GROUP BY ALL)
+SELECT cycle, task_no, topic, difficulty, qtype, questions_wanted, coalesce(n_calls, 0) AS n_calls,
+       coalesce(n_valid, 0)::BIGINT AS n_valid, greatest(questions_wanted - coalesce(n_valid, 0), 0)::BIGINT AS shortfall
+FROM gen_plan LEFT JOIN g USING (cycle, task_no)
 """
