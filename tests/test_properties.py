@@ -243,7 +243,7 @@ def test_generation_grid_is_the_full_product(spark, folder_name):
 
 
 def test_reasoning_set_is_balanced_split_and_expanded(spark, sf_mid, tmp_folder):
-    out = datasets.build_reasoning_sft_set(spark, sf_mid, out=tmp_folder).toPandas()
+    out = datasets.build_reasoning_sft_set(spark, sf_mid, out=os.path.join(tmp_folder, "set")).toPandas()
     bank_rows = read_table(spark, sf_mid, "mcq_bank").select("row_id", "question", "answer").toPandas()
     src = bank_rows.set_index("row_id").loc[out["row_id"].unique()]
     # one row per question, every letter equally often
