@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ SHORT, WINDOW, LONG = 40, 120, 160
 #: Characters of benchmark text that are searched for in one pass over the documents.
 PASS_CHARS = 8 << 20
 
+IS_ALPHANUMERIC = np.array([chr(c).isalnum() for c in range(1 << 16)])
+
 _HITS = "array<struct<item_id:{item}, edits:int>>"
 
 
@@ -66,17 +67,12 @@ def _mark(batches: Iterator[pa.RecordBatch], index: PassageIndex) -> Iterator[pa
         yield part.set_column(place, part.schema.field(place), column)
 
 
-@cache
-def _alphanumeric() -> np.ndarray:
-    return np.array([chr(c).isalnum() for c in range(1 << 16)])
-
-
 def letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The comparable characters of all texts end to end, and where each text starts (plus the end)."""
     data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(column, "")))
     before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
-    solid = _alphanumeric()[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    solid = IS_ALPHANUMERIC[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
     keep = solid.copy()
     keep[1:] |= solid[:-1]  # the first of the characters between two words stands for them all
     kept = np.append(0, np.cumsum(keep))

@@ -92,10 +92,13 @@ def byte_runs(words: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
 class Words(PieceTable):
     """The lower-cased word of every distinct piece."""
 
-    def forget(self) -> None:
-        super().forget()
+    def __init__(self):
+        super().__init__()
         self.words: list[bytes] = []
 
+    def trim(self, rows: int) -> None:
+        del self.words[rows:]
+
     def add(self, pieces: list[bytes]) -> None:
         self.words += [p.decode("utf-8").strip().lower().encode("utf-8") for p in pieces]
 
@@ -106,10 +109,10 @@ class WordCosts(PieceTable):
     def __init__(self, trees: ContextTrees):
         self.trees = trees
         super().__init__()
+        self.costs = np.zeros((0, len(trees.languages)))
 
-    def forget(self) -> None:
-        super().forget()
-        self.costs = np.zeros((0, len(self.trees.languages)))
+    def trim(self, rows: int) -> None:
+        self.costs = self.costs[:rows]
 
     def add(self, pieces: list[bytes]) -> None:
         words = [p.decode("utf-8").strip().lower().encode("utf-8") for p in pieces]

@@ -56,11 +56,11 @@ class TokenCounts(PieceTable):
     def __init__(self, merges: Merges):
         self.merges = merges
         super().__init__()
-
-    def forget(self) -> None:
-        super().forget()
         self.counts = np.zeros(0, dtype=np.int64)
 
+    def trim(self, rows: int) -> None:
+        self.counts = self.counts[:rows]
+
     def add(self, pieces: list[bytes]) -> None:
         words, owner, counts = [], [], np.zeros(len(pieces), dtype=np.int64)
         for k, piece in enumerate(pieces):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import sys
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,22 +66,27 @@ class TokenIds(PieceTable):
     """Token ids per distinct piece: ``sizes[row]`` ids from ``ids[starts[row]]`` on."""
 
     def __init__(self, model: str):
+        # Spark runs a worker per core; threads within each would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        super().__init__()
-
-    def forget(self) -> None:
-        super().forget()
+        super().__init__(limit=500_000)
         self.ids, self.sizes, self.starts = (np.zeros(0, dtype=t) for t in (np.uint32, np.int64, np.int64))
 
+    def trim(self, rows: int) -> None:
+        self.ids = self.ids[:self.sizes[:rows].sum()]
+        self.starts, self.sizes = self.starts[:rows], self.sizes[:rows]
+
     def add(self, pieces: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in pieces],
-                                                                 add_special_tokens=False)]
+        texts = [p.decode("utf-8") for p in pieces]
+        # The library returns far more than ids, so only a few pieces are held in its form at a time.
+        found = [e.ids for k in range(0, len(texts), 4096)
+                 for e in self.tokenizer.encode_batch_fast(texts[k:k + 4096], add_special_tokens=False)]
         sizes = np.array([len(ids) for ids in found], dtype=np.int64)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their number per text."""
@@ -93,10 +101,21 @@ class TokenIds(PieceTable):
         return out, lengths + 1
 
 
+def _table(model: str) -> TokenIds:
+    """The worker's table, kept from one task to the next.
+
+    It hangs on the interpreter, because this module's own variables are sent anew with every task.
+    """
+    kept = getattr(sys, "_token_table", None)
+    if kept is None or kept[0] != model:
+        sys._token_table = kept = (model, TokenIds(model))
+    return kept[1]
+
+
 def _segments(batches: Iterator[pa.RecordBatch], model: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    table = TokenIds(model)
+    table = _table(model)
     held, number, part = [], 0, 0
-    for texts in slices(batches):
+    for texts in slices(batches, size=1 << 20):
         ids, lengths = table.encode(texts.column("text"), end_id)
         part = texts.column("part")[0].as_py()
         held.append((texts.column("doc_id").to_pylist(), lengths, ids))

@@ -26,6 +26,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, symbols: np.ndarray) -> WaveletMatrix:
         digits = max(1, int(symbols.max(initial=0)).bit_length())
+        symbols = symbols.astype(np.uint16 if digits <= 16 else np.uint32)
         width = -(-len(symbols) // (8 * BLOCK)) * BLOCK
         planes = np.zeros((digits, width), dtype=np.uint8)
         for plane, digit in enumerate(range(digits - 1, -1, -1)):
@@ -48,13 +49,14 @@ class WaveletMatrix:
 
     def symbols(self) -> np.ndarray:
         """The whole sequence, by undoing one plane after the other from the lowest digit up."""
-        out = np.zeros(self.length, dtype=np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.length, dtype=kind)
         for digit, plane in enumerate(self.planes[::-1]):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             before = np.empty_like(out)
             zeros = self.length - int(self.ranks[len(self.planes) - 1 - digit, -1])
             before[~ones] = out[:zeros]
-            before[ones] = out[zeros:] | np.uint32(1 << digit)
+            before[ones] = out[zeros:] | kind(1 << digit)
             out = before
         return out
 
