@@ -9,7 +9,7 @@ def test_stages_take_effect(spark, tmp_folder):
     leaks = [(400, sentence(900, 30) + " " + sentence(901, 30) + " " + sentence(902, 20), "xx", "s3")]
     docs = spark.createDataFrame(good + copies + junk + leaks, "doc_id long, text string, lang string, source string")
     docs.write.parquet(f"{tmp_folder}/documents.parquet")
-    labels = [(k, 1, 0) for k in range(0, 120, 2)]
+    labels = [(k, 1, 0) for k in [*range(120), 400]]  # every made-up text has words of its own
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_folder}/labels.parquet")
     spark.createDataFrame([(1, sentence(901, 30))], "item_id int, text string").write.parquet(f"{tmp_folder}/benchmark.parquet")
     docs, left = spark.read.parquet(f"{tmp_folder}/documents.parquet"), {}
