@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -17,8 +18,10 @@ from mcqspark.session import materialize
 
 #: Signature slots. Slots are compared by 16 bits each.
 SLOTS = 160
-#: Share of equal slots from which two documents belong to one neighbourhood.
-LOOSE = 0.5
+#: Equal slots from which a document belongs to the neighbourhood of a bucket's leader.
+LOOSE = SLOTS // 2
+#: Signatures of one block of a bucket, and rows of one task's share of the buckets.
+BLOCK_SKETCHES, LOT_ROWS = 4096, 1 << 13
 #: Documents and shingles of one block of a neighbourhood that is compared as a whole.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 19
 
@@ -30,6 +33,16 @@ def band_rows(percent: int, slots: int = SLOTS, missed: float = 1e-8) -> int:
     return max(fits, default=1)
 
 
+def fewest_equal(percent: int, missed: float = 1e-9) -> int:
+    """The slots that a pair at the threshold has in common, but for a probability under ``missed``."""
+    share, below = percent / 100, 0.0
+    for equal in range(SLOTS):
+        below += comb(SLOTS, equal) * share ** equal * (1 - share) ** (SLOTS - equal)
+        if below >= missed:
+            return equal
+    return SLOTS
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar texts.
 
@@ -45,27 +58,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     * Rows that repeat a doc_id are judged by their own text. A row without a doc_id is linked
       with nothing, has a null component and is kept.
 
-    Equal sets collapse to one representative first. Signature bands then name, for every
-    representative, a leader it might resemble; pairs with half of their slots alike or more form
-    neighbourhoods, and inside these all full sets are compared, in blocks of bounded size that
-    each report a spanning forest of links instead of all pairs.
+    Equal sets collapse to one representative first. Signature bands deal the representatives into
+    buckets. Each is compared with its buckets' leaders, and then with all members of its buckets
+    that this left in other neighbourhoods. Inside the neighbourhoods all full sets are compared,
+    in blocks of bounded size that each report a spanning forest of links instead of all pairs.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates` with ``text_hash``, which tells rows of one doc_id apart."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     prints = materialize(docs.mapInArrow(lambda batches: _fingerprints(batches, width), _PRINT), "set_prints")
     classes = materialize(prints.where("n_shingles > 0 and doc_id is not null")
-                                .groupBy("h1", "h2", "n_shingles", "sketch").agg(F.min("doc_id").alias("rep")),
+                                .groupBy("h1", "h2", "n_shingles", "sketch")
+                                .agg(F.min(F.struct("doc_id", "text_hash")).alias("rep"))
+                                .withColumn("node", F.monotonically_increasing_id()),
                           "set_classes")
-    hoods = _neighbourhoods(classes, band_rows(percent))
+    hoods = _neighbourhoods(classes, band_rows(percent), fewest_equal(percent))
     links = _confirmed_links(docs, classes, hoods, width, percent)
-    roots = connected_components(links, "a", "b")
-    named = (classes.join(roots, F.col("rep") == F.col("node"), "left")
-                    .select("h1", "h2", F.coalesce("root", "rep").alias("component_id")))
+    linked = classes.select("h1", "h2", "rep", "node").join(connected_components(links, "a", "b"), "node", "left")
+    firsts = linked.where("root is not null").groupBy("root").agg(F.min("rep").alias("first"))
+    named = linked.join(firsts, "root", "left").select("h1", "h2", F.coalesce("first", "rep").alias("first"))
     single = "n_shingles = 0 or doc_id is null"
-    grouped = prints.where(f"not ({single})").join(named, ["h1", "h2"])
-    alone = prints.where(single).withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "n_shingles", "component_id"]
-    return (grouped.select(*columns).unionByName(alone.select(*columns))
-                   .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    grouped = (prints.where(f"not ({single})").join(named, ["h1", "h2"])
+                     .withColumn("component_id", F.col("first.doc_id"))
+                     .withColumn("kept", F.struct("doc_id", "text_hash") == F.col("first")))
+    alone = prints.where(single).withColumn("component_id", F.col("doc_id")).withColumn("kept", F.lit(True))
+    columns = ["doc_id", "text_hash", "n_shingles", "component_id", "kept"]
+    return grouped.select(*columns).unionByName(alone.select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -79,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return kept if twice.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
-_PRINT = "doc_id long, n_shingles long, h1 long, h2 long, sketch binary"
+_PRINT = "doc_id long, text_hash long, n_shingles long, h1 long, h2 long, sketch binary"
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -96,43 +117,94 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         whole = (sums[:, ends] - sums[:, ends - sizes]).view(np.int64)
         sketch = mix(signatures(keys, rows, SLOTS)).astype(np.uint16)
         yield pa.record_batch([
-            part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(whole[0]), pa.array(whole[1]),
+            part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(whole[0]), pa.array(whole[1]),
             pa.array([s.tobytes() if n else None for s, n in zip(sketch, sizes)], pa.binary()),
-        ], names=["doc_id", "n_shingles", "h1", "h2", "sketch"])
+        ], names=["doc_id", "text_hash", "n_shingles", "h1", "h2", "sketch"])
 
 
-def _neighbourhoods(classes: DataFrame, rows: int) -> DataFrame:
+def _neighbourhoods(classes: DataFrame, rows: int, fewest: int) -> DataFrame:
     """``node``, ``root``: neighbourhoods of representatives; a linked pair lies within one.
 
-    A bucket's members are paired with its smallest member only, so a bucket of any size gives
-    fewer pairs than it has members.
+    A bucket's members are first paired with its smallest member only, which joins most groups with
+    fewer pairs than members. The leader may be an unrelated text, so members that are still in
+    different neighbourhoods are then compared with each other.
     """
     bands = [F.xxhash64(F.lit(b), F.expr(f"substring(sketch, {2 * rows * b + 1}, {2 * rows})"))
              for b in range(SLOTS // rows)]
-    buckets = classes.select("rep", F.explode(F.array(*bands)).alias("band"))
-    leaders = (buckets.groupBy("band").agg(F.min("rep").alias("lead"), F.max("rep").alias("_last"))
+    buckets = classes.select("node", F.explode(F.array(*bands)).alias("band"))
+    leaders = (buckets.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("_last"))
                       .where("lead <> _last").drop("_last"))
-    pairs = buckets.join(leaders, "band").where("rep <> lead").select("lead", "rep").distinct()
-    sketches = classes.select(F.col("rep").alias("_id"), "sketch")
-    compared = (pairs.join(sketches.withColumnRenamed("sketch", "s1"), F.col("lead") == F.col("_id")).drop("_id")
-                     .join(sketches.withColumnRenamed("sketch", "s2"), F.col("rep") == F.col("_id")).drop("_id"))
-    return connected_components(compared.mapInArrow(_resembling, "lead long, rep long"), "lead", "rep")
-
-
-def _resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    led = materialize(buckets.join(leaders, "band").where("node <> lead"), "led_members")
+    sketches = classes.select(F.col("node").alias("_id"), "sketch")
+    compared = (led.select("lead", "node").distinct()
+                   .join(sketches.withColumnRenamed("sketch", "s1"), F.col("lead") == F.col("_id")).drop("_id")
+                   .join(sketches.withColumnRenamed("sketch", "s2"), F.col("node") == F.col("_id")).drop("_id"))
+    hoods = connected_components(compared.mapInArrow(lambda batches: _resembling(batches, min(LOOSE, fewest)),
+                                                     "lead long, node long"), "lead", "node")
+    missing = materialize(_links_between(led, hoods, sketches, fewest), "bucket_links")
+    if missing.isEmpty():
+        return hoods
+    return connected_components(hoods.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(missing),
+                                "a", "b")
+
+
+def _resembling(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, SLOTS)
-                    for c in ("s1", "s2"))
-            yield batch.select(["lead", "rep"]).filter(pa.array((a == b).mean(axis=1) >= LOOSE))
+            a, b = (_slots(batch.column(c).to_pylist()) for c in ("s1", "s2"))
+            yield batch.select(["lead", "node"]).filter(pa.array((a == b).sum(axis=1) >= least))
+
+
+def _slots(sketches: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), dtype=np.uint16).reshape(-1, SLOTS)
+
+
+def _links_between(led: DataFrame, hoods: DataFrame, sketches: DataFrame, fewest: int) -> DataFrame:
+    """``a``, ``b``: roots of neighbourhoods with members that share a bucket and ``fewest`` slots.
+
+    Large buckets are compared in blocks, every two of which meet in one cell.
+    """
+    placed = led.join(hoods, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    mixed = (placed.groupBy("band").agg(F.min("root").alias("_r1"), F.max("root").alias("_r2"),
+                                        F.ceil(F.count("*") / BLOCK_SKETCHES).alias("blocks"))
+                   .where("_r1 <> _r2").select("band", "blocks"))
+    cells = materialize(placed.join(mixed, "band")
+                        .withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")))
+                        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+                        .select(F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"),
+                                "node", "root"), "bucket_cells")
+    lots = 1 + cells.count() // LOT_ROWS
+    return (cells.join(sketches, F.col("node") == F.col("_id"))
+                 .select(F.pmod("cell", F.lit(lots)).alias("lot"), "cell", "root", "sketch")
+                 .groupBy("lot").applyInPandas(lambda lot: _roots_to_join(lot, fewest), "a long, b long"))
+
+
+def _roots_to_join(lot: pd.DataFrame, fewest: int) -> pd.DataFrame:
+    """Compare the members of every cell across neighbourhoods; each link found makes two of them one."""
+    lot = lot.sort_values("cell", kind="stable")
+    slots = np.ascontiguousarray(_slots(lot["sketch"].tolist()).T)
+    cells, all_roots = lot["cell"].to_numpy(), lot["root"].to_numpy()
+    edges = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
+    links = set()
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        members, roots = slots[:, start:end], all_roots[start:end].copy()
+        for k in range(end - start - 1):
+            apart = np.flatnonzero(roots[k + 1:] != roots[k]) + k + 1
+            if len(apart):
+                equal = (members[:, apart] == members[:, k:k + 1]).sum(axis=0, dtype=np.uint8)
+                for root in np.unique(roots[apart[equal >= fewest]]):
+                    links.add((int(roots[k]), int(root)))
+                    roots[roots == root] = roots[k]
+    return pd.DataFrame(sorted(links), columns=["a", "b"], dtype="int64")
 
 
 def _confirmed_links(docs: DataFrame, classes: DataFrame, hoods: DataFrame, width: int, percent: int) -> DataFrame:
     """``a``, ``b``: enough confirmed links to connect every group."""
-    weights = (hoods.join(classes, F.col("node") == F.col("rep")).groupBy("root")
-                    .agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))
-                          .alias("blocks")))
-    members = docs.join(hoods.join(weights, "root"), F.col("doc_id") == F.col("node"))
+    near = hoods.join(classes.select("node", "n_shingles", "rep.*"), "node")
+    weights = (near.groupBy("root")
+                   .agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))
+                         .alias("blocks")))
+    members = docs.join(near.join(weights, "root"), ["doc_id", "text_hash"])
     sets = members.select("root", "blocks", "node", "text").mapInArrow(
         lambda batches: _sets(batches, width), "root long, blocks long, node long, elements binary")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks"))

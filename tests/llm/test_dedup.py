@@ -62,6 +62,17 @@ def test_given_documents_against_all_pairs(spark, sf_small):
     assert got == brute_force([tuple(r) for r in docs.collect()], 3, 85)
 
 
+def test_copies_among_texts_of_shared_passages(spark):
+    rng = random.Random(9)
+    pool = [[f"a{k}", f"b{k}"] for k in range(150)]  # made up: any two texts share about half of their passages
+    texts = [[rng.choice(p) for p in pool] for _ in range(4000)]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    rows += [(5000 + k, " ".join(texts[3000 + k][:-8])) for k in range(200)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    found = {r.doc_id: r.component_id for r in got}
+    assert found == {k: k - 2000 if k >= 5000 else k for k, _ in rows}
+
+
 def test_odd_documents(documents, no_documents):
     rows = near_duplicates(documents).collect()
     assert len(rows) == documents.count()
