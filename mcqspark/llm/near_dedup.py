@@ -94,8 +94,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Rows that agree in doc_id and text are one document and leave one row.
     """
-    groups = near_duplicates(docs, width, percent)
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeats = (_grouped(docs, width, percent).where("not kept")
+               .select("doc_id", F.col("text_hash").alias("_text_hash")).distinct())
+    kept = (docs.withColumn("_text_hash", F.xxhash64("text"))
+                .join(repeats, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns))
     twice = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
     return kept if twice.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 

@@ -73,6 +73,14 @@ def test_copies_among_texts_of_shared_passages(spark):
     assert found == {k: k - 2000 if k >= 5000 else k for k, _ in rows}
 
 
+def test_rows_of_one_id_are_judged_by_their_own_text(spark):
+    x, b, c = (sentence(k, 60) for k in range(3))
+    rows = [(1, x), (5, x), (5, b), (7, c), (7, c + " end"), (8, b + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(tuple(r) for r in drop_near_duplicates(docs).collect())
+    assert left[:2] == [(1, x), (5, b)] and len(left) == 3 and left[2] in rows[3:5]
+
+
 def test_odd_documents(documents, no_documents):
     rows = near_duplicates(documents).collect()
     assert len(rows) == documents.count()
