@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mcqspark.llm import (chat_format, decontaminate, language_id, near_dedup, quality, sharding, source_mix, token_counts, token_store,
-                          url_filter)
+from mcqspark.llm import (chat_format, decontaminate, language_id, near_dedup, quality, sentence_pieces, sharding, source_mix,
+                          token_counts, token_store, url_filter)
 from mcqspark.session import scratch_dir
 from mcqspark.sources.tables import read_table
 
@@ -87,3 +87,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations and read them back: per conversation, its turns' and its loss texts' digests."""
     template = chat_format.MarkedTurns()
     return chat_format.digest_chats(chat_format.format_chats(turns, template), template)
+
+
+def piece_ids_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many ids its text has under a SentencePiece model, and digests of them and of their text."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(read_table(spark, folder, "documents"), model)
+    return sentence_pieces.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
