@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mcqspark.llm import (chat_format, decontaminate, language_id, near_dedup, quality, sentence_pieces, sharding, source_mix,
-                          token_counts, token_store, url_filter)
+from mcqspark.llm import (chat_format, decontaminate, language_id, near_dedup, quality, resample, sentence_pieces, sharding,
+                          source_mix, token_counts, token_store, url_filter)
 from mcqspark.session import scratch_dir
 from mcqspark.sources.tables import read_table
 
@@ -97,3 +97,10 @@ def piece_ids_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much it resembles the benchmark, and its rank in a draw of a quarter of all by that."""
+    scored = resample.score_documents(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                      read_table(spark, folder, "benchmark"))
+    return resample.draw(scored, percent=25, min_words=20).select("doc_id", "n_features", "weight", "score", "rank")
