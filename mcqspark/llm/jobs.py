@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mcqspark.llm import (chat_format, decontaminate, language_id, near_dedup, quality, resample, sentence_pieces, sharding,
-                          source_mix, token_counts, token_store, url_filter)
+from mcqspark.llm import (chat_format, decontaminate, language_id, manifest, near_dedup, quality, resample, sentence_pieces,
+                          sharding, source_mix, token_counts, token_store, url_filter)
 from mcqspark.session import scratch_dir
 from mcqspark.sources.tables import read_table
 
@@ -104,3 +104,21 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     scored = resample.score_documents(read_table(spark, folder, "documents").select("doc_id", "text"),
                                       read_table(spark, folder, "benchmark"))
     return resample.draw(scored, percent=25, min_words=20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the dataset's root digest; half of them without their line breaks, which must fail.
+
+    Per document, its digest, its source's and the dataset's, a digest of its proof, the root that follows from the
+    document as presented, and whether that is the dataset's.
+    """
+    docs = read_table(spark, folder, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    built = manifest.build_manifest(docs.select("doc_id", "source", manifest.row_digest([*before, F.col("text")]).alias("leaf"),
+                                                manifest.row_digest([*before, F.coalesce(altered, "text")]).alias("presented")))
+    return manifest.find_proofs(built).select(
+        "doc_id", "leaf", "subroot", F.lit(built.root).alias("root"),
+        F.sha2(manifest.siblings(F.col("path")).cast("binary"), 256).alias("proof_sha256"),
+        manifest.fold(F.col("presented"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
