@@ -99,8 +99,9 @@ def _grow(nodes: DataFrame) -> tuple[list[tuple[DataFrame, DataFrame]], DataFram
     """Storeys of trees over ``nodes`` (``tree``, ``rank``, ``digest``), and the one node that each tree ends in."""
     storeys = []
     while True:
-        sizes = nodes.groupBy("tree").agg((F.max("rank") + 1).alias("n"))
-        segments = (nodes.select("tree", F.expr(f"rank div {SEGMENT}").alias("segment"), "rank", "digest").join(sizes, "tree")
+        # The second segment's first node is also sent to the first segment, to tell it that it isn't the only one.
+        places = F.when(F.col("rank") == SEGMENT, F.expr("array(0L, 1L)")).otherwise(F.expr(f"array(rank div {SEGMENT})"))
+        segments = (nodes.select("tree", F.explode(places).alias("segment"), "rank", "digest")
                          .groupBy("tree", "segment").applyInArrow(_hash_segment, _RECORD))
         records = materialize(segments, "manifest_records")
         storeys.append((nodes, records))
@@ -114,8 +115,11 @@ def _hash_segment(nodes: pa.Table) -> pa.Table:
 
     A tree that fits in one segment ends with a single node. In a larger one each segment rises by all its levels.
     """
-    level = nodes.sort_by("rank")["digest"].to_pylist()
-    levels = LEVELS if nodes["n"][0].as_py() > SEGMENT else 0
+    nodes = nodes.sort_by("rank")
+    larger = nodes["rank"][-1].as_py() >= SEGMENT
+    levels, level = LEVELS if larger else 0, nodes["digest"].to_pylist()
+    if larger and nodes["segment"][0].as_py() == 0:
+        level.pop()
     digests, children = [], []
     while len(level) > 1 or levels > 0:
         runs = [level[k:k + FANOUT] for k in range(0, len(level), FANOUT)]
