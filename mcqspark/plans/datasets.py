@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from mcqspark.functions import chains as ch
 from mcqspark.functions.letters import is_letter
 from mcqspark.functions.text import strip_ws
-from mcqspark.operators import clean, examples as ex, sample, tokens
+from mcqspark.operators import clean, examples as ex, packing, sample, tokens
 from mcqspark.operators.common import keep_first
 from mcqspark.plans.bank import CLEANED_BANK_SQL
 from mcqspark.plans.oracle_sql import WS_CLASS, hash_sql, options_block_sql, prompt_sql, strip_sql
@@ -104,6 +104,14 @@ def length_batches(spark: SparkSession, folder: str, batch_size: int = 8) -> Dat
         "row_id", "batch_no", "padded_len", "input_ids", "attention_mask", "labels")
 
 
+def packed_examples(spark: SparkSession, folder: str, budget: int = 1024) -> DataFrame:
+    """Tokenised chat examples packed whole into sequences of at most ``budget`` tokens, with each one's fill.
+
+    Compared with padded batches, a trainer spends next to nothing on padding.
+    """
+    return packing.pack_examples(tokenize_examples(spark, folder), budget)
+
+
 PAIR_COLUMNS = ["row_id", "split", "prompt", "chosen", "rejected"]
 
 

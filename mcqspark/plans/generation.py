@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mcqspark.operators import evaluate as ev
 from mcqspark.operators import generate as gen
+from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL
 from mcqspark.session import materialize, scratch_dir
 from mcqspark.sources import files
 from mcqspark.sources.tables import read_table
@@ -49,6 +51,31 @@ def generation_shortfall(spark: SparkSession, folder: str) -> DataFrame:
                     missing.alias("shortfall")))
 
 
+def plan_next_cycle(spark: SparkSession, folder: str, questions_per_task: int = 3) -> DataFrame:
+    """Share the next cycle's questions among the generator's tasks according to where runs answer wrongly.
+
+    A task is a combination of a topic, a difficulty and a question type that generator calls have used.
+    The cycle has ``questions_per_task`` questions per task on average. Each task gets the whole part of its share in
+    all wrong or missing answers; what is left goes to the largest fractions, ties in the tasks' order.
+    """
+    calls, items, key, replies = (read_table(spark, folder, t) for t in ("gen_replies", "test_items", "answer_key", "replies"))
+    task = ["topic", "difficulty", "qtype"]
+    topics, levels, kinds = (calls.select(c).distinct() for c in task)
+    per_run = ev.accuracy_by(replies, ev.labelled_items(key, items, task).where(" and ".join(f"{c} is not null" for c in task)), task)
+    wrong = per_run.groupBy(*task).agg(F.sum("n").alias("n_answers"), F.sum(F.col("n") - F.col("n_correct")).alias("n_wrong"))
+    # Tasks are few: the values that the generator's own settings list.
+    tasks = topics.crossJoin(levels).crossJoin(kinds).join(wrong, task, "left").fillna(0, ["n_answers", "n_wrong"])
+    everything = Window.partitionBy()
+    tasks = (tasks.withColumn("_all", F.sum("n_wrong").over(everything))
+                  .withColumn("_weight", F.when(F.col("_all") == 0, 1).otherwise(F.col("n_wrong")).cast("decimal(20,0)"))
+                  .withColumn("_questions", F.count("*").over(everything) * questions_per_task)
+                  .withColumn("_share", F.col("_weight") * F.col("_questions")).withColumn("_of", F.sum("_weight").over(everything))
+                  .withColumn("_whole", F.expr("_share div _of")).withColumn("_part", F.expr("_share % _of")))
+    nth = F.row_number().over(everything.orderBy(F.desc("_part"), *task))
+    more = (nth <= F.col("_questions") - F.sum("_whole").over(everything)).cast("long")
+    return tasks.select(*task, "n_answers", "n_wrong", (F.col("_whole") + more).alias("questions_wanted"))
+
+
 # Answer-letter mix the generator is asked for by default.
 DEFAULT_TARGET_MIX = {"A": 0.25, "B": 0.25, "C": 0.25, "D": 0.25}
 
@@ -110,3 +137,19 @@ SELECT cycle, task_no, topic, difficulty, qtype, questions_wanted, coalesce(n_ca
        coalesce(n_valid, 0)::BIGINT AS n_valid, greatest(questions_wanted - coalesce(n_valid, 0), 0)::BIGINT AS shortfall
 FROM gen_plan LEFT JOIN g USING (cycle, task_no)
 """
+
+PLAN_NEXT_CYCLE_SQL = f"""
+WITH {CHOSEN_REPLIES_SQL},
+a AS (SELECT topic, difficulty, qtype, count(*) AS n_answers,
+             count(*) FILTER (WHERE predicted IS DISTINCT FROM answer) AS n_wrong
+      FROM answer_key JOIN test_items USING (item_id) CROSS JOIN (SELECT DISTINCT run_id FROM replies) r
+      LEFT JOIN chosen USING (run_id, item_id) GROUP BY ALL),
+t AS (SELECT topic, difficulty, qtype, coalesce(n_answers, 0) AS n_answers, coalesce(n_wrong, 0) AS n_wrong
+      FROM (SELECT DISTINCT topic FROM gen_replies) CROSS JOIN (SELECT DISTINCT difficulty FROM gen_replies)
+      CROSS JOIN (SELECT DISTINCT qtype FROM gen_replies) LEFT JOIN a USING (topic, difficulty, qtype)),
+w AS (SELECT *, CASE WHEN sum(n_wrong) OVER () = 0 THEN 1 ELSE n_wrong END AS weight, 3 * count(*) OVER () AS questions FROM t),
+s AS (SELECT *, CAST(weight * questions // sum(weight) OVER () AS BIGINT) AS base, weight * questions % sum(weight) OVER () AS part FROM w),
+r AS (SELECT *, row_number() OVER (ORDER BY part DESC, topic, difficulty, qtype) AS nth, sum(base) OVER () AS given FROM s)
+SELECT topic, difficulty, qtype, n_answers, n_wrong, base + CASE WHEN nth <= questions - given THEN 1 ELSE 0 END AS questions_wanted
+FROM r
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mcqspark.plans.generation import GENERATE_QUESTION_BANK_SQL
 from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL
-from mcqspark.session import scratch_dir
-from mcqspark.streaming import ingest, replies as rep
+from mcqspark.session import materialize, scratch_dir
+from mcqspark.sources.tables import read_table
+from mcqspark.streaming import ingest, intake, monitor, replies as rep
 
 
 def table_files(folder: str, name: str) -> str:
@@ -70,6 +71,41 @@ def stream_extract_answers(spark: SparkSession, folder: str, table: str | None =
     return rep.current_view(spark, table)
 
 
+def stream_run_monitor(spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None,
+                       files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    """Per run and hour, calls, failures and items finished, kept current while replies stream in; resumable."""
+    base = scratch_dir(spark, "stream_monitor")
+    table = table or f"{base}/changes"
+    monitor.start_monitor(table_stream(spark, folder, "replies", files_per_batch), table, checkpoint or f"{base}/checkpoint").awaitTermination()
+    return monitor.current_hours(spark.read.parquet(table))
+
+
+def stream_bank_intake(spark: SparkSession, folder: str, out: str | None = None,
+                       files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    """Judge all generator output as it streams in: new questions join the bank, all else is quarantined; resumable.
+
+    Below ``out``: ``elements`` (all that arrived), ``additions`` (what continues the bank), ``quarantine`` and
+    ``checkpoint``.
+    """
+    out = out or scratch_dir(spark, "bank_intake")
+    bank = read_table(spark, folder, "mcq_bank")
+    intake.start_intake(table_stream(spark, folder, "gen_replies", files_per_batch), bank, f"{out}/elements", f"{out}/checkpoint").awaitTermination()
+    settled = materialize(intake.settle(spark.read.parquet(f"{out}/elements")), "settled_elements")
+    intake.update_bank(spark, settled, f"{out}/additions", f"{out}/quarantine")
+    return settled.select("call_id", "item_no", "question", "status")
+
+
+STREAM_RUN_MONITOR_SQL = """
+WITH c AS (SELECT *, date_trunc('hour', finished_at) AS hour FROM replies
+           QUALIFY row_number() OVER (PARTITION BY run_id, item_id, sample_no, attempt ORDER BY reply_id) = 1),
+f AS (SELECT run_id, min(finished_at) AS first_done FROM c WHERE error IS NULL GROUP BY run_id, item_id, sample_no),
+d AS (SELECT run_id, date_trunc('hour', first_done) AS hour, count(*) AS n_done FROM f GROUP BY ALL),
+h AS (SELECT run_id, hour, count(*) AS n_calls, count(error) AS n_failed FROM c GROUP BY ALL)
+SELECT run_id, hour, n_calls, n_failed, coalesce(n_done, 0) AS n_done,
+       CAST(sum(coalesce(n_done, 0)) OVER (PARTITION BY run_id ORDER BY hour) AS BIGINT) AS cum_done
+FROM h LEFT JOIN d USING (run_id, hour)
+"""
+
 STREAM_INGEST_GENERATED_SQL = GENERATE_QUESTION_BANK_SQL
 
 STREAM_ANSWER_COUNTS_SQL = f"SELECT answer, count(*) AS n FROM ({GENERATE_QUESTION_BANK_SQL}) GROUP BY answer"

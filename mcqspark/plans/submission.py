@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mcqspark.functions.extract import PROFILE_DEFAULTS
+from mcqspark.functions.letters import first_letter
 from mcqspark.operators import evaluate as ev
 from mcqspark.operators import submission as sub
 from mcqspark.plans.oracle_sql import CHOSEN_REPLIES_SQL
@@ -305,3 +306,37 @@ r AS (SELECT file_name, header_ok, n_rows, coalesce(n_bad, 0) AS n_bad, coalesce
       FROM n LEFT JOIN b USING (file_name) LEFT JOIN i USING (file_name))
 SELECT *, header_ok AND ids_dense AND n_rows > 0 AND n_bad + n_order_breaks + n_repeats = 0 AS valid FROM r
 """
+
+
+def trace_saved_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace every checkpointed answer to the reply it came from: the last one finished before it was saved.
+
+    A resumed run skips saved items, so an answer made up for a failed call would never be corrected.
+    ``status`` is 'bad_ref', 'no_reply', 'failed_call', 'differs' (from the reply's letter, or X) or 'confirmed'.
+    """
+    saved = read_table(spark, folder, "checkpoints").select("ckpt_row", "run_id", "item_ref", "answer", "saved_at")
+    number = F.regexp_extract("item_ref", r"\A([0-9]{1,18})(\.0)?\z", 1)
+    saved = saved.withColumn("item_id", F.when(number != "", number).cast("long"))
+    replies = read_table(spark, folder, "replies").where("sample_no = 0").select(
+        F.col("run_id").alias("_run"), F.col("item_id").alias("_item"), "finished_at", "attempt", "reply_id",
+        F.col("error").isNotNull().alias("failed"), F.coalesce(first_letter("response"), F.lit("X")).alias("letter"))
+    source = F.struct("finished_at", "attempt", (-F.col("reply_id")).alias("early"), "reply_id", "failed", "letter")
+    earlier = (F.col("run_id") == F.col("_run")) & (F.col("item_id") == F.col("_item")) & (F.col("finished_at") <= F.col("saved_at"))
+    traced = (saved.join(replies, earlier, "left").groupBy("ckpt_row", "run_id", "item_id", "answer")
+                   .agg(F.max(F.when(F.col("reply_id").isNotNull(), source)).alias("source")))
+    status = (F.when(F.col("item_id").isNull(), "bad_ref").when(F.col("source").isNull(), "no_reply")
+               .when(F.col("source.failed"), "failed_call").when(F.col("answer") != F.col("source.letter"), "differs").otherwise("confirmed"))
+    return traced.select("ckpt_row", "run_id", "item_id", F.col("source.reply_id").alias("reply_id"), status.alias("status"))
+
+
+TRACE_SAVED_ANSWERS_SQL = """
+WITH c AS (SELECT *, CASE WHEN regexp_full_match(item_ref, '[0-9]{1,18}(\\.0)?') THEN CAST(split_part(item_ref, '.', 1) AS BIGINT) END AS item
+           FROM checkpoints),
+s AS (SELECT ckpt_row, c.run_id, item, c.answer, r.reply_id, r.error, r.response
+      FROM c LEFT JOIN replies r ON r.run_id = c.run_id AND r.item_id = item AND sample_no = 0 AND finished_at <= saved_at
+      QUALIFY row_number() OVER (PARTITION BY ckpt_row ORDER BY finished_at DESC, attempt DESC, reply_id) = 1)
+SELECT ckpt_row, run_id, item AS item_id, reply_id,
+       CASE WHEN item IS NULL THEN 'bad_ref' WHEN reply_id IS NULL THEN 'no_reply' WHEN error IS NOT NULL THEN 'failed_call'
+            WHEN answer <> coalesce(nullif(regexp_extract(upper(response), '[ABCD]', 0), ''), 'X') THEN 'differs' ELSE 'confirmed' END AS status
+FROM s
+"""

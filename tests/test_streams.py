@@ -1,11 +1,17 @@
 """Streams equal their batch jobs across a stop and restart, whatever order input files arrive in."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from mcqspark.functions.text import WHITESPACE
 from mcqspark.operators import evaluate
+from mcqspark.operators.generate import question_list
 from mcqspark.plans import generation, streams
+from mcqspark.streaming import monitor
+from tests.compare import diff
 
 
 def _split_table(src_folder, name, dest, parts, reverse=False):
@@ -93,3 +99,49 @@ def test_stream_inference_resumes(spark, sf_small, tmp_folder):
     got = streams.stream_inference(spark, src, _EchoBackend, store=store, checkpoint=ck)
     n = spark.read.parquet(os.path.join(sf_small, "test_items.parquet")).count()
     assert got.count() == n and got.select("item_id").distinct().count() == n
+
+
+def test_late_and_repeated_replies_count_in_their_hour(spark, sf_mid, tmp_folder):
+    src = os.path.join(tmp_folder, "src")
+    chunks = _split_table(sf_mid, "replies", src, 4, reverse=True)
+    table, ck = os.path.join(tmp_folder, "changes"), os.path.join(tmp_folder, "ck")
+    _write(chunks, src, "replies", 0, 2)
+    streams.stream_run_monitor(spark, src, table=table, checkpoint=ck, files_per_batch=1)
+    _write(chunks, src, "replies", 2, 4)
+    got = streams.stream_run_monitor(spark, src, table=table, checkpoint=ck, files_per_batch=1)
+    assert diff(got, sf_mid, streams.STREAM_RUN_MONITOR_SQL) is None
+    again = spark.read.parquet(table)
+    assert sorted(monitor.current_hours(again.unionByName(again.where("batch = 1"))).collect()) == sorted(got.collect())
+
+
+def intake_statuses(spark, folder):
+    """The status of every element of every call, one after the other."""
+    bank = {r.question.strip(WHITESPACE) for r in spark.read.parquet(f"{folder}/mcq_bank.parquet").collect() if r.question is not None}
+    valid = {(r.call_id, r.item_no) for r in generation.generated_rows(spark.read.parquet(f"{folder}/gen_replies.parquet")).collect()}
+    out, seen = {}, set()
+    for call in sorted(spark.read.parquet(f"{folder}/gen_replies.parquet").select("call_id", question_list(F.col("body")).alias("items")).collect()):
+        if not call["items"]:
+            out[call.call_id, -1] = (None, "no_questions")
+        for k, item in enumerate(call["items"] or []):
+            text = item["題目"]
+            key = (text or "").strip(WHITESPACE)
+            status = ("invalid" if (call.call_id, k) not in valid else "in_bank" if key in bank else "repeat" if key in seen else "new")
+            seen |= {key} if status == "new" else set()
+            out[call.call_id, k] = (text, status)
+    return out
+
+
+def test_intake_settles_all_elements_in_any_order(spark, sf_mid, tmp_folder):
+    src, out = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "out")
+    chunks = _split_table(sf_mid, "gen_replies", src, 3, reverse=True)
+    shutil.copy(os.path.join(sf_mid, "mcq_bank.parquet"), src)
+    _write(chunks, src, "gen_replies", 0, 1)
+    streams.stream_bank_intake(spark, src, out)
+    _write(chunks, src, "gen_replies", 1, 3)
+    rows = streams.stream_bank_intake(spark, src, out).collect()
+    want = intake_statuses(spark, sf_mid)
+    assert len(rows) == len(want) and {(r.call_id, r.item_no): (r.question, r.status) for r in rows} == want
+    added = [r.question.strip(WHITESPACE) for r in spark.read.parquet(f"{out}/additions").collect()]
+    assert sorted(added) == sorted({q.strip(WHITESPACE) for q, status in want.values() if status == "new"})
+    streams.stream_bank_intake(spark, src, out)
+    assert spark.read.parquet(f"{out}/additions").count() == len(added)
