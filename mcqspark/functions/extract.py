@@ -1,12 +1,12 @@
 """Answer-letter extraction profiles.
 
 A profile is an ordered list of rules; the first rule that yields a letter decides, and its name
-is reported beside the letter. Each profile compiles to one ``coalesce`` of native string and regex
+is reported beside the letter. Each profile but ``cascade`` compiles to one ``coalesce`` of native string and regex
 expressions, so extraction over billions of replies stays in generated JVM code.
 
 Profiles (all return null when no rule fires; submissions apply their own default letter):
 
-* ``cascade``      - nine-rule cascade over stripped, upper-cased text (default X in submissions).
+* ``cascade``      - letters by their distance to words of choice, see :mod:`.cascade` (default X in submissions).
 * ``ascii``        - non-ASCII removed; leading letter, leading 'Option L', phrases, first capital.
 * ``head10``       - first capital among the first ten characters, then 'Answer: L'.
 * ``zh_basic``     - leading letter, 答案是/答案為/選 phrases, first capital.
@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mcqspark.functions.cascade import settled_letter, words
 from mcqspark.functions.letters import LETTERS
 from mcqspark.functions.text import col_of, empty_if_null, nonempty_or_null, strip_ws
 
@@ -48,8 +49,7 @@ def _first(rules: list[Rule]) -> Column:
 
     Each rule's letter is tagged with its name (``letter + _TAG + name``, null when the letter is
     null), so one short-circuiting ``coalesce`` both picks the first rule and evaluates every rule
-    at most once; the letter and the name are split off afterwards. A rule may carry an empty
-    letter, which decides the result with a null letter (used for named no-answer outcomes).
+    at most once; the letter and the name are split off afterwards.
     """
     x = F.coalesce(*[F.concat(letter, F.lit(_TAG + name)) for name, letter in rules])
     return F.struct(nonempty_or_null(F.substring_index(x, _TAG, 1)).alias("letter"),
@@ -151,44 +151,7 @@ def zh_reasoning_rules(r: Column) -> list[Rule]:
             ("last_option_ref", _group(r, r"(?sU)^.*選項\s*([ABCD])")), ("first_capital", _group(r, "([ABCD])"))]
 
 
-def _after(words: str, tail: str = "") -> str:
-    """A pattern for one of the ``words``, perhaps the word OPTION, then the letter on its own."""
-    return rf"(?U)\b(?:{words})\s*(?:OPTION\s*)?([A-D])\b{tail}"
-
-
-def cascade_rules(x: Column) -> list[Rule]:
-    """From the surest sign of a choice to the weakest; each rule names itself in the result.
-
-    ``x`` has the stripped reply in upper case (``up``) and its first 50 characters (``early``).
-    """
-    up, early = x["up"], x["early"]
-
-    def first_of(text: Column, pattern: str) -> Column:
-        """The alphabetically first letter for which ``pattern``, with L for the letter, matches."""
-        return _by_letter(lambda letter: text.rlike(pattern.replace("L!", letter)))
-
-    ordinals = {"A": "FIRST|1ST|ONE|1", "B": "SECOND|2ND|TWO|2", "C": "THIRD|3RD|THREE|3", "D": "FOURTH|4TH|FOUR|4"}
-    names = {"A": "NUMBER_FIRST", "B": "NUMBER_SECOND", "C": "NUMBER_THIRD", "D": "NUMBER_FOURTH"}
-    verbs = r"(?:I|WE)\s*(?:SELECT|CHOOSE|PICK|OPT FOR)"
-    nouns = r"(?:ANSWER|CHOICE|OPTION|SELECTION)\s*(?:IS|WOULD BE|SHOULD BE)"
-    return [
-        ("FIRST_CHAR", _group(up, "^([A-D])")),
-        ("EARLY_PATTERN", first_of(early, r"L![.:),]|[ ^]L! |(?:OPTION|ANSWER|CHOICE|SELECT) L!")),
-        ("PHRASE_MATCH", first_of(up, "(?:OPTION|ANSWER|ANSWER IS|CHOOSE|SELECTING) L!|L! IS CORRECT")),
-        ("REGEX_IS_PATTERN", _group(up, _after(nouns))),
-        ("REGEX_CHOOSE_PATTERN", _group(up, _after(verbs))),
-        ("REGEX_CORRECT_PATTERN", _group(up, r"(?U)\b(?:OPTION|ANSWER|CHOICE)\s*([A-D])\s*IS (?:CORRECT|RIGHT|ACCURATE)\b")),
-        *[(names[letter], F.when(up.rlike(rf"(?dU)\b(?:{words})\b.*\bOPTION\b"), F.lit(letter)))
-          for letter, words in ordinals.items()],
-        ("ANY_LETTER_MATCH", first_of(up, "L!")),
-        # Ordinals without an A, B, C or D in them are all that is left to tell.
-        ("POSITION_HINT", F.when(up.rlike("FIRST|1ST|ONE"), "A").when(up.contains("TWO"), "B")
-                           .when(up.contains("THREE"), "C").when(up.rlike("FOUR|4TH"), "D")),
-    ]
-
-
 PROFILES: dict[str, Callable[[Column], list[Rule]]] = {
-    "cascade": cascade_rules,
     "ascii": ascii_rules,
     "head10": head10_rules,
     "zh_basic": zh_basic_rules,
@@ -205,8 +168,7 @@ def _stripped(response: Column) -> Column:
 
 # The text each profile's rules read, prepared once from the raw reply.
 PROFILE_TEXT: dict[str, Callable[[Column], Column]] = {
-    "cascade": lambda r: F.struct(_stripped(r).alias("t"), F.upper(_stripped(r)).alias("up"),
-                                  F.upper(F.substring(_stripped(r), 1, 50)).alias("early")),
+    "cascade": words,
     "ascii": lambda r: strip_ws(F.regexp_replace(empty_if_null(r), r"[^\x00-\x7F]", "")),
     "head10": _stripped,
     "zh_basic": _stripped,
@@ -228,12 +190,7 @@ def letter_from_text(text, profile: str) -> Column:
     DataFrame jobs project the prepared text as a column first, so the white-space stripping
     and case folding run once per reply instead of once per rule.
     """
-    t = col_of(text)
-    rules = PROFILES[profile](t)
-    if profile == "cascade":
-        # Blank text and no match are named outcomes with a null letter.
-        rules = [("EMPTY_RESPONSE", F.when(t["t"] == "", F.lit("")))] + rules + [("NO_OPTION_FOUND", F.lit(""))]
-    return _first(rules)
+    return settled_letter(text) if profile == "cascade" else _first(PROFILES[profile](col_of(text)))
 
 
 def extract_letter(response, profile: str) -> Column:

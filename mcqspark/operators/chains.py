@@ -30,13 +30,24 @@ def flatten_chains(df: DataFrame, col: str = "reasoning", max_chars: int = 300,
     return df.withColumn(out, ch.flatten_chain(col, max_chars))
 
 
+def _rooted(text: Column) -> Column:
+    """The chain inside a root element that it can't close, as the root's name is the chain's own digest.
+
+    Spark's reader takes tags in any case for a field's, so tags that differ from a section's in case only are renamed.
+    """
+    names = "|".join(ch.TAGS)
+    other_case = F.regexp_replace(text, rf"(</?)(?!(?:{names})\b)(?=(?i:{names})[\s/>])", "$1other-")
+    root = F.concat(F.lit("chain-"), F.md5(text))
+    return F.concat(F.lit("<"), root, F.lit(">"), other_case, F.lit("</"), root, F.lit(">"))
+
+
 def chain_problem(text: Column) -> Column:
     """Why a chain is invalid: 'not_xml', 'missing_tag', 'bad_output', or null when valid.
 
     The chain is read as XML inside a root element. Of repeated output tags the first counts.
     """
     fields = ", ".join(f"{tag} array<string>" for tag in ch.TAGS)
-    root = F.from_xml(F.concat(F.lit("<root>"), text, F.lit("</root>")), f"{fields}, _broken string",
+    root = F.from_xml(_rooted(text), f"{fields}, _broken string",
                       {"columnNameOfCorruptRecord": "_broken", "ignoreSurroundingSpaces": "false"})
     missing = F.array_contains(F.array(*[root[tag].isNull() for tag in ch.TAGS]), True)
     return (F.when(text.isNull(), None).when(root["_broken"].isNotNull(), "not_xml").when(missing, "missing_tag")
@@ -45,7 +56,7 @@ def chain_problem(text: Column) -> Column:
 
 def chain_answer(text: Column) -> Column:
     """What the first output tag of a well-formed chain holds."""
-    root = F.from_xml(F.concat(F.lit("<root>"), text, F.lit("</root>")), "output array<string>", {"ignoreSurroundingSpaces": "false"})
+    root = F.from_xml(_rooted(text), "output array<string>", {"ignoreSurroundingSpaces": "false"})
     return F.get(root["output"], F.lit(0))
 
 

@@ -10,12 +10,12 @@ PROFILES = ["cascade", "ascii", "head10", "zh_basic", "first_letter", "zh_last",
 VECTORS = {
     "B": ["B", "B", "B", "B", "B", "B", "B", "B"],
     "b": ["B", None, None, None, "B", None, None, "B"],
-    "Answer: C": ["A", "A", "A", "A", "A", "A", "A", "A"],
+    "Answer: C": ["C", "A", "A", "A", "A", "A", "A", "A"],
     "The answer is C": ["C", "C", None, "C", "A", "C", "C", "A"],
     "I pick D": ["D", "D", "D", "D", "C", "D", "D", "C"],
-    "the second one": ["C", None, None, None, "C", None, None, "C"],
-    "排除A，因此選擇C": ["A", "A", "A", "A", "A", "C", "C", "C"],
-    "答案：B，最終答案：C": ["B", "B", "B", "B", "B", "B", "C", "B"],
+    "the second one": ["B", None, None, None, "C", None, None, "C"],
+    "排除A，因此選擇C": ["C", "A", "A", "A", "A", "C", "C", "C"],
+    "答案：B，最終答案：C": ["C", "B", "B", "B", "B", "B", "C", "B"],
     "**最终答案：** D": ["D", "D", None, "D", "D", "D", "D", "D"],
     "無法判斷": [None] * 8,
     "": [None] * 8,
@@ -38,22 +38,25 @@ def test_profile_vectors(replies, profile):
     assert got[None] is None
 
 
-def test_cascade_reasons(replies):
-    got = {r["response"]: r["rule"] for r in
-           replies.select("response", extract_letter("response", "cascade")["rule"].alias("rule")).collect()}
-    assert got[""] == "EMPTY_RESPONSE"
-    assert got[None] == "EMPTY_RESPONSE"
-    assert got["無法判斷"] == "NO_OPTION_FOUND"
-    assert got["B"] == "FIRST_CHAR"
-    assert got["The answer is C"] == "PHRASE_MATCH"
-    assert got["I pick D"] == "REGEX_CHOOSE_PATTERN"
-    assert got["the second one"] == "ANY_LETTER_MATCH"
+# Made-up replies of each kind, with the letter and the rule that should decide.
+SETTLED = {
+    "B": ("B", "LEADING"), "b) because it is larger": ("B", "LEADING"), "A is correct": ("A", "LEADING"),
+    "C. Water boils at 100 degrees": ("C", "LEADING"),
+    "The answer is C": ("C", "ANNOUNCED"), "I pick D": ("D", "ANNOUNCED"), "I'd go with option A, not B": ("A", "ANNOUNCED"),
+    "First I thought the answer was A. The final answer is D.": ("D", "ANNOUNCED"), "因此選擇C": ("C", "ANNOUNCED"),
+    "答案應為 B": ("B", "ANNOUNCED"), "I choose a metal, so C": ("C", "ONLY_LETTER"),
+    "Clearly B is the right one": ("B", "CONFIRMED"), "其中D是正確的": ("D", "CONFIRMED"),
+    "the second option": ("B", "ORDINAL"), "statement 4 fits": ("D", "ORDINAL"),
+    "A metal conducts, hence C": ("C", "ONLY_LETTER"), "either B or maybe D": ("D", "LAST_LETTER"), "排除A": (None, "NO_OPTION_FOUND"),
+    "無法判斷": (None, "NO_OPTION_FOUND"), "A cat": (None, "NO_OPTION_FOUND"), " ...": (None, "EMPTY_RESPONSE"), "": (None, "EMPTY_RESPONSE"),
+}
 
 
-def test_cascade_number_words(spark):
-    df = spark.createDataFrame([("the first option",), ("go with option two, the best",)], "response string")
-    got = [r[0] for r in df.select(extract_letter("response", "cascade")["rule"]).collect()]
-    assert got[0] == "NUMBER_FIRST"
+def test_cascade_by_kind_of_reply(spark):
+    df = spark.createDataFrame([(t,) for t in [*SETTLED, None]], "response string")
+    got = {r.response: tuple(r.x) for r in df.select("response", extract_letter("response", "cascade").alias("x")).collect()}
+    assert got.pop(None) == (None, "EMPTY_RESPONSE")
+    assert got == SETTLED
 
 
 def test_null_and_padding(spark):

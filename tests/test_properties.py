@@ -85,14 +85,17 @@ def _py_chain_reason(text):
 
 
 def test_validate_chains_vectors_and_table(spark, sf_small):
-    # made-up chains: valid, unescaped ampersand, unclosed tag, padded output
+    # made-up chains: valid, unescaped ampersand, unclosed tag, padded output, early closing root, tags in another case
     good = "".join(f"<{t}>x</{t}>" for t in ["question", "think", "reasoning", "reflection", "adjustment"])
     df = spark.createDataFrame([(1, good + "<output>C</output>"), (2, good + "<output>C & D</output>"),
-                                (3, good + "<output>C"), (4, good + "<output> C</output>"), (5, "<think>x</think>")],
+                                (3, good + "<output>C"), (4, good + "<output> C</output>"), (5, "<think>x</think>"),
+                                (6, good + "<output>C</output></root><b>&"), (7, good.replace("think", "Think") + "<output>C</output>"),
+                                (8, good + "<Output>x</Output><output>C</output>"), (9, good + "<output>C</Output>")],
                                "row_id long, reasoning string")
     from mcqspark.operators.chains import validate_chains
     got = {r["row_id"]: r["reason"] for r in validate_chains(df).collect()}
-    assert got == {1: None, 2: "not_xml", 3: "not_xml", 4: "bad_output", 5: "missing_tag"}
+    assert got == {1: None, 2: "not_xml", 3: "not_xml", 4: "bad_output", 5: "missing_tag", 6: "not_xml", 7: "missing_tag",
+                   8: None, 9: "not_xml"}
     table = chains.validate_chains(spark, sf_small).toPandas().set_index("row_id")["reason"]
     src = read_table(spark, sf_small, "mcq_bank").filter("reasoning is not null").toPandas()
     for r in src.itertuples():

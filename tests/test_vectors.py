@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mcqspark.functions import chains as ch
 from mcqspark.functions import rewards as rw
 from mcqspark.functions.extract import extract_letter
+from mcqspark.plans import chains as chain_jobs
 from mcqspark.functions.text import strip_ws
 from mcqspark.operators import clean, evaluate, examples, sample, tokens
 
@@ -56,6 +57,21 @@ def test_lenient_step_headings(spark):
     assert got[4]["reasoning"] == "r" and got[4]["final_answer"] == "B" and got[4]["think"] == ""
 
 
+def test_lenient_tags_keep_their_text(spark):
+    """Made-up chains: heading words inside tags, text behind a closing tag, open tags, headings without a colon."""
+    texts = ["<think>a 答案：b</think> The answer: because", "<think>x</think> lost\nReasoning: r", "<THINK>open 推理：r\n<output>C",
+             "Reasoning\nall of it\nAnswer C", "<think>one</think><think>two</think>"]
+    df = spark.createDataFrame([(t,) for t in texts], "r string")
+    got = [{k: v for k, v in r["s"].asDict().items() if v} for r in ch.with_lenient_sections(df, "r", "s").select("s").collect()]
+    assert got == [{"think": "a 答案：b"}, {"think": "x", "reasoning": "r"}, {"think": "open", "reasoning": "r", "final_answer": "C"},
+                   {"reasoning": "all of it", "final_answer": "C"}, {"think": "one two"}]
+
+
+def test_lenient_parser_reads_each_text_a_few_times(spark, sf_small):
+    plan = chain_jobs.parse_chains_lenient(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_") <= 12
+
+
 def test_lenient_headings_and_fallback(spark):
     text = "思考：先看題目\n推理：逐步分析\n答案：C"
     df = spark.createDataFrame([(text,), ("第一句很長很長。第二句。第三句。結論",)], "r string")
