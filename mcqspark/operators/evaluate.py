@@ -207,11 +207,12 @@ def error_examples(replies: DataFrame, labelled: DataFrame, k: int = 5, max_char
 
 def extraction_report(replies: DataFrame, profile: str = "zh_last") -> DataFrame:
     """Per run, the share of chosen replies each rule decided, and the unparsed reasons."""
-    chosen = with_extraction(chosen_replies(replies), profile)
     blank = strip_ws(empty_if_null("response")) == ""
-    labelled = chosen.withColumn(
+    ruled = with_extraction(replies, profile).withColumn(
         "rule", F.when(F.col("predicted").isNotNull(), F.col("rule"))
                  .when(blank, "empty").otherwise("no_letter"))
+    # Only the rule's name goes through the shuffle that chooses among replies.
+    labelled = chosen_replies(ruled.select("run_id", "item_id", "reply_id", "error", "sample_no", "attempt", "rule"))
     counts = labelled.groupBy("run_id", "rule").agg(F.count(F.lit(1)).alias("n"))
     run_w = Window.partitionBy("run_id")
     unparsed = F.col("rule").isin("empty", "no_letter")

@@ -79,11 +79,12 @@ def batch_report(df: DataFrame, col: str = "body") -> DataFrame:
 
     Counted with array functions inside each row, so the report needs no explode or shuffle.
     """
-    items = question_list(F.col(col))
+    df = df.withColumn("_items", question_list(F.col(col)))
+    items = F.col("_items")
     raw = F.coalesce(F.size(items), F.lit(0))
     raw = F.when(items.isNull(), F.lit(0)).otherwise(raw)
     valid = F.coalesce(F.size(F.filter(items, item_valid)), F.lit(0))
-    out = df.select("*", raw.cast("int").alias("raw_count"), valid.cast("int").alias("valid_count"), items.alias("_items"))
+    out = df.select("*", raw.cast("int").alias("raw_count"), valid.cast("int").alias("valid_count"))
     for L in LETTERS:
         hits = F.coalesce(F.size(F.filter("_items", _answer_is(L))), F.lit(0))
         pct = F.round(F.try_divide(hits.cast("decimal(20,0)") * 100, F.col("raw_count").cast("decimal(20,0)")), 0)

@@ -26,7 +26,8 @@ def chat_sft_rows(bank: DataFrame, system: str = ex.DEFAULT_SYSTEM,
                   user_template: str = DEFAULT_USER_TEMPLATE, seed: int = 42,
                   test_size: float = 0.05) -> DataFrame:
     """Cleaned bank rows as ChatML prompt/target text with a seeded train/test split by question."""
-    cleaned = clean.clean_bank(bank.select("row_id", *clean.CONTENT_FIELDS))
+    # Splitting reads its input several times.
+    cleaned = materialize(clean.clean_bank(bank.select("row_id", *clean.CONTENT_FIELDS)), "cleaned_bank")
     user = ex.fill_template(user_template, {"question": F.col("question"), "options": ex.option_block()})
     rows = cleaned.select("row_id", ex.chatml_prompt(F.lit(system), user).alias("prompt_text"),
                           F.concat(F.col("answer"), F.lit(ex.IM_END)).alias("target_text"))

@@ -36,10 +36,9 @@ def composite_reward(spark: SparkSession, folder: str) -> DataFrame:
 def group_advantage(spark: SparkSession, folder: str) -> DataFrame:
     """Rewards normalised within each (run, item) group of sampled completions."""
     r = _responses(spark, folder).filter(F.col("error").isNull())
-    once = keep_first(r.select("reply_id", "run_id", "item_id", "sample_no", "attempt", "response"),
-                      ["run_id", "item_id", "sample_no", "attempt"], "reply_id")
-    scored = ops.composite_reward(once)
-    return ops.group_advantage(scored, ["run_id", "item_id"]).select(
+    scored = ops.composite_reward(r).select("reply_id", "run_id", "item_id", "sample_no", "attempt", "reward")
+    once = keep_first(scored, ["run_id", "item_id", "sample_no", "attempt"], "reply_id")
+    return ops.group_advantage(once, ["run_id", "item_id"]).select(
         "reply_id", "reward", "group_mean", "group_std", "advantage")
 
 

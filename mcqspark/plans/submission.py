@@ -66,8 +66,8 @@ def final_submission_cascade(spark: SparkSession, folder: str, run_id: str | Non
     replies = read_table(spark, folder, "replies")
     items = read_table(spark, folder, "test_items").select("item_id")
     run_id = run_id or first_run(replies)
-    chosen = ev.with_extraction(ev.chosen_replies(replies.filter(F.col("run_id") == run_id)), "cascade",
-                                default=PROFILE_DEFAULTS["cascade"])
+    judged = ev.with_extraction(replies.filter(F.col("run_id") == run_id), "cascade", default=PROFILE_DEFAULTS["cascade"])
+    chosen = ev.chosen_replies(judged.select("run_id", "item_id", "reply_id", "error", "sample_no", "attempt", "submitted", "rule"))
     out = (items.distinct().join(chosen.select("item_id", "submitted", "rule"), "item_id", "full")
            .select(F.lit(run_id).alias("run_id"), "item_id", F.coalesce("submitted", F.lit("X")).alias("answer"),
                    F.coalesce("rule", F.lit("NO_REPLY")).alias("rule"),

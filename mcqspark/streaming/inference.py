@@ -2,8 +2,8 @@
 
 Each micro-batch of new prompt rows is answered with the supplied backend and appended to the
 result store. The checkpoint records which input files were consumed, and the batch id is
-written with the rows: a replayed batch replaces its own partition, so no item is answered into
-the store twice and finished input is never re-read.
+written with the rows: a batch that ran again is stored twice, of which readers pick one row per
+item, and finished input is never re-read.
 """
 
 from __future__ import annotations

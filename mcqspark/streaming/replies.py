@@ -3,9 +3,8 @@
 Replies arrive in any order. The current reply for (run_id, item_id) is the successful first
 sample with the latest attempt, then the smallest reply_id. A streaming aggregation keeps that
 best reply per key as state; in update mode each micro-batch emits only the keys it changed, and
-``foreachBatch`` writes them as a new version partition of the upsert table (``batch_id=N``,
-overwritten if the batch is replayed). The table's current view is the latest version per key,
-so an upsert never rewrites earlier files.
+``foreachBatch`` appends them to the upsert table under the batch's number. The table's current view is one
+row of the latest version per key, so an upsert never rewrites earlier files, and a batch that ran again changes nothing.
 """
 
 from __future__ import annotations

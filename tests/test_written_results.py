@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mcqspark.operators import chains, clean, evaluate, generate, submission
-from mcqspark.plans import evaluation
+from mcqspark.plans import evaluation, generation, rewards
 from mcqspark.plans import submission as jobs
 from mcqspark.sources import files
 
@@ -104,3 +104,35 @@ def test_chain_problems(spark):
     checked = chains.validate_chains(df)
     assert {r.reasoning: r.reason for r in checked.collect()} == cases
     assert "Python" not in checked._jdf.queryExecution().toString()
+
+
+def shuffled_columns(plan) -> str:
+    """What all exchanges of an executed plan send on."""
+    own = plan.output().toString() if plan.nodeName() == "Exchange" else ""
+    children = plan.children()
+    return own + "".join(shuffled_columns(children.apply(k)) for k in range(children.size()))
+
+
+@pytest.mark.parametrize("module,job", [(evaluation, "extraction_report"), (jobs, "final_submission_cascade"), (rewards, "group_advantage")])
+def test_reply_texts_are_not_shuffled(spark, sf_small, monkeypatch, module, job):
+    """Texts are judged where they are read; only letters and scores go on."""
+    written = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: written.append(df) or df)
+    result = getattr(module, job)(spark, sf_small)
+    columns = shuffled_columns((written or [result])[0]._jdf.queryExecution().executedPlan().initialPlan())
+    assert "run_id" in columns and "response" not in columns
+
+
+def test_generation_prompts_cover_the_grid(spark, sf_small):
+    grid = generation.generation_grid(spark, sf_small).count()
+    prompts = generation.generation_prompts(spark, sf_small, {"A": 0.4, "B": 0.2, "C": 0.2, "D": 0.2}).collect()
+    assert len(prompts) == grid > 0
+    assert all(r.topic in r.prompt and r.difficulty in r.prompt and r.qtype in r.prompt and "40" in r.prompt for r in prompts)
+
+
+def test_final_submission_fills_gaps(spark, sf_small):
+    rows = jobs.final_submission_cascade(spark, sf_small).collect()
+    items = {r.item_id for r in spark.read.parquet(f"{sf_small}/test_items.parquet").collect()}
+    assert items <= {r.item_id for r in rows} and len({r.item_id for r in rows}) == len(rows)
+    assert all((r.rule == "NO_REPLY") == (r.filled and r.answer == "X") for r in rows)
+    assert all(r.answer in "ABCDX" for r in rows)
