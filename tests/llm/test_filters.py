@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from mcqspark.llm import decontaminate, quality, url_filter
 from tests.llm.conftest import sentence
@@ -78,24 +79,58 @@ def edit_distance(passage, text):
     return min(costs)
 
 
+def plain(text):
+    return "".join(map(chr, decontaminate.letters(pa.array([text]))[0]))
+
+
+def closest(item, text):
+    """The fewest edits of a passage of ``item`` in ``text``, or None if all have too many."""
+    item, text = plain(item), plain(text)
+    if len(item) < decontaminate.SHORT:
+        found = f" {item} " in f" {text} " if len(item) >= decontaminate.Q else item == text
+        return 0 if item and found else None
+    size = min(len(item), decontaminate.WINDOW)
+    starts = {*range(0, len(item) - size, decontaminate.STRIDE), len(item) - size}
+    edits = min(edit_distance(item[k:k + size], text) for k in starts)
+    return edits if edits <= int(min(size * decontaminate.EDITS / 100, size // decontaminate.Q - 1)) else None
+
+
+def search(items, texts):
+    table = pa.table({"item_id": list(range(len(items))), "text": pa.array(items, pa.string())})
+    return decontaminate.PassageIndex(*decontaminate.passages(table)).search(*decontaminate.letters(pa.array(texts)))
+
+
 def test_passages_are_found_within_their_edit_budget():
-    items = pa.table({"item_id": [7, 8, 9, 10], "text": [sentence(70, 18), sentence(71, 60), "too short", ""]})
-    index = decontaminate.PassageIndex(*decontaminate.passages(items))
-    rng = random.Random(3)
-    for trial in range(25):
-        words = list(sentence(70 + trial % 2, 18 + trial % 2 * 42)[:200])
-        for _ in range(rng.randrange(14)):
-            words[rng.randrange(len(words))] = rng.choice(["", "q", "qq"])
-        text = sentence(trial, 20) + " " + "".join(words) + " " + sentence(trial + 1, 20)
-        codes, offsets = decontaminate.letters(pa.array([None, text, "end"]))
-        owner, passage, edits = index.search(codes, offsets)
-        assert set(owner) <= {1}
-        found = {p: min(edits[passage == p]) for p in passage}
-        plain = "".join(map(chr, codes[offsets[1]:offsets[2]]))
-        for p in range(len(index.starts)):
-            start = index.starts[p]
-            best = edit_distance("".join(map(chr, index.codes[start:start + index.sizes[p]])), plain)
-            assert found.get(p) == (best if best <= index.budget[p] else None)
+    items = [sentence(70, 18), sentence(71, 60), sentence(72, 4)[:30], "x = 1", "", None, "0 1 " * 30]
+    rng, texts = random.Random(3), [None, "x=1", "let x = 1"]
+    for trial in range(40):
+        chars = list(items[trial % 3][:200])
+        for _ in range(rng.randrange(8)):
+            chars[rng.randrange(len(chars))] = rng.choice(["", "q", "qq"])
+        texts.append(sentence(trial, 20) + " " + "".join(chars) + rng.choice([" ", "s "]) + sentence(trial + 1, 20))
+    texts.append("0 1 1 0 1 " * 40)
+    wanted = {(t, k): edits for t, text in enumerate(texts) for k, item in enumerate(items)
+              if text and item and (edits := closest(item, text)) is not None}
+    assert len(wanted) > 20 and search(items, texts) == wanted
+
+
+def test_every_copied_run_of_a_stated_length_is_found():
+    item = plain(sentence(80, 100))
+    run = decontaminate.WINDOW + decontaminate.STRIDE - 1
+    texts = [f"{sentence(k, 9)} {item[k:k + run]} {sentence(k + 1, 9)}" for k in range(0, len(item) - run, 7)]
+    assert {t for t, _ in search([item], texts)} == set(range(len(texts)))
+
+
+def test_number_grids_are_searched_in_bounded_runs(monkeypatch):
+    rng = random.Random(5)  # made up: each q-gram of a grid occurs all over the text
+    item, text = (" ".join(rng.choices("01", k=k)) for k in (120, 3000))
+    texts = [text, f"{text} {item[40:140]} {text}", "0 " * 2000]
+    items = [item, "0 " * 60]
+    whole = search(items, texts)
+    monkeypatch.setattr(decontaminate, "HELD", 5000)
+    monkeypatch.setattr(decontaminate, "ALIGNED", 64)
+    assert search(items, texts) == whole
+    assert whole[1, 0] == whole[2, 1] == 0
 
 
 def test_marking_keeps_all_rows(spark, documents, no_documents):
@@ -110,3 +145,11 @@ def test_marking_keeps_all_rows(spark, documents, no_documents):
     assert {(x.item_id, x.edits) for r in rows for x in r.leaked} == {("a", 0), (None, 0)}
     assert decontaminate.mark_benchmark_passages(no_documents, items).count() == 0
     assert not any(r.leaked for r in decontaminate.mark_benchmark_passages(documents, items.limit(0)).collect())
+
+
+def test_a_large_benchmark_takes_several_passes(spark, documents, monkeypatch):
+    items = spark.createDataFrame([(k, sentence(k, 60)) for k in range(12)], "item_id int, text string")
+    whole = decontaminate.mark_benchmark_passages(documents, items).select("doc_id", F.array_sort("leaked")).collect()
+    monkeypatch.setattr(decontaminate, "PASS_CHARS", 2000)
+    parted = decontaminate.mark_benchmark_passages(documents, items).select("doc_id", F.array_sort("leaked")).collect()
+    assert sorted(map(repr, parted)) == sorted(map(repr, whole)) and any(leaked for _, leaked in whole)
