@@ -22,7 +22,7 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its word counts, the verdict of the base rules and the final one."""
     rated = quality.rate_quality(read_table(spark, folder, "documents").select("doc_id", "text"),
                                  read_table(spark, folder, "labels"))
-    return rated.select("doc_id", *quality.COUNTS, "base_failed", "kept", "ratio")
+    return rated.select("doc_id", *quality.COUNTS, "base_failed", "kept", *quality.RATIOS)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

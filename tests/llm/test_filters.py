@@ -55,8 +55,8 @@ def test_quality_counts_and_verdicts(spark, documents, no_documents):
     assert all(r.kept for r in rows if r.doc_id is not None and r.doc_id < 20)
     assert not any(r.kept for r in rows if r.doc_id in (20, 21, 22, 28))
     assert quality.rate_quality(no_documents, labels).count() == 0
-    untrusted = quality.rate_quality(documents, labels.limit(0)).select("ratio").distinct().collect()
-    assert [r.ratio for r in untrusted] == [0.0]
+    untrusted = quality.rate_quality(documents, labels.limit(0)).select(*quality.RATIOS).distinct().collect()
+    assert [tuple(r) for r in untrusted] == [(0.0, 0.0)]
 
 
 def test_texts_unlike_trusted_ones_score_low(spark):
@@ -68,6 +68,18 @@ def test_texts_unlike_trusted_ones_score_low(spark):
     assert all(r.kept == (r.doc_id < 100) for r in rows)
 
 
+def test_an_insult_in_a_fluent_text_is_enough(spark):
+    words = sentence(2, 300).split()  # made up: the last word stands for an insult
+    texts = [" ".join(random.Random(k).choices(words, k=80)) for k in range(400)]
+    docs = spark.createDataFrame([(k, t + (" Yob " if k % 4 == 3 else " ") + t[:40]) for k, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    # Two thirds of the clean texts are trusted, so the others and all with the insult are new to the rule.
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 3)) for k in range(400) if k % 4 != 1], "doc_id long, quality int, toxic int")
+    rows = quality.rate_quality(docs, labels).collect()
+    assert all(r.kept == (r.doc_id % 4 != 3) for r in rows)
+    assert all(r.ratio > -0.25 and (r.word_ratio < -1.5) == (not r.kept) for r in rows)
+
+
 def edit_distance(passage, text):
     """Of ``passage`` to the closest stretch of ``text``."""
     costs = [0] * (len(text) + 1)
