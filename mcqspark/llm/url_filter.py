@@ -37,17 +37,52 @@ def plain_address(url: str) -> Column:
                     F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
-def html_links(pages: DataFrame) -> DataFrame:
-    """``source``, ``target``: the canonical address and the redirect that each page's ``html`` names.
+def absolute_url(link: str, page: str) -> Column:
+    """The address that the relative or absolute ``link`` means on ``page``; null if that is no web address.
 
-    A target that starts with ``/`` belongs to the page's own host; other relative ones are ignored.
+    ``//host/path`` takes the page's scheme, ``/path`` its host, ``?query`` its path, and ``name`` its folder;
+    ``.`` and ``..`` are followed.
     """
-    canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    target = (F.when(F.col("to").contains("://"), F.col("to"))
-               .when(F.col("to").rlike("^/[^/]?"), F.concat(F.lit("http://"), url_host("source"), F.col("to"))))
-    return (pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("to"))
-                 .where("to <> ''").select("source", target.alias("target")).where("target is not null"))
+    scheme = F.concat(F.regexp_extract(page, r"^(.*?)://", 1), F.lit("://"))
+    site = F.concat(scheme, F.regexp_extract(_after_scheme(page), r"^[^/?#]*", 0))
+    path, folder = url_path(page), F.regexp_extract(url_path(page), r"^.*/", 0)
+    to = F.col(link)
+    joined = (F.when(to.startswith("/"), to)
+               .when(to.startswith("?"), F.concat(F.when(path == "", "/").otherwise(path), to))
+               .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), to)))
+    asked = F.regexp_extract(joined, r"[?#].*$", 0)
+    steps = F.slice(F.split(F.regexp_extract(joined, r"^[^?#]*", 0), "/"), 2, 1 << 30)
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+         .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+             .when((F.locate("://", F.col(page)) == 0) | to.rlike("^([A-Za-z][A-Za-z0-9+.-]*:|#|$)"), None)
+             .when(to.startswith("//"), F.concat(F.regexp_replace(scheme, "//$", ""), to))
+             .otherwise(F.concat(site, F.lit("/"), F.array_join(walked, "/"), asked)))
+
+
+def html_links(pages: DataFrame) -> DataFrame:
+    """``source``, ``target``: the canonical addresses and the redirects that each page's ``html`` names."""
+    tags = F.concat(F.transform(F.regexp_extract_all("html", F.lit(_CANONICAL), 0), lambda tag: _attribute(tag, "href")),
+                    F.transform(F.regexp_extract_all("html", F.lit(_REFRESH), 0), _refresh_target))
+    return (pages.select(F.col("url").alias("source"), F.explode(tags).alias("link"))
+                 .select("source", absolute_url("link", "source").alias("target")).where("target is not null"))
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    """An attribute's value, in quotes or not, without the entities that addresses hold."""
+    value = F.regexp_extract(tag, rf"""(?is)[\s"']{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    value = F.trim(F.regexp_replace(value, "^[\"']|[\"']$", ""))
+    for entity, char in (("#0*47|#x0*2f|sol", "/"), ("#0*58|#x0*3a|colon", ":"), ("#0*61|#x0*3d|equals", "="),
+                         ("#0*63|#x0*3f|quest", "?"), ("#0*39|#x0*27|apos", "'"), ("#0*34|#x0*22|quot", '"'),
+                         ("#0*38|#x0*26|amp", "&")):
+        value = F.regexp_replace(value, f"(?i)&({entity});", char)
+    return value
+
+
+def _refresh_target(tag: Column) -> Column:
+    """The address in ``content="0; url=..."``."""
+    return F.regexp_extract(_attribute(tag, "content"), r"""(?i)[;,\s]\s*url\s*=\s*["']?([^"']*)""", 1)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

@@ -35,6 +35,36 @@ def test_url_rules_and_aliases(spark):
     assert url_filter.judge_urls(pages.limit(0), rules, url_filter.html_links(pages.limit(0))).count() == 0
 
 
+def test_a_block_reaches_aliases_by_every_kind_of_link(spark):
+    page = "https://a.com/dir/page?x#y"
+    links = {  # made-up links on that page, and where they lead
+        '<link rel="canonical" href="z.html">': "https://a.com/dir/z.html",
+        '<link rel=canonical href=//b.com/z>': "https://b.com/z",
+        "<link href='../up/./q.html?n=1&amp;m=2' rel='canonical'>": "https://a.com/up/q.html?n=1&m=2",
+        '<link rel="canonical" href="?id=7">': "https://a.com/dir/page?id=7",
+        '<link rel="canonical" href="/../root">': "https://a.com/root",
+        '<link rel="canonical" href="HTTP://C.com&#47;Q">': "HTTP://C.com/Q",
+        '<link rel="canonical" href="mailto:x@y">': None, '<link rel="canonical" href="#top">': None, '<link rel="canonical">': None,
+        """<meta http-equiv="refresh" content="0; URL='next one.html'">""": "https://a.com/dir/next one.html",
+        '<meta http-equiv="refresh" content="5">': None,
+    }
+    pages = spark.createDataFrame([(k, page, html) for k, html in enumerate([*links, "".join(links), None])],
+                                  "page_id int, url string, html string")
+    targets = [r.target for r in url_filter.html_links(pages).collect()]
+    wanted = [target for target in links.values() if target]
+    assert sorted(targets) == sorted(wanted * 2)
+    assert url_filter.html_links(pages.withColumn("url", F.lit("no address"))).select("target").collect() == [("HTTP://C.com/Q",)] * 2
+    rules = spark.createDataFrame([("bad.org", "/", "block")], RULES)
+    sites = [(0, "http://bad.org/x", "")]
+    for k, (html, target) in enumerate(links.items(), 1):  # each on a host of its own
+        own = f"//a{k}.com/"
+        sites.append((k, page.replace("//a.com/", own), html))
+        sites += [(k, target.replace("//a.com/", own), "<link rel=canonical href=//bad.org/x>")] if target else []
+    sites = spark.createDataFrame(sites, pages.schema)
+    verdicts = url_filter.judge_urls(sites, rules, url_filter.html_links(sites)).collect()
+    assert {r.page_id for r in verdicts if r.verdict == "allow"} == {k for k, t in enumerate(links.values(), 1) if not t}
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     runs = Counter(tuple(words[k:k + 3]) for k in range(len(words) - 2))
