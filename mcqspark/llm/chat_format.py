@@ -30,11 +30,21 @@ class MarkedTurns:
     close: str = " [/INST]"
     end: str = "</s>"
     controls: tuple[str, ...] = ("[INST]", "[/INST]", "</s>", "<s>")
+    #: The present chat's turns as marked, since a chat is rendered again for every turn.
+    marked: dict[Turn, str] = field(default_factory=dict, compare=False, repr=False)
 
     def __call__(self, turns: Sequence[Turn], prompt: bool = False) -> str:
-        return "".join(self.escape(text) + self.end if role == "assistant" else
-                       f"{self.open}{self.escape(role).replace(":", "\\:")}: {self.escape(text)}{self.close}"
-                       for role, text in turns)
+        if len(turns) < 2:
+            self.marked.clear()
+        for turn in set(turns).difference(self.marked):
+            self.marked[turn] = self.mark(*turn)
+        return "".join(map(self.marked.__getitem__, turns))
+
+    def mark(self, role: str, text: str) -> str:
+        """One turn as it stands in a chat."""
+        if role == "assistant":
+            return self.escape(text) + self.end
+        return f"{self.open}{self.escape(role).replace(":", "\\:")}: {self.escape(text)}{self.close}"
 
     def escape(self, text: str) -> str:
         text = text.replace("\\", "\\\\")

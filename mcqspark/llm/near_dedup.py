@@ -92,14 +92,19 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that repeat another: of every group one stays, with all its columns.
 
-    Rows that agree in doc_id and text are one document and leave one row.
+    Rows that agree in doc_id and text are one document and leave one row, the one whose cells hash lowest.
+    Rows without a doc_id all stay.
     """
     repeats = (_grouped(docs, width, percent).where("not kept")
                .select("doc_id", F.col("text_hash").alias("_text_hash")).distinct())
     kept = (docs.withColumn("_text_hash", F.xxhash64("text"))
-                .join(repeats, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns))
-    twice = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return kept if twice.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+                .join(repeats, ["doc_id", "_text_hash"], "left_anti"))
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept.select(*docs.columns)
+    cells = F.struct(*docs.columns)
+    once = (kept.where("doc_id is not null").groupBy("doc_id", "_text_hash")
+                .agg(F.min_by(cells, F.xxhash64(F.to_json(cells))).alias("_row")).select("_row.*"))
+    return once.unionByName(kept.where("doc_id is null").select(*docs.columns))
 
 
 _PRINT = "doc_id long, text_hash long, n_shingles long, h1 long, h2 long, sketch binary"

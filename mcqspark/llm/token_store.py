@@ -62,6 +62,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every document below ``path`` that holds the id ``token``: ``doc_id`` and ``places``, the token's
+    positions in it from 0. The files are searched as they are, by rank and select."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                at = WaveletMatrix.from_bytes(row["n_ids"], row["planes"], row["ranks"]).occurrences(token)
+                ends = np.cumsum(row["lengths"])
+                owner = np.searchsorted(ends, at, side="right")
+                held, first = np.unique(owner, return_index=True)
+                places = np.split(at - (ends - row["lengths"])[owner], first[1:]) if len(held) else []
+                yield pa.record_batch([pa.array([row["doc_ids"][k] for k in held], pa.int64()),
+                                       pa.array(places, pa.list_(pa.int64()))], names=["doc_id", "places"])
+
+    return spark.read.schema(_FORMAT).parquet(path).mapInArrow(search, "doc_id long, places array<long>")
+
+
 class TokenIds(PieceTable):
     """Token ids per distinct piece: ``sizes[row]`` ids from ``ids[starts[row]]`` on."""
 

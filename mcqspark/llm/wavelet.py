@@ -107,22 +107,26 @@ class WaveletMatrix:
         low, high = self._range(symbol, self.length)
         if not 0 <= nth < high - low:
             raise IndexError(nth)
-        position = low + nth
+        return int(self._origins(symbol, np.array([low + nth]))[0])
+
+    def occurrences(self, symbol: int) -> np.ndarray:
+        """All positions of ``symbol``, in order."""
+        return self._origins(symbol, np.arange(*self._range(symbol, self.length)))
+
+    def _origins(self, symbol: int, positions: np.ndarray) -> np.ndarray:
+        """Where copies of ``symbol`` come from that lie at ``positions`` after the last plane."""
         for plane in range(len(self.planes) - 1, -1, -1):
-            zeros = self._zeros(plane)
-            one = position >= zeros
-            position = self._nth(plane, position - zeros if one else position, one)
-        return position
+            one = bool(symbol >> (len(self.planes) - 1 - plane) & 1)
+            positions = self._nth(plane, positions - self._zeros(plane) * one, one)
+        return positions
 
-    def _nth(self, plane: int, nth: int, one: bool) -> int:
-        """Position of a plane's ``nth`` one or zero, from 0."""
+    def _nth(self, plane: int, nth: np.ndarray, one: bool) -> np.ndarray:
+        """Positions of a plane's ``nth`` ones or zeros, from 0; only the blocks that hold them are read."""
         before = self.ranks[plane].astype(np.int64)
         if not one:
             before = np.arange(len(before)) * 8 * BLOCK - before
-        block = int(np.searchsorted(before, nth, side="right")) - 1
-        bits = np.unpackbits(self.planes[plane, block * BLOCK:(block + 1) * BLOCK]) == one
-        return block * 8 * BLOCK + int(np.flatnonzero(bits)[nth - int(before[block])])
-
-    def occurrences(self, symbol: int) -> list[int]:
-        """All positions of ``symbol``, in order."""
-        return [self.select(symbol, k) for k in range(self.count(symbol))]
+        blocks, place = np.unique(np.searchsorted(before, nth, side="right") - 1, return_inverse=True)
+        bits = np.unpackbits(self.planes[plane].reshape(-1, BLOCK)[blocks], axis=1) == one
+        found, ends = np.flatnonzero(bits), np.cumsum(bits.sum(axis=1))
+        at = found[(ends - bits.sum(axis=1))[place] + nth - before[blocks[place]]]
+        return blocks[place] * 8 * BLOCK + at % (8 * BLOCK)

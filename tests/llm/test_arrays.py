@@ -53,7 +53,7 @@ def test_wavelet_matrix(length, largest):
         symbol = int(ids[at])
         assert matrix.access(at) == symbol
         assert matrix.count(symbol, at) == (ids[:at] == symbol).sum()
-        assert matrix.occurrences(symbol) == np.flatnonzero(ids == symbol).tolist()
+        assert matrix.occurrences(symbol).tolist() == np.flatnonzero(ids == symbol).tolist()
     assert matrix.count(largest + 1) == 0
     with pytest.raises(IndexError):
         matrix.access(length)

@@ -33,6 +33,21 @@ def test_rewritten_history_is_detected():
     assert found.rewrites == [1, 2] and found.spans[1:] == [None, None] and found.losses == []
 
 
+def test_long_chats_escape_each_turn_once():
+    escaped = []
+
+    class Counting(MarkedTurns):
+        def escape(self, text):
+            escaped.append(text)
+            return super().escape(text)
+
+    turns = [("user" if k % 2 else "assistant", f"</s> {k}") for k in range(1500)]  # made up
+    template = Counting()
+    done = render_turns(turns, template)
+    assert template.read(done.text) == turns and len(done.losses) == 750
+    assert len(escaped) < 3 * len(turns)
+
+
 def test_odd_conversations(spark):
     turns = spark.createDataFrame(
         [(1, 2, "assistant", "b"), (1, 1, "user", "a"), (1, None, None, None), (None, 1, "assistant", None),

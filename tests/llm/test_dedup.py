@@ -92,3 +92,12 @@ def test_odd_documents(documents, no_documents):
     assert 0 in ids and 25 not in ids and 26 not in ids and ids.count(None) == 2
     assert near_duplicates(no_documents).count() == 0
     assert drop_near_duplicates(no_documents).count() == 0
+
+
+def test_rows_without_an_id_stay_and_repeats_leave_the_same_row(spark):
+    x, y = sentence(1, 40), sentence(2, 40)
+    rows = [(None, x, 1), (None, x, 2), (7, y, 3), (7, y, 4), (7, y, 5)]
+    left = {tuple(tuple(r) for r in sorted(drop_near_duplicates(spark.createDataFrame(order, "doc_id long, text string, n int"))
+                                           .collect(), key=repr)) for order in (rows, rows[::-1])}
+    assert len(left) == 1
+    assert [r[0] for r in left.pop()].count(None) == 2

@@ -1,6 +1,8 @@
 import os
 import random
 import zlib
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -47,6 +49,19 @@ def test_token_files_read_back(spark, texts, no_documents):
     out = scratch_dir(spark, "token_test")
     token_store.write_token_files(no_documents, jobs.tokenizer_path(), out)
     assert token_store.read_token_files(spark, out).count() == 0
+    assert token_store.find_token(spark, out, 2).count() == 0
+
+
+def test_tokens_are_found_in_the_files(spark, texts):
+    out = scratch_dir(spark, "token_search")
+    token_store.write_token_files(texts, jobs.tokenizer_path(), out, end_id=2)
+    rows = texts.collect()
+    held = [(r.doc_id, [*ids, 2]) for r, ids in zip(rows, library_ids(rows))]
+    common = Counter(chain.from_iterable(ids for _, ids in held)).most_common()
+    for token in (2, common[1][0], common[-1][0], 49_999, 1 << 20):
+        found = token_store.find_token(spark, out, token).collect()
+        wanted = [(doc, [k for k, i in enumerate(ids) if i == token]) for doc, ids in held if token in ids]
+        assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, wanted))
 
 
 def test_languages_of_held_out_documents(spark, sf_mid):
