@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from mcqspark.llm.texts import slices
 #: How a byte-level tokenizer splits a text before it merges: endings, letters, digits, other, space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Bytes from which on a word is merged by itself.
+LONG = 2000
+
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """Count each text's tokens under a byte-level BPE tokenizer.
@@ -93,22 +97,29 @@ class Merges:
         special = sorted((t["content"] for t in parts.get("added_tokens", [])), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
 
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols; pairs that do not merge come after all ranks."""
+        pairs = left * self.size + right
+        at = np.searchsorted(self.keys, pairs)
+        return np.where(self.keys[at] == pairs, self.ranks[at], len(self.merged))
+
     def count(self, words: list[bytes]) -> np.ndarray:
         """Symbols left of every word once no ranked pair remains.
 
         All words lie end to end in one array. Each round finds every word's pair of lowest rank
         and merges all of its occurrences, in all words at the same time; words without a ranked
-        pair leave the array.
+        pair leave the array. Very long words have a round for almost every rank, so they are merged
+        by :meth:`count_long`.
         """
-        left = np.zeros(len(words), dtype=np.int64)
-        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        words, left = list(words), np.zeros(len(words), dtype=np.int64)
+        lengths = np.array([len(w) for w in words], dtype=np.int64)
+        for k in np.flatnonzero(lengths >= LONG).tolist():
+            left[k], words[k], lengths[k] = self.count_long(words[k]), b"", 0
+        owner = np.repeat(np.arange(len(words)), lengths)
         symbols = self.byte_symbols[np.frombuffer(b"".join(words), dtype=np.uint8)]
         none = len(self.merged)
         while len(symbols):
-            pairs = symbols[:-1] * self.size + symbols[1:]
-            at = np.searchsorted(self.keys, pairs)
-            ranks = np.where((self.keys[at] == pairs) & (owner[1:] == owner[:-1]), self.ranks[at], none)
-            ranks = np.append(ranks, none)
+            ranks = np.append(np.where(owner[1:] == owner[:-1], self.rank(symbols[:-1], symbols[1:]), none), none)
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             lengths = np.diff(np.append(first, len(owner)))
             lowest = np.minimum.reduceat(ranks, first)
@@ -123,6 +134,40 @@ class Merges:
             symbols, owner = symbols[keep], owner[keep]
         return left
 
+    def count_long(self, word: bytes) -> int:
+        """:meth:`count` of one word, with its places listed by rank: a round only reads those it merges and their neighbours."""
+        symbols = self.byte_symbols[np.frombuffer(word, dtype=np.uint8)].tolist()
+        size, none = len(symbols), len(self.merged)
+        before, after, ranks = list(range(-1, size - 1)), list(range(1, size + 1)), [none] * size
+        places: dict[int, list[int]] = {}
+        waiting: list[int] = []
+
+        def enlist(changed: Iterable[int]) -> None:
+            at = [p for p in changed if symbols[p] >= 0 and after[p] < size]
+            found = self.rank(np.array([symbols[p] for p in at], np.int64), np.array([symbols[after[p]] for p in at], np.int64))
+            for p, rank in zip(at, found.tolist()):
+                ranks[p] = rank
+                if rank < none:
+                    if rank not in places:
+                        places[rank] = []
+                        heappush(waiting, rank)
+                    places[rank].append(p)
+
+        enlist(range(size))
+        while waiting:
+            rank, changed = heappop(waiting), set()
+            for p in sorted(places.pop(rank)):
+                if ranks[p] == rank:
+                    gone = after[p]
+                    symbols[p], symbols[gone] = int(self.merged[rank]), -1
+                    ranks[p] = ranks[gone] = none
+                    after[p] = after[gone]
+                    if after[p] < size:
+                        before[after[p]] = p
+                    changed |= {p, before[p]} - {-1}
+            enlist(changed)
+        return sum(s >= 0 for s in symbols)
+
 
 def _alternate(positions: np.ndarray) -> np.ndarray:
     """In runs of successive positions, every other one from the first: a symbol merges once."""

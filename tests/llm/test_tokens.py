@@ -36,6 +36,17 @@ def test_counts_equal_the_library(texts, no_documents):
     assert token_counts.count_tokens(no_documents, jobs.tokenizer_path()).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "etaoinshrdlu", "abcdefghijklmnopqrstuvwxyz", "éèà中字"])
+def test_very_long_words_equal_the_library(letters):
+    with open(jobs.tokenizer_path(), encoding="utf-8") as file:
+        merges = token_counts.Merges(file.read())
+    rng = random.Random(7)  # made-up words without a break
+    words = ["".join(rng.choices(letters, k=k)) for k in (3, token_counts.LONG - 1, token_counts.LONG, 9001)]
+    library = Tokenizer.from_file(jobs.tokenizer_path())
+    wanted = [len(library.encode(w, add_special_tokens=False).ids) for w in words]
+    assert merges.count([w.encode() for w in words]).tolist() == wanted
+
+
 def test_token_files_read_back(spark, texts, no_documents):
     out = scratch_dir(spark, "token_test")
     token_store.write_token_files(texts, jobs.tokenizer_path(), out, end_id=2)
