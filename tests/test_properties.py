@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -318,7 +319,6 @@ def _shingle_set(text, n=3):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similarity_join_matches_brute_force_on_edited_copies(spark, threshold):
-    import random
     rng = random.Random(11)
     # made-up texts: edited copies of a few random strings, so many pairs sit near the threshold
     bases = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(4, 50))) for _ in range(20)]
@@ -347,3 +347,34 @@ def test_similarity_join_matches_brute_force_on_edited_copies(spark, threshold):
         "_stripped", F.col("question"))
     got = {(r["better"], r["worse"]) for r in dedup.near_duplicate_pairs(df, threshold).collect()}
     assert got == want and len(want) > 100
+
+
+def _made_up_words(rng, n):
+    """Made-up words of few syllables, so that unrelated texts share most of their shingles."""
+    return " ".join("".join(rng.choice("bdfklmnprstv") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(n))
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.95])
+def test_similar_texts_of_any_length_are_found(spark, threshold):
+    rng = random.Random(11)
+    texts = {}
+    for n_words in [1, 2, 3, 5, 8, 13, 20, 30, 33, 36, 60, 120] * 4:
+        text = _made_up_words(rng, n_words)
+        for _ in range(6):
+            texts.setdefault(text, len(texts))
+            words = text.split()
+            for _ in range(rng.randint(1, 1 + n_words // 12)):
+                words[rng.randrange(len(words))] = _made_up_words(rng, 1)
+            text = " ".join(words)
+    sets = [(k, _shingle_set(text)) for text, k in texts.items()]
+    want = {(a, b) for a, x in sets for b, y in sets if a < b and len(x & y) / len(x | y) >= threshold}
+    df = spark.createDataFrame([(k, k, text) for text, k in texts.items()], "row_id long, _rk long, _text string")
+    assert {(r.better, r.worse) for r in dedup.similar_pairs(df, threshold).collect()} == want and len(want) > 20
+
+
+def test_unrelated_questions_hardly_meet(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(k, _made_up_words(rng, 12)) for k in range(2000)], "row_id long, text string")
+    sets = df.select("row_id", dedup.shingles(F.col("text")).alias("_sh")).withColumn("_size", F.size("_sh"))
+    met = dedup.part_keys(sets, 0.8, "row_id", large=False).groupBy("_k").count().agg(F.expr("sum(count * (count - 1) / 2)")).first()[0]
+    assert met < 10 * 2000
