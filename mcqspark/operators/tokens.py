@@ -1,25 +1,27 @@
 """Tokenising training examples and packing them into length-grouped, padded batches.
 
 The tokenizer is supplied: any object with ``encode_batch(texts) -> list[list[int]]``. It runs
-inside an Arrow-batched pandas UDF (one call per batch of rows, created once per Python worker),
-because tokenizers are Python or native libraries with no Spark SQL equivalent. Truncation, masks,
-labels and padding are native array expressions around it.
+inside an Arrow UDF (created once per Python worker, called for a few rows at a time), because
+tokenizers are Python or native libraries with no Spark SQL equivalent. Masks, labels and padding
+are native array expressions around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from mcqspark.functions.hashing import seeded_hash
 from mcqspark.session import materialize
 
 IGNORE_INDEX = -100
+# Texts handed to a tokenizer at once: its ids are Python objects, ten times as large as in an Arrow array.
+TEXTS_PER_CALL = 200
 
 
 class CodepointTokenizer:
@@ -30,17 +32,25 @@ class CodepointTokenizer:
         return [[ord(ch) for ch in t] for t in texts]
 
 
-def token_ids_udf(tokenizer_factory: Callable[[], object]):
-    """A pandas UDF text -> array<int> that builds the tokenizer once per worker process."""
+def token_ids(tokenizer_factory: Callable[[], object], columns: Mapping[str, int]) -> Column:
+    """struct with the token ids of each of ``columns``, cut to the length given for it (null text: none).
 
-    @pandas_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tok = tokenizer_factory()
+    One Arrow UDF serves all columns, as Spark runs a Python worker per task for each such UDF. It hands
+    its results on after a few rows, so a worker's memory doesn't depend on the size of its batches.
+    """
+    fields = StructType([StructField(c, ArrayType(IntegerType())) for c in columns])
+
+    @arrow_udf(fields)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = tokenizer_factory()
         for texts in batches:
-            filled = texts.fillna("")
-            yield pd.Series(tok.encode_batch(filled.tolist()), index=texts.index)
+            for start in range(0, len(texts), TEXTS_PER_CALL):
+                few = texts.slice(start, TEXTS_PER_CALL).flatten()
+                ids = [tokenizer.encode_batch([t or "" for t in column.to_pylist()]) for column in few]
+                yield pa.StructArray.from_arrays([pa.array([i[:n] for i in column], pa.list_(pa.int32()))
+                                                  for column, n in zip(ids, columns.values())], names=list(columns))
 
-    return encode
+    return encode(F.struct(*columns))
 
 
 def truncated_concat(prompt_ids: Column, target_ids: Column, max_prompt: int, max_target: int) -> Column:
@@ -57,22 +67,19 @@ def tokenize_examples(df: DataFrame, tokenizer_factory: Callable[[], object] = C
                       max_prompt: int = 512, max_target: int = 48,
                       prompt: str = "prompt_text", target: str = "target_text") -> DataFrame:
     """Token ids, mask and labels (-100 over the prompt) for prompt/target text pairs."""
-    enc = token_ids_udf(tokenizer_factory)
-    out = (df.withColumn("_p", enc(F.col(prompt))).withColumn("_t", enc(F.col(target)))
-             .withColumn("_e", truncated_concat(F.col("_p"), F.col("_t"), max_prompt, max_target)))
-    return out.select("*", "_e.*").drop("_p", "_t", "_e")
+    out = (df.withColumn("_ids", token_ids(tokenizer_factory, {prompt: max_prompt, target: max_target}))
+             .withColumn("_e", truncated_concat(F.col("_ids")[prompt], F.col("_ids")[target], max_prompt, max_target)))
+    return out.select("*", "_e.*").drop("_ids", "_e")
 
 
 def tokenize_pairs(df: DataFrame, tokenizer_factory: Callable[[], object] = CodepointTokenizer,
                    max_length: int = 512, cols=("prompt", "chosen", "rejected")) -> DataFrame:
     """Each text column tokenised independently: ``<col>_ids`` and ``<col>_mask``."""
-    enc = token_ids_udf(tokenizer_factory)
-    out = df
+    out = df.withColumn("_ids", token_ids(tokenizer_factory, dict.fromkeys(cols, max_length)))
     for c in cols:
-        ids = F.slice(enc(F.col(c)), 1, max_length)
-        out = out.withColumn(f"{c}_ids", ids).withColumn(
-            f"{c}_mask", F.array_repeat(F.lit(1), F.size(F.col(f"{c}_ids"))))
-    return out
+        ids = F.col("_ids")[c]
+        out = out.withColumn(f"{c}_ids", ids).withColumn(f"{c}_mask", F.array_repeat(F.lit(1), F.size(ids)))
+    return out.drop("_ids")
 
 
 def length_batches(df: DataFrame, batch_size: int = 8, multiple: int = 8, key: str = "row_id",

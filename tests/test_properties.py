@@ -378,3 +378,25 @@ def test_unrelated_questions_hardly_meet(spark):
     sets = df.select("row_id", dedup.shingles(F.col("text")).alias("_sh")).withColumn("_size", F.size("_sh"))
     met = dedup.part_keys(sets, 0.8, "row_id", large=False).groupBy("_k").count().agg(F.expr("sum(count * (count - 1) / 2)")).first()[0]
     assert met < 10 * 2000
+
+
+class FewTexts(tokens.CodepointTokenizer):
+    """Refuses large batches, whose ids would fill a worker's memory."""
+
+    def encode_batch(self, texts):
+        assert len(texts) <= 500
+        return super().encode_batch(texts)
+
+
+def _check_python_stages(df):
+    assert df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_pairs_are_tokenised_a_few_at_a_time(spark):
+    texts = [(k, "p" * (k % 7), "選" * (k % 5), None if k % 3 else "r") for k in range(3000)]
+    df = tokens.tokenize_pairs(spark.createDataFrame(texts, "k long, prompt string, chosen string, rejected string").coalesce(1), FewTexts, 4)
+    _check_python_stages(df)
+    for r in df.collect():
+        for c in ("prompt", "chosen", "rejected"):
+            ids = [ord(x) for x in (r[c] or "")[:4]]
+            assert r[f"{c}_ids"] == ids and r[f"{c}_mask"] == [1] * len(ids)
