@@ -400,3 +400,12 @@ def test_pairs_are_tokenised_a_few_at_a_time(spark):
         for c in ("prompt", "chosen", "rejected"):
             ids = [ord(x) for x in (r[c] or "")[:4]]
             assert r[f"{c}_ids"] == ids and r[f"{c}_mask"] == [1] * len(ids)
+
+
+def test_examples_are_tokenised_a_few_at_a_time(spark):
+    texts = [(k, "p" * (k % 7), "選" * (k % 5)) for k in range(3000)]
+    df = tokens.tokenize_examples(spark.createDataFrame(texts, "k long, prompt_text string, target_text string").coalesce(1), FewTexts, 4, 2)
+    _check_python_stages(df)
+    for r in df.collect():
+        prompt, target = ([ord(x) for x in t] for t in (r.prompt_text[:4], r.target_text[:2]))
+        assert r.input_ids == prompt + target and r.labels == [-100] * len(prompt) + target
